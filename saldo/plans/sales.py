@@ -421,3 +421,35 @@ def dedup_sales_exact_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def discount_savings_by_customer_query(spark: SparkSession, data_dir: str
                                        ) -> DataFrame:
     return discount_savings_by_customer(read_table(spark, data_dir, "ventas"))
+
+
+# ------------------------------------------------------ CSV round trip
+
+REPORT_CSV_SCHEMA_NOTE = (
+    "cliente_id, id and edad come back as bigint and monto as double by "
+    "inference; text comes back as text with empty strings read as null.")
+
+
+def sales_report_csv_roundtrip(ventas: DataFrame, clientes: DataFrame,
+                               path: str,
+                               threshold: float = DEFAULT_THRESHOLD
+                               ) -> DataFrame:
+    """Write the report as headed CSV to ``path`` and read it back by header
+    name with type inference (see :func:`saldo.sources.csv.scan_csv`)."""
+    from saldo.sources.csv import scan_csv
+
+    report = sales_report(ventas, clientes, threshold)
+    write_csv_report(report, path)
+    back = scan_csv(report.sparkSession, path, multi_line=True)
+    wanted = {"cliente_id": "long", "monto": "double", "id": "long",
+              "edad": "long"}
+    return back.select(*[
+        (F.col(c).try_cast(wanted[c]) if c in wanted else
+         F.col(c).cast("string")).alias(c) for c in report.columns])
+
+
+def sales_report_csv_roundtrip_query(spark: SparkSession, data_dir: str
+                                     ) -> DataFrame:
+    ventas, clientes = _vc(spark, data_dir)
+    return sales_report_csv_roundtrip(
+        ventas, clientes, scratch_path(spark, "report_roundtrip"))
