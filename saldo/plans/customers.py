@@ -122,3 +122,41 @@ def customer_snapshot_upsert_query(spark: SparkSession, data_dir: str
 def customer_duplicate_groups_query(spark: SparkSession, data_dir: str
                                     ) -> DataFrame:
     return customer_duplicate_groups(_c(spark, data_dir))
+
+
+# ------------------------------------------------------ reference SQL
+
+_DISTINCT_ROWS = """(SELECT DISTINCT id, nombre, edad, actualizado FROM clientes
+   WHERE id IS NOT NULL AND id <> 0)"""
+
+CUSTOMER_LATEST_RECORD_SQL = f"""
+SELECT id, nombre, edad, actualizado, versions FROM (
+  SELECT *, count(*) OVER (PARTITION BY id) AS versions,
+         row_number() OVER (PARTITION BY id ORDER BY actualizado DESC,
+           nombre DESC NULLS LAST, edad DESC NULLS LAST) AS rn
+  FROM {_DISTINCT_ROWS}) WHERE rn = 1"""
+
+CUSTOMER_HISTORY_SQL = f"""
+WITH d AS {_DISTINCT_ROWS},
+h AS (SELECT d.id, d.nombre, d.edad, d.actualizado AS valid_from,
+        (SELECT min(e.actualizado) FROM d e
+         WHERE e.id = d.id AND e.actualizado > d.actualizado) AS valid_to
+      FROM d)
+SELECT *, valid_to IS NULL AS is_current FROM h"""
+
+_SIDE = """(SELECT id, nombre, edad, actualizado FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY actualizado DESC,
+           nombre DESC NULLS LAST, edad DESC NULLS LAST) AS rn
+    FROM clientes WHERE id IS NOT NULL AND {cond}) WHERE rn = 1)"""
+
+CUSTOMER_SNAPSHOT_UPSERT_SQL = f"""
+WITH t AS {_SIDE.format(cond="actualizado < TIMESTAMP '2026-04-01'")},
+     s AS {_SIDE.format(cond="actualizado >= TIMESTAMP '2026-04-01'")}
+SELECT coalesce(s.id, t.id) AS id,
+       CASE WHEN s.id IS NOT NULL THEN s.nombre ELSE t.nombre END AS nombre,
+       CASE WHEN s.id IS NOT NULL THEN s.edad ELSE t.edad END AS edad,
+       CASE WHEN s.id IS NOT NULL THEN s.actualizado ELSE t.actualizado END
+         AS actualizado,
+       CASE WHEN s.id IS NOT NULL AND t.id IS NOT NULL THEN 'reset'
+            WHEN s.id IS NOT NULL THEN 'create' ELSE 'unchanged' END AS action
+FROM t FULL OUTER JOIN s ON t.id = s.id"""

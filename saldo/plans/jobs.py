@@ -401,3 +401,41 @@ def workspace_snapshot_after_deploy_query(spark: SparkSession, d: str
     path = scratch_path(spark, "workspace_snapshot")
     snap.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+# ------------------------------------------------------ reference SQL
+
+_MAP_ROWS = """(SELECT job_id, list_seq,
+        coalesce(nullif(settings.name, ''), name) AS name FROM job_listing)"""
+
+JOB_MAPPING_FULL_SQL = f"""
+SELECT name, arg_max(job_id, list_seq) AS job_id FROM {_MAP_ROWS}
+WHERE name IS NOT NULL AND name <> '' AND job_id IS NOT NULL AND job_id <> 0
+GROUP BY name"""
+
+LISTING_DUPLICATE_NAMES_SQL = f"""
+SELECT name, count(DISTINCT job_id) AS job_ids,
+       arg_max(job_id, list_seq) AS kept_job_id FROM {_MAP_ROWS}
+WHERE name IS NOT NULL AND name <> '' AND job_id IS NOT NULL AND job_id <> 0
+GROUP BY name HAVING count(DISTINCT job_id) >= 2"""
+
+SELECT_JOBS_STRICT_SQL = f"""
+SELECT name, job_id FROM ({JOB_MAPPING_FULL_SQL})
+WHERE contains(lower(name), 'precios') OR regexp_matches(name, '(?i)^dq_')"""
+
+_REPO_NAMES = """(SELECT DISTINCT json_extract_string(content, '$.name') AS name
+   FROM job_files WHERE regexp_matches(file_path, '^jobs/[^/]+\\.json$')
+    AND NOT starts_with(content, chr(65279)) AND json_valid(content)
+    AND json_type(content) = 'OBJECT'
+    AND coalesce(json_extract_string(content, '$.name'), '') <> '')"""
+
+REPO_JOB_NAMES_SQL = f"SELECT name FROM {_REPO_NAMES}"
+
+RESTRICT_LISTING_TO_REPO_SQL = f"""
+SELECT job_id, name, list_seq FROM {_MAP_ROWS} m
+WHERE name IS NOT NULL AND name <> ''
+  AND lower(name) IN (SELECT lower(name) FROM {_REPO_NAMES})"""
+
+LISTED_JOBS_NOT_IN_REPO_SQL = f"""
+SELECT name, job_id FROM ({JOB_MAPPING_FULL_SQL})
+WHERE lower(name) NOT IN (SELECT lower(name) FROM {_REPO_NAMES})"""

@@ -206,3 +206,74 @@ def duplicate_log_deliveries_query(spark: SparkSession, d: str) -> DataFrame:
 
 def late_log_segments_query(spark: SparkSession, d: str) -> DataFrame:
     return late_log_segments(read_table(spark, d, "driver_logs"))
+
+
+# ------------------------------------------------------ reference SQL
+
+_FIRST = """(SELECT d.cluster_id, d.channel, d.segment, d.line_no, d.line,
+          d.logged_at, d.arrived_at
+   FROM driver_logs d JOIN (SELECT cluster_id, channel, segment,
+        min(arrived_at) AS arrived_at FROM driver_logs GROUP BY ALL) f
+   USING (cluster_id, channel, segment, arrived_at))"""
+_STAMP = "'^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} '"
+_LEVEL = (f"CASE WHEN regexp_matches(line, {_STAMP}) "
+          "THEN upper(split_part(line, ' ', 3)) END")
+
+INGEST_DRIVER_LOGS_SQL = f"SELECT * FROM {_FIRST}"
+
+LOG_INGEST_RESTART_INCREMENT_SQL = f"""
+SELECT * FROM {_FIRST} WHERE arrived_at >= TIMESTAMP '2026-04-01'"""
+
+LOG_ERROR_LINES_SQL = f"""
+SELECT cluster_id, channel, segment, line_no, logged_at, line FROM {_FIRST}
+WHERE {_LEVEL} = 'ERROR'"""
+
+LOG_LEVEL_COUNTS_HOURLY_SQL = f"""
+SELECT cluster_id, channel, date_trunc('hour', logged_at) AS hour,
+       {_LEVEL} AS level, count(*) AS lines
+FROM {_FIRST} GROUP BY ALL"""
+
+LOG_REPORT_ROW_COUNTS_SQL = f"""
+SELECT cluster_id, channel, segment, line_no, logged_at,
+       CAST(regexp_extract(line, {_STAMP[:-1]}INFO report\\.Writer - wrote ([0-9]+) rows to (\\S+)', 1) AS BIGINT) AS rows_written,
+       regexp_extract(line, {_STAMP[:-1]}INFO report\\.Writer - wrote ([0-9]+) rows to (\\S+)', 2) AS report_path
+FROM {_FIRST}
+WHERE regexp_matches(line, {_STAMP[:-1]}INFO report\\.Writer - wrote ([0-9]+) rows to (\\S+)')"""
+
+LOG_MESSAGE_TEMPLATES_SQL = f"""
+SELECT upper(split_part(line, ' ', 3)) AS level, split_part(line, ' ', 4) AS logger,
+       regexp_replace(regexp_replace(substr(line, strpos(line, ' - ') + 3),
+                      '\\r$', ''), '[0-9]+', '#', 'g') AS template,
+       count(*) AS lines
+FROM {_FIRST}
+WHERE regexp_matches(line, {_STAMP[:-1]}[^ ]* [^ ]* - ')
+GROUP BY ALL"""
+
+LOG_TRACEBACK_BLOCKS_SQL = f"""
+WITH f AS (SELECT * FROM {_FIRST} WHERE starts_with(line, '  File "')),
+g AS (SELECT *, line_no - row_number() OVER (PARTITION BY cluster_id, channel,
+        segment ORDER BY line_no) AS grp FROM f)
+SELECT cluster_id, channel, segment, min(line_no) AS first_line_no,
+       count(*) AS frames, arg_min(logged_at, line_no) AS first_logged_at
+FROM g GROUP BY cluster_id, channel, segment, grp"""
+
+LOG_VOLUME_BY_SOURCE_SQL = f"""
+SELECT cluster_id, channel, count(*) AS lines, sum(length(line)) AS chars,
+       count(*) FILTER (WHERE length(line) = 0) AS empty_lines,
+       count(DISTINCT segment) AS segments,
+       min(logged_at) AS first_logged_at, max(logged_at) AS last_logged_at
+FROM {_FIRST} GROUP BY ALL"""
+
+DUPLICATE_LOG_DELIVERIES_SQL = """
+SELECT cluster_id, channel, segment, count(DISTINCT arrived_at) AS deliveries,
+       min(arrived_at) AS first_arrived_at, max(arrived_at) AS last_arrived_at,
+       count(DISTINCT line_no) AS lines
+FROM driver_logs GROUP BY ALL HAVING count(DISTINCT arrived_at) >= 2"""
+
+LATE_LOG_SEGMENTS_SQL = """
+WITH s AS (SELECT cluster_id, channel, segment, min(arrived_at) AS arrived_at,
+                  max(logged_at) AS last_logged_at FROM driver_logs GROUP BY ALL)
+SELECT s.*, (SELECT count(*) FROM s t WHERE t.cluster_id = s.cluster_id
+             AND t.channel = s.channel AND t.last_logged_at > s.last_logged_at
+             AND t.arrived_at < s.arrived_at) AS overtaken_by
+FROM s WHERE overtaken_by > 0"""

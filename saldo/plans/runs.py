@@ -225,3 +225,102 @@ def run_log_lines_query(spark: SparkSession, d: str) -> DataFrame:
 
     lines = first_deliveries(read_table(spark, d, "driver_logs"))
     return run_log_lines(_r(spark, d), lines)
+
+
+# ------------------------------------------------------ reference SQL
+
+RUN_OUTCOMES_SQL = """
+WITH a AS (
+  SELECT run_id, arg_max(job_id, polled_at) AS job_id,
+         min(polled_at) AS first_polled_at, max(polled_at) AS last_polled_at,
+         count(DISTINCT polled_at) AS polls,
+         arg_max(life_cycle_state, polled_at) AS last_life_cycle_state,
+         arg_max(result_state, polled_at) AS last_result_state
+  FROM job_runs GROUP BY run_id)
+SELECT *, last_life_cycle_state IN ('TERMINATED', 'INTERNAL_ERROR') AS is_final,
+       (last_life_cycle_state IN ('TERMINATED', 'INTERNAL_ERROR')
+        AND coalesce(last_result_state = 'SUCCESS', false)) AS succeeded
+FROM a"""
+
+RUN_DURATIONS_SQL = """
+WITH a AS (
+  SELECT run_id, arg_max(job_id, polled_at) AS job_id,
+         coalesce(min(polled_at) FILTER (WHERE life_cycle_state = 'RUNNING'),
+                  min(polled_at)) AS started_at,
+         min(polled_at) FILTER (WHERE life_cycle_state = 'TERMINATED') AS ended_at,
+         arg_min(result_state, polled_at)
+           FILTER (WHERE life_cycle_state = 'TERMINATED') AS result_state
+  FROM job_runs GROUP BY run_id)
+SELECT run_id, job_id, started_at, ended_at,
+       (epoch_us(ended_at) - epoch_us(started_at)) / 1e6 AS duration_s,
+       result_state
+FROM a WHERE ended_at IS NOT NULL"""
+
+RUN_TIMEOUTS_SQL = """
+SELECT * FROM (
+  SELECT run_id, arg_max(job_id, polled_at) AS job_id,
+         min(polled_at) AS first_polled_at,
+         min(polled_at) FILTER (WHERE life_cycle_state IN
+           ('TERMINATED', 'INTERNAL_ERROR')) AS final_at
+  FROM job_runs GROUP BY run_id)
+WHERE final_at IS NULL OR final_at > first_polled_at + INTERVAL 7200 SECOND"""
+
+JOB_FAILURE_RATE_SQL = f"""
+WITH o AS ({RUN_OUTCOMES_SQL})
+SELECT job_id, count(*) AS runs, count(*) FILTER (WHERE is_final) AS final_runs,
+       count(*) FILTER (WHERE is_final AND NOT succeeded) AS failed,
+       CASE WHEN count(*) FILTER (WHERE is_final) > 0
+            THEN (count(*) FILTER (WHERE is_final AND NOT succeeded))::DOUBLE
+                 / count(*) FILTER (WHERE is_final) END AS failure_rate
+FROM o GROUP BY job_id"""
+
+RUN_STATE_TRANSITIONS_SQL = """
+WITH p AS (SELECT DISTINCT run_id, polled_at, life_cycle_state FROM job_runs),
+t AS (SELECT lag(life_cycle_state) OVER (PARTITION BY run_id ORDER BY polled_at)
+             AS from_state, life_cycle_state AS to_state FROM p)
+SELECT from_state, to_state, count(*) AS transitions FROM t
+WHERE from_state IS NOT NULL AND from_state <> to_state GROUP BY ALL"""
+
+_RUN_CLUSTER = """(SELECT run_id, arg_max(cluster_id, polled_at)
+     FILTER (WHERE cluster_id IS NOT NULL) AS cluster_id
+   FROM job_runs GROUP BY run_id)"""
+
+RUNS_PER_CLUSTER_DAILY_SQL = f"""
+WITH o AS ({RUN_OUTCOMES_SQL})
+SELECT c.cluster_id, CAST(o.first_polled_at AS DATE) AS day, count(*) AS runs,
+       count(*) FILTER (WHERE o.is_final AND NOT o.succeeded) AS failed
+FROM o JOIN {_RUN_CLUSTER} c USING (run_id) GROUP BY ALL"""
+
+LATE_RUN_POLLS_SQL = """
+SELECT DISTINCT run_id, polled_at, received_at, life_cycle_state,
+       (epoch_us(received_at) - epoch_us(polled_at)) / 1e6 AS delay_s
+FROM job_runs WHERE received_at > polled_at + INTERVAL 600 SECOND"""
+
+RUNS_OF_UNKNOWN_JOBS_SQL = """
+SELECT * FROM (
+  SELECT run_id, arg_max(job_id, polled_at) AS job_id,
+         min(polled_at) AS first_polled_at FROM job_runs GROUP BY run_id) r
+WHERE NOT EXISTS (SELECT 1 FROM job_listing l WHERE l.job_id = r.job_id)"""
+
+CONCURRENT_RUN_VIOLATIONS_SQL = f"""
+WITH o AS ({RUN_OUTCOMES_SQL}),
+s AS (SELECT * FROM o WHERE job_id IN (
+        SELECT job_id FROM job_listing WHERE settings.max_concurrent_runs = 1))
+SELECT a.job_id, a.run_id AS run_id_a, b.run_id AS run_id_b,
+       greatest(a.first_polled_at, b.first_polled_at) AS overlap_start,
+       least(a.last_polled_at, b.last_polled_at) AS overlap_end
+FROM s a JOIN s b ON a.job_id = b.job_id AND a.run_id < b.run_id
+ AND a.first_polled_at <= b.last_polled_at AND b.first_polled_at <= a.last_polled_at"""
+
+RUN_LOG_LINES_SQL = f"""
+WITH o AS ({RUN_OUTCOMES_SQL}),
+r AS (SELECT o.run_id, c.cluster_id, o.first_polled_at, o.last_polled_at
+      FROM o JOIN {_RUN_CLUSTER} c USING (run_id) WHERE c.cluster_id IS NOT NULL),
+f AS (SELECT cluster_id, channel, segment, min(arrived_at) AS arrived_at
+      FROM driver_logs GROUP BY ALL),
+l AS (SELECT d.* FROM driver_logs d JOIN f USING (cluster_id, channel, segment, arrived_at))
+SELECT r.run_id, l.cluster_id, l.channel, l.segment, l.line_no, l.logged_at, l.line
+FROM r JOIN l ON l.cluster_id = r.cluster_id
+ AND l.logged_at BETWEEN r.first_polled_at AND r.last_polled_at"""
+
+RUN_OUTCOMES_STREAM_SQL = RUN_OUTCOMES_SQL

@@ -453,3 +453,131 @@ def sales_report_csv_roundtrip_query(spark: SparkSession, data_dir: str
     ventas, clientes = _vc(spark, data_dir)
     return sales_report_csv_roundtrip(
         ventas, clientes, scratch_path(spark, "report_roundtrip"))
+
+
+# ------------------------------------------------------ reference SQL
+# DuckDB statements over the tables as views, stating what each query
+# returns; the tests compare the Spark plans with them.
+
+_PAIRS = ("ventas v JOIN clientes c "
+          "ON v.cliente_id IS NOT DISTINCT FROM c.id")
+_KEPT = "v.monto >= {t} AND NOT isnan(v.monto)"
+
+SALES_REPORT_SQL = f"""
+SELECT v.cliente_id, v.producto, v.monto, c.id, c.nombre, c.edad, c.actualizado
+FROM {_PAIRS} WHERE {_KEPT.format(t=50)}"""
+
+SALES_REPORT_AUDIT_SQL = f"""
+SELECT count(*) AS rows_joined,
+       count(*) FILTER (WHERE {_KEPT.format(t=50)}) AS rows_kept
+FROM {_PAIRS}"""
+
+ENRICH_JOIN_SQL_NULLS_SQL = """
+SELECT v.cliente_id, v.producto, v.monto, c.id, c.nombre, c.edad, c.actualizado
+FROM ventas v JOIN clientes c ON v.cliente_id = c.id"""
+
+TIERED_DISCOUNT_SQL = """
+SELECT cliente_id, producto, monto,
+       CASE WHEN monto > 100 AND NOT isnan(monto)
+            THEN monto * CAST(0.9 AS DOUBLE) ELSE monto END AS monto_descontado
+FROM ventas"""
+
+THRESHOLD_SWEEP_SQL = f"""
+SELECT u.umbral,
+       (SELECT count(*) FROM {_PAIRS}
+        WHERE v.monto >= u.umbral AND NOT isnan(v.monto)) AS rows_kept
+FROM (VALUES (0.0::DOUBLE), (25.0), (50.0), (100.0), (250.0), (1000.0))
+     AS u(umbral)"""
+
+REPORT_AUDIT_BY_PARAM_SET_SQL = f"""
+SELECT p.param_set, coalesce(p.umbral_monto, 50.0) AS umbral,
+       coalesce(p.reporte_nombre, 'reporte.csv') AS reporte_nombre,
+       (SELECT count(*) FROM {_PAIRS}) AS rows_joined,
+       (SELECT count(*) FROM {_PAIRS}
+        WHERE v.monto >= coalesce(p.umbral_monto, 50.0)
+          AND NOT isnan(v.monto)) AS rows_kept
+FROM report_params p"""
+
+DISCOUNTED_SALES_REPORT_SQL = f"""
+SELECT v.cliente_id, v.producto, v.monto, c.id, c.nombre, c.edad, c.actualizado,
+       CASE WHEN v.monto > 100 THEN v.monto * CAST(0.9 AS DOUBLE)
+            ELSE v.monto END AS monto_descontado
+FROM {_PAIRS} WHERE {_KEPT.format(t=50)}"""
+
+SALES_ORPHANS_SQL = """
+SELECT * FROM ventas v
+WHERE v.cliente_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM clientes c WHERE c.id = v.cliente_id)"""
+
+CUSTOMERS_WITHOUT_SALES_SQL = """
+SELECT * FROM clientes c
+WHERE c.id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM ventas v WHERE v.cliente_id = c.id)"""
+
+SALES_QUARANTINE_SQL = """
+SELECT * FROM (
+  SELECT v.cliente_id, v.producto, v.monto,
+         CASE WHEN v.cliente_id IS NULL THEN 'cliente_nulo'
+              WHEN NOT EXISTS (SELECT 1 FROM clientes c WHERE c.id = v.cliente_id)
+                THEN 'cliente_desconocido'
+              WHEN v.monto IS NULL THEN 'monto_nulo'
+              WHEN isnan(v.monto) THEN 'monto_nan' END AS motivo
+  FROM ventas v) WHERE motivo IS NOT NULL"""
+
+CUSTOMER_REVENUE_SQL = """
+SELECT cliente_id, count(*) AS sales,
+       count(*) FILTER (WHERE monto IS NOT NULL AND NOT isnan(monto)) AS valid_sales,
+       sum(monto) FILTER (WHERE NOT isnan(monto)) AS total_monto
+FROM ventas GROUP BY cliente_id"""
+
+PRODUCT_REVENUE_SQL = """
+WITH n AS (
+  SELECT *, lower(regexp_replace(regexp_replace(nfc_normalize(producto),
+         '^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g')) AS producto_norm
+  FROM ventas)
+SELECT producto_norm, count(*) AS sales,
+       sum(monto) FILTER (WHERE NOT isnan(monto)) AS total_monto,
+       count(DISTINCT cliente_id) AS customers,
+       count(DISTINCT producto) AS spellings
+FROM n GROUP BY producto_norm"""
+
+_LATEST = """
+  SELECT * FROM (
+    SELECT id, nombre, edad, actualizado,
+           count(*) OVER (PARTITION BY id) AS versions,
+           row_number() OVER (PARTITION BY id ORDER BY actualizado DESC,
+             nombre DESC NULLS LAST, edad DESC NULLS LAST) AS rn
+    FROM (SELECT DISTINCT id, nombre, edad, actualizado FROM clientes
+          WHERE id IS NOT NULL AND id <> 0)) WHERE rn = 1"""
+
+TOP_CUSTOMERS_BY_REVENUE_SQL = f"""
+WITH t AS (
+  SELECT cliente_id, sum(monto) AS total_monto FROM ventas
+  WHERE cliente_id IS NOT NULL AND monto IS NOT NULL AND NOT isnan(monto)
+  GROUP BY cliente_id),
+l AS ({_LATEST})
+SELECT CAST(row_number() OVER (ORDER BY total_monto DESC, cliente_id) AS INTEGER)
+         AS rank, t.cliente_id, l.nombre, t.total_monto
+FROM t LEFT JOIN l ON l.id = t.cliente_id
+ORDER BY total_monto DESC, cliente_id LIMIT 10"""
+
+REVENUE_BY_AGE_BAND_SQL = f"""
+WITH l AS ({_LATEST})
+SELECT CASE WHEN l.edad BETWEEN 0 AND 119 THEN (l.edad // 10) * 10 END AS band_start,
+       count(*) AS sales,
+       sum(v.monto) FILTER (WHERE NOT isnan(v.monto)) AS total_monto,
+       count(DISTINCT v.cliente_id) AS customers
+FROM ventas v JOIN l ON l.id = v.cliente_id
+GROUP BY 1"""
+
+DEDUP_SALES_EXACT_SQL = """
+SELECT cliente_id, producto, monto, count(*) AS copies
+FROM ventas GROUP BY cliente_id, producto, monto"""
+
+DISCOUNT_SAVINGS_BY_CUSTOMER_SQL = """
+SELECT cliente_id, count(*) AS discounted_sales,
+       sum(monto - monto * CAST(0.9 AS DOUBLE)) AS savings
+FROM ventas WHERE cliente_id IS NOT NULL AND monto > 100 AND NOT isnan(monto)
+GROUP BY cliente_id"""
+
+SALES_REPORT_STREAM_SQL = SALES_REPORT_SQL
