@@ -111,8 +111,7 @@ def read_document_files(spark: SparkSession, path: str) -> DataFrame:
     fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
     if not fs.exists(jvm_path):
         return spark.createDataFrame([], "file_path string, content string")
-    files = (spark.read.option("wholetext", "true")
-             .option("pathGlobFilter", "*.json").text(path))
+    files = spark.read.text(path, wholetext=True, pathGlobFilter="*.json")
     folder = path.rstrip("/").rsplit("/", 1)[-1]
     return files.select(
         F.concat(F.lit(folder + "/"),
