@@ -10,6 +10,7 @@ logs two counts: pairs after the join and pairs kept.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -149,14 +150,23 @@ def run_report_per_param_set(ventas: DataFrame, clientes: DataFrame,
      .parquet(pairs_path))
     pairs = spark.read.parquet(pairs_path)
     audits = report_audit_by_param_set(ventas, clientes, params)
-    for i, row in enumerate(audits.select("param_set", "umbral",
-                                          "reporte_nombre").collect()):
+    audit_path = f"{out_dir}/_audits"
+    audits.write.mode("overwrite").parquet(audit_path)
+    audits = spark.read.parquet(audit_path)
+    sets = audits.select("param_set", "umbral", "reporte_nombre").collect()
+
+    def run_one(i_row):
+        i, row = i_row
         set_dir = f"{out_dir}/set={i:05d}"
         name = row["reporte_nombre"] or "_unnamed.csv"
         write_csv_report(threshold_filter(pairs, "monto", row["umbral"]),
                          f"{set_dir}/reports/{name}", single_file=True)
         write_run_log(audits.where(F.col("param_set") == row["param_set"]),
                       f"{set_dir}/logs/run.log")
+
+    # Independent writes are submitted as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        list(pool.map(run_one, enumerate(sets)))
     return audits
 
 
