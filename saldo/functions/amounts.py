@@ -28,7 +28,9 @@ def at_least(c: Column | str, threshold) -> Column:
     """Inclusive threshold test that drops null and NaN amounts."""
     c = _col(c)
     t = threshold if isinstance(threshold, Column) else F.lit(float(threshold))
-    return F.coalesce(is_amount(c) & (c >= t), F.lit(False))
+    # Plain conjuncts, so that the comparison is pushed into the scan; a
+    # null result is treated as false by filters and conditional counts.
+    return c.isNotNull() & ~F.isnan(c) & (c >= t)
 
 
 def tiered_discount(c: Column | str, above: float = DISCOUNT_ABOVE,

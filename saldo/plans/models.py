@@ -12,7 +12,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saldo.functions.amounts import valid_amount
@@ -87,12 +87,17 @@ def run_features(job_runs: DataFrame, job_listing: DataFrame,
     jobs = (job_listing.where(F.col("job_id").isNotNull())
             .groupBy("job_id").agg(
                 F.max("settings.max_concurrent_runs").alias("max_runs")))
-    w = (Window.partitionBy("job_id").orderBy("first_polled_at")
-         .rowsBetween(Window.unboundedPreceding, -1))
     failed = (~F.col("succeeded")).cast("double")
-    hist = fin.select(
-        "*", F.coalesce(F.avg(failed).over(w), F.lit(0.5)).alias("prior_fail"),
-        F.count(F.lit(1)).over(w).alias("prior_runs"))
+    # The job's history is its other finished runs (leave-one-out), from
+    # one aggregate per job: a job with very many runs costs partial sums,
+    # not a sorted window over all of its runs in one task.
+    per_job = fin.groupBy("job_id").agg(
+        F.count(F.lit(1)).alias("__n"), F.sum(failed).alias("__f"))
+    hist = fin.join(per_job, "job_id").select(
+        "*",
+        F.when(F.col("__n") > 1, (F.col("__f") - failed) / (F.col("__n") - 1))
+        .otherwise(F.lit(0.5)).alias("prior_fail"),
+        (F.col("__n") - 1).alias("prior_runs"))
     early = hist.where(F.col("cluster_id").isNotNull()).select(
         "run_id", "cluster_id", F.col("first_polled_at").alias("start"),
         F.timestamp_add("SECOND", F.lit(early_s), F.col("first_polled_at"))
@@ -164,13 +169,16 @@ def log_anomaly_scores(lines: DataFrame, z: float = ANOMALY_Z) -> DataFrame:
           F.count_distinct(F.when(has_message("line"),
                                   message_template("line"))).alias("templates"))
     x = hourly.withColumn("error_share", F.col("errors") / F.col("lines"))
-    w = Window.partitionBy("cluster_id")
-    zs = []
-    for c in ("lines", "error_share", "templates"):
-        sd = F.stddev_pop(c).over(w)
-        zs.append(F.when(sd > 0, F.abs(F.col(c) - F.avg(c).over(w)) / sd)
-                  .otherwise(F.lit(0.0)))
-    scored = x.select("*", F.greatest(*zs).alias("score"))
+    metrics = ("lines", "error_share", "templates")
+    # Each cluster's history: mean and spread of its hours, one aggregate.
+    base = x.groupBy("cluster_id").agg(
+        *[F.avg(c).alias(f"{c}__mean") for c in metrics],
+        *[F.stddev_pop(c).alias(f"{c}__sd") for c in metrics])
+    j = x.join(base, "cluster_id")
+    zs = [F.when(F.col(f"{c}__sd") > 0,
+                 F.abs(F.col(c) - F.col(f"{c}__mean")) / F.col(f"{c}__sd"))
+          .otherwise(F.lit(0.0)) for c in metrics]
+    scored = j.select(*x.columns, F.greatest(*zs).alias("score"))
     return scored.select("cluster_id", "hour", "lines", "errors", "templates",
                          "score", (F.col("score") >= z).alias("is_anomaly"))
 

@@ -69,14 +69,17 @@ def sales_report_audit(ventas: DataFrame, clientes: DataFrame,
 
 def run_report_job(ventas: DataFrame, clientes: DataFrame, out_dir: str,
                    params: Mapping | None = None) -> tuple[DataFrame, DataFrame]:
-    """The report job: write ``reports/<name>`` (one headed CSV, replacing an
-    earlier one), then ``logs/run.log`` with the two counts.
+    """The report job: write ``reports/<name>`` (a headed CSV dataset,
+    replacing an earlier one), then ``logs/run.log`` with the two counts.
+
+    The report is written by all tasks in parallel, one part file with its
+    own header per task; it is never funnelled through a single task.
 
     Returns the lazy report and its one-row audit.
     """
     umbral, nombre = resolve_params(params)
     report = sales_report(ventas, clientes, umbral)
-    write_csv_report(report, f"{out_dir}/reports/{nombre}", single_file=True)
+    write_csv_report(report, f"{out_dir}/reports/{nombre}")
     audit = sales_report_audit(ventas, clientes, umbral)
     write_run_log(audit, f"{out_dir}/logs/run.log")
     return report, audit
@@ -160,7 +163,7 @@ def run_report_per_param_set(ventas: DataFrame, clientes: DataFrame,
         set_dir = f"{out_dir}/set={i:05d}"
         name = row["reporte_nombre"] or "_unnamed.csv"
         write_csv_report(threshold_filter(pairs, "monto", row["umbral"]),
-                         f"{set_dir}/reports/{name}", single_file=True)
+                         f"{set_dir}/reports/{name}")
         write_run_log(audits.where(F.col("param_set") == row["param_set"]),
                       f"{set_dir}/logs/run.log")
 
@@ -258,18 +261,32 @@ def customer_revenue(ventas: DataFrame) -> DataFrame:
         F.sum(valid_amount("monto")).alias("total_monto"))
 
 
+def spelling_dictionary(df: DataFrame, col: str = "producto",
+                        out: str = "producto_norm") -> DataFrame:
+    """Distinct raw spellings of ``col`` with their normalised form.
+
+    The Unicode normalisation (a pandas UDF) runs once per distinct
+    spelling, not once per row; callers join the dictionary back on the
+    raw value (null-safe), which Spark broadcasts when it is small.
+    """
+    return (df.select(col).distinct()
+            .withColumn(out, normalize_name(col)))
+
+
 def product_revenue(ventas: DataFrame) -> DataFrame:
     """Per normalised product name: sales, amount, customers, spellings.
 
-    Rows are first reduced per (raw spelling, customer); the Unicode
-    normalisation then runs on those partial groups only, and a second
+    Rows are first reduced per (raw spelling, customer); spellings are
+    normalised through a dictionary of distinct values; a second
     aggregation merges spellings.
     """
     per_spelling = ventas.groupBy("producto", "cliente_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(valid_amount("monto")).alias("s"))
-    normed = per_spelling.withColumn("producto_norm",
-                                     normalize_name("producto"))
+    words = spelling_dictionary(per_spelling).withColumnRenamed(
+        "producto", "__raw")
+    normed = per_spelling.join(
+        words, per_spelling["producto"].eqNullSafe(words["__raw"]))
     return normed.groupBy("producto_norm").agg(
         F.sum("n").cast("long").alias("sales"),
         F.sum("s").alias("total_monto"),
@@ -387,8 +404,7 @@ def report_audit_by_param_set_query(spark: SparkSession, data_dir: str
 def discounted_sales_report_query(spark: SparkSession, data_dir: str
                                   ) -> DataFrame:
     report = discounted_sales_report(*_vc(spark, data_dir))
-    write_csv_report(report, scratch_path(spark, "discounted_report"),
-                     single_file=True)
+    write_csv_report(report, scratch_path(spark, "discounted_report"))
     return report
 
 
