@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from saldo.functions.logs import (REPORT_WRITE, has_message, is_frame_line,
                                   log_level, log_logger, message_template)
+from saldo.operators.intervals import DEFAULT_BUCKET_S, epoch_micros
 from saldo.tables import read_table
 
 SEGMENT = ["cluster_id", "channel", "segment"]
@@ -109,69 +110,48 @@ def duplicate_log_deliveries(driver_logs: DataFrame) -> DataFrame:
         F.col("deliveries") >= 2)
 
 
-def _overtaken_counter():
-    """Build the per-source counting function as a closure, shipped to the
-    Python workers by value."""
-
-    def _overtaken_counts(pdf):
-        """Per source: for each segment, how many segments arrived strictly
-        earlier but end later.  Sweep in arrival order over a Fenwick tree of
-        end ranks: O(n log n)."""
-        import numpy as np
-
-        arr = pdf["arrived_at"].to_numpy(dtype="datetime64[us]").astype("int64")
-        end = pdf["last_logged_at"].to_numpy(dtype="datetime64[us]").astype("int64")
-        n = len(arr)
-        ends_sorted = np.unique(end)
-        rank = np.searchsorted(ends_sorted, end) + 1  # 1-based
-        m = len(ends_sorted)
-        tree = np.zeros(m + 1, dtype=np.int64)
-        order = np.argsort(arr, kind="stable")
-        out = np.zeros(n, dtype=np.int64)
-        inserted = 0
-        i = 0
-        while i < n:
-            j = i
-            while j < n and arr[order[j]] == arr[order[i]]:
-                j += 1
-            for k in order[i:j]:  # count before inserting equal arrivals
-                r = rank[k]
-                s = 0
-                while r > 0:
-                    s += tree[r]
-                    r -= r & (-r)
-                out[k] = inserted - s  # earlier arrivals with a greater end
-            for k in order[i:j]:
-                r = rank[k]
-                while r <= m:
-                    tree[r] += 1
-                    r += r & (-r)
-                inserted += 1
-            i = j
-        res = pdf[["cluster_id", "channel", "segment", "arrived_at",
-                   "last_logged_at"]].copy()
-        res["overtaken_by"] = out
-        return res[res["overtaken_by"] > 0]
-
-    return _overtaken_counts
-
-def late_log_segments(driver_logs: DataFrame) -> DataFrame:
-    """Segments overtaken by a segment of the same source holding later
-    lines that arrived strictly earlier.
-
-    Segments are first reduced to one row each (arrival, end).  The
-    dominance count needs an ordered sweep per source, done per source in
-    an Arrow-batched ``applyInPandas`` over those segment rows (two
-    timestamps each), not over lines.
+def late_log_segments(driver_logs: DataFrame,
+                      bucket_s: int = DEFAULT_BUCKET_S) -> DataFrame:
+    """Segments overtaken by segments of the same source that arrived
+    strictly earlier but end later; ``overtaken_by`` counts them.
+
+    Segments are reduced to one row each (arrival, end).  A segment can be
+    overtaken only if the latest end among strictly earlier arrivals lies
+    after its own end.  That running maximum is a prefix maximum over
+    hourly arrival buckets (a small table per source) combined with a
+    window inside one hour of one source, so no task holds a whole source.
+    Only such late segments then look for their overtakers, through an
+    equi-join on (source, end hour) over the hours between their own end
+    and that maximum: the work follows the number of overtakes.
     """
+    src = ["cluster_id", "channel"]
     segs = driver_logs.groupBy(*SEGMENT).agg(
         F.min("arrived_at").alias("arrived_at"),
         F.max("logged_at").alias("last_logged_at"))
-    schema = ("cluster_id string, channel string, segment bigint, "
-              "arrived_at timestamp_ntz, last_logged_at timestamp_ntz, "
-              "overtaken_by bigint")
-    return segs.groupBy("cluster_id", "channel").applyInPandas(
-        _overtaken_counter(), schema)
+    width = F.lit(bucket_s * 1_000_000)
+    seg = segs.select(*SEGMENT, "arrived_at", "last_logged_at",
+                      epoch_micros("arrived_at").alias("a"),
+                      epoch_micros("last_logged_at").alias("e"))
+    seg = seg.withColumn("ab", F.floor(F.col("a") / width))
+    per_bucket = seg.groupBy(*src, "ab").agg(F.max("e").alias("bm"))
+    before = per_bucket.select(*src, "ab", F.max("bm").over(
+        Window.partitionBy(*src).orderBy("ab")
+        .rowsBetween(Window.unboundedPreceding, -1)).alias("before"))
+    within = F.max("e").over(Window.partitionBy(*src, "ab").orderBy("a")
+                             .rangeBetween(Window.unboundedPreceding, -1))
+    reach = (seg.withColumn("inb", within).join(before, [*src, "ab"])
+             .withColumn("m", F.greatest("inb", "before")))
+    late = reach.where(F.col("m") > F.col("e"))
+    probes = late.select(
+        *SEGMENT, "arrived_at", "last_logged_at", "a", "e",
+        F.explode(F.sequence(F.floor(F.col("e") / width),
+                             F.floor(F.col("m") / width))).alias("eb"))
+    others = seg.select(*src, F.col("a").alias("ta"), F.col("e").alias("te"),
+                        F.floor(F.col("e") / width).alias("eb"))
+    hits = probes.join(others, [*src, "eb"]).where(
+        (F.col("te") > F.col("e")) & (F.col("ta") < F.col("a")))
+    return hits.groupBy(*SEGMENT, "arrived_at", "last_logged_at").agg(
+        F.count(F.lit(1)).alias("overtaken_by"))
 
 
 # ------------------------------------------------------ table bindings

@@ -120,3 +120,33 @@ def test_connected_components(spark):
         "node long, link string")
     got = {r.node: r.component for r in connected_components(edges).collect()}
     assert got == {1: 1, 2: 1, 3: 1, 4: 4, 5: 5, 6: 5}
+
+
+def test_late_segments_match_brute_force(spark):
+    from saldo.plans.logs import late_log_segments
+
+    rnd = random.Random(11)
+    rows = []
+    for src in ("a", "b"):
+        for seg in range(300):
+            end = rnd.randint(0, 20000)
+            lag = rnd.choice([1, 2, 3, 5, 2000, 6000])  # some arrive late
+            for line in range(2):
+                rows.append((src, "stdout", seg, line, "x",
+                             _ts(end - line), _ts(end + lag)))
+    df = spark.createDataFrame(rows, "cluster_id string, channel string, "
+                               "segment long, line_no long, line string, "
+                               "logged_at timestamp_ntz, arrived_at timestamp_ntz")
+    segs = {}
+    for c, ch, s, _l, _x, lt, at in rows:
+        a, e = segs.get((c, s), (at, lt))
+        segs[(c, s)] = (min(a, at), max(e, lt))
+    want = {}
+    for (c, s), (a, e) in segs.items():
+        n = sum(1 for (c2, _s2), (a2, e2) in segs.items()
+                if c2 == c and e2 > e and a2 < a)
+        if n:
+            want[(c, s)] = n
+    got = {(r.cluster_id, r.segment): r.overtaken_by
+           for r in late_log_segments(df).collect()}
+    assert got == want and len(want) > 20
