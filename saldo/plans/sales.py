@@ -10,6 +10,7 @@ logs two counts: pairs after the join and pairs kept.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -138,58 +139,40 @@ def report_audit_by_param_set(ventas: DataFrame, clientes: DataFrame,
 
 def run_report_per_param_set(ventas: DataFrame, clientes: DataFrame,
                              params: DataFrame, out_dir: str) -> DataFrame:
-    """Run the report job once per parameter set: a headed CSV report and a
-    run log per set, under ``reports/reporte=<resolved name>/param_set=<set>``
-    and ``logs/reporte=<name>/param_set=<set>``.
-
-    All reports are written by one job: each joined pair is tagged with the
-    sets whose threshold it reaches (an in-plan array of the configured
-    sets, no join) and the write is partitioned by name and set.  The pairs
-    are computed and scanned once, whatever the number of sets.  Returns
-    the per-set counts.
+    """Run the report job once per parameter set: a headed CSV report under
+    ``set=<n>/reports/<resolved name>`` and a run log under
+    ``set=<n>/logs/run.log`` for every set.
+
+    The join is computed once and stored sorted by amount within each part,
+    so every report reads only the row groups at or above its threshold
+    (the filter is pushed into the scan).  The per-set writes are
+    independent Spark jobs submitted concurrently.  Returns the per-set
+    counts.
     """
-    from saldo.sinks.reports import CSV_WRITE_OPTIONS
-
     spark = ventas.sparkSession
+    pairs_path = f"{out_dir}/_pairs"
+    (enrich_join(ventas, clientes, "cliente_id", "id")
+     .sortWithinPartitions("monto").write.mode("overwrite")
+     .parquet(pairs_path))
+    pairs = spark.read.parquet(pairs_path)
     audits = report_audit_by_param_set(ventas, clientes, params)
     audit_path = f"{out_dir}/_audits"
     audits.write.mode("overwrite").parquet(audit_path)
     audits = spark.read.parquet(audit_path)
-    # The parameter table is configuration: its rows become plan literals.
+    # The parameter table is configuration (a handful of rows).
     sets = audits.select("param_set", "umbral", "reporte_nombre").collect()
-    if not sets:
-        return audits
-    configured = F.array(*[F.struct(
-        F.lit(r["param_set"]).alias("param_set"),
-        F.lit(float(r["umbral"])).alias("umbral"),
-        F.lit(r["reporte_nombre"]).alias("reporte")) for r in sets])
-    pairs = enrich_join(ventas, clientes, "cliente_id", "id")
-    tagged = pairs.select(
-        *pairs.columns,
-        F.explode(F.filter(configured, lambda c: at_least(
-            F.col("monto"), c["umbral"]))).alias("__set"))
-    (tagged.select(*pairs.columns, F.col("__set.reporte").alias("reporte"),
-                   F.col("__set.param_set").alias("param_set"))
-     .write.mode("overwrite").options(**CSV_WRITE_OPTIONS)
-     .partitionBy("reporte", "param_set").csv(f"{out_dir}/reports"))
-    # A set that keeps no rows still gets its header-only report.
-    escape = spark._jvm.org.apache.spark.sql.catalyst.catalog \
-        .ExternalCatalogUtils.escapePathName
-    for r in audits.where(F.col("rows_kept") == 0).select(
-            "param_set", "reporte_nombre").collect():
-        name = r["reporte_nombre"]
-        folder = escape(name) if name else "__HIVE_DEFAULT_PARTITION__"
-        write_csv_report(pairs.limit(0), f"{out_dir}/reports/reporte={folder}"
-                         f"/param_set={escape(r['param_set'])}")
-    lines = audits.select(
-        F.col("reporte_nombre").alias("reporte"), "param_set",
-        F.explode(F.array(
-            F.lit("Job ejecutado correctamente."),
-            F.format_string("Filas procesadas: %d", F.col("rows_joined")),
-            F.format_string("Filas filtradas: %d", F.col("rows_kept")),
-        )).alias("value"))
-    (lines.coalesce(1).write.mode("overwrite")
-     .partitionBy("reporte", "param_set").text(f"{out_dir}/logs"))
+
+    def run_one(i_row):
+        i, row = i_row
+        set_dir = f"{out_dir}/set={i:05d}"
+        name = row["reporte_nombre"] or "_unnamed.csv"
+        write_csv_report(threshold_filter(pairs, "monto", row["umbral"]),
+                         f"{set_dir}/reports/{name}")
+        write_run_log(audits.where(F.col("param_set") == row["param_set"]),
+                      f"{set_dir}/logs/run.log")
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        list(pool.map(run_one, enumerate(sets)))
     return audits
 
 
