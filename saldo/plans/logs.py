@@ -257,3 +257,6 @@ SELECT s.*, (SELECT count(*) FROM s t WHERE t.cluster_id = s.cluster_id
              AND t.channel = s.channel AND t.last_logged_at > s.last_logged_at
              AND t.arrived_at < s.arrived_at) AS overtaken_by
 FROM s WHERE overtaken_by > 0"""
+
+INGEST_LOG_STREAM_SQL = f"""
+SELECT cluster_id AS source, channel, segment, line FROM {_FIRST}"""

@@ -41,14 +41,16 @@ def resolve_params(params: Mapping | None) -> tuple[float, str]:
 # --------------------------------------------------------------- the report
 
 def sales_report(ventas: DataFrame, clientes: DataFrame,
-                 threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+                 threshold: float = DEFAULT_THRESHOLD,
+                 left_on: str = "cliente_id", right_on: str = "id",
+                 amount: str = "monto") -> DataFrame:
     """Sales paired with customers (null ids match), amount >= threshold.
 
     The filter sits on the sales side of the join in the optimized plan and
     reaches the Parquet scan as a pushed filter; no discount is applied.
     """
     return threshold_filter(
-        enrich_join(ventas, clientes, "cliente_id", "id"), "monto", threshold)
+        enrich_join(ventas, clientes, left_on, right_on), amount, threshold)
 
 
 def sales_report_audit(ventas: DataFrame, clientes: DataFrame,
