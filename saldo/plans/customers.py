@@ -124,7 +124,7 @@ def customer_duplicate_groups_query(spark: SparkSession, data_dir: str
     return customer_duplicate_groups(_c(spark, data_dir))
 
 
-# ------------------------------------------------------ reference SQL
+# ------------------------------------------------------ SQL of the results
 
 _DISTINCT_ROWS = """(SELECT DISTINCT id, nombre, edad, actualizado FROM clientes
    WHERE id IS NOT NULL AND id <> 0)"""

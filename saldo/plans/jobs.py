@@ -403,7 +403,7 @@ def workspace_snapshot_after_deploy_query(spark: SparkSession, d: str
     return spark.read.parquet(path)
 
 
-# ------------------------------------------------------ reference SQL
+# ------------------------------------------------------ SQL of the results
 
 _MAP_ROWS = """(SELECT job_id, list_seq,
         coalesce(nullif(settings.name, ''), name) AS name FROM job_listing)"""

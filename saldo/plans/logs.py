@@ -188,7 +188,7 @@ def late_log_segments_query(spark: SparkSession, d: str) -> DataFrame:
     return late_log_segments(read_table(spark, d, "driver_logs"))
 
 
-# ------------------------------------------------------ reference SQL
+# ------------------------------------------------------ SQL of the results
 
 _FIRST = """(SELECT d.cluster_id, d.channel, d.segment, d.line_no, d.line,
           d.logged_at, d.arrived_at

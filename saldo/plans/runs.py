@@ -227,7 +227,7 @@ def run_log_lines_query(spark: SparkSession, d: str) -> DataFrame:
     return run_log_lines(_r(spark, d), lines)
 
 
-# ------------------------------------------------------ reference SQL
+# ------------------------------------------------------ SQL of the results
 
 RUN_OUTCOMES_SQL = """
 WITH a AS (

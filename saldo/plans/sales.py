@@ -486,7 +486,7 @@ def sales_report_csv_roundtrip_query(spark: SparkSession, data_dir: str
         ventas, clientes, scratch_path(spark, "report_roundtrip"))
 
 
-# ------------------------------------------------------ reference SQL
+# ------------------------------------------------------ SQL of the results
 # DuckDB statements over the tables as views, stating what each query
 # returns; the tests compare the Spark plans with them.
 
