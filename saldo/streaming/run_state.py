@@ -70,9 +70,20 @@ class RunTableMerge:
         write_batch(snap.select(*OUT_COLS), self.table, batch_id)
 
 
+ROCKSDB_PROVIDER = ("org.apache.spark.sql.execution.streaming.state."
+                    "RocksDBStateStoreProvider")
+
+
 def start_run_state(spark: SparkSession, source: str, table: str,
                     checkpoint: str, once: bool = False,
                     interval: str = "10 seconds") -> StreamingQuery:
+    """Start maintaining the run table from poll files under ``source``.
+
+    State (one row per run, plus recent poll keys) lives in RocksDB on the
+    executors' disks and in the checkpoint, so it may outgrow memory.
+    """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass",
+                   ROCKSDB_PROVIDER)
     polls = (spark.readStream.schema(RUNS_SCHEMA)
              .option("recursiveFileLookup", "true").parquet(source))
     writer = (run_state_updates(polls).writeStream.outputMode("update")
