@@ -23,11 +23,6 @@ from saldo.sources.documents import (fail_on_malformed, parse_documents,
 from saldo.tables import read_table
 
 
-def _allow_duplicate_json_keys(spark: SparkSession) -> None:
-    # A key repeated inside one JSON object keeps its last value.
-    spark.conf.set("spark.sql.mapKeyDedupPolicy", "LAST_WIN")
-
-
 # ------------------------------------------------------------ job files
 
 def job_files_quarantine(job_files: DataFrame) -> DataFrame:
@@ -310,7 +305,6 @@ def run_deploy(job_files: DataFrame, job_listing: DataFrame, out_dir: str
 # ------------------------------------------------------ table bindings
 
 def _f(spark, d):
-    _allow_duplicate_json_keys(spark)
     return read_table(spark, d, "job_files")
 
 
@@ -439,3 +433,26 @@ WHERE name IS NOT NULL AND name <> ''
 LISTED_JOBS_NOT_IN_REPO_SQL = f"""
 SELECT name, job_id FROM ({JOB_MAPPING_FULL_SQL})
 WHERE lower(name) NOT IN (SELECT lower(name) FROM {_REPO_NAMES})"""
+
+LISTING_CASE_CONFLICTS_SQL = f"""
+SELECT lower(name) AS name_folded, count(*) AS spellings,
+       list_sort(list(name)) AS names
+FROM ({JOB_MAPPING_FULL_SQL}) GROUP BY lower(name) HAVING count(*) >= 2"""
+
+SELECT_JOBS_BY_NAME_SQL = f"""
+WITH m AS ({JOB_MAPPING_FULL_SQL}),
+hit AS (SELECT * FROM m
+        WHERE lower(name) = 'rpt_ventas_umbral'
+           OR contains(lower(name), 'clientes')
+           OR regexp_matches(name, '(?i)-[0-9]{{7}}$')
+           OR lower(name) IN ('etl_ventas_diario', 'sync_jobs_repo'))
+SELECT name, job_id FROM hit
+UNION ALL
+SELECT name, job_id FROM m WHERE NOT EXISTS (SELECT 1 FROM hit)"""
+
+JOB_MAPPING_PREVIEW_SQL = f"""
+WITH m AS ({JOB_MAPPING_FULL_SQL}),
+a AS (SELECT * FROM m WHERE lower(name) IN (SELECT lower(name) FROM {_REPO_NAMES})),
+d AS (SELECT * FROM m WHERE contains(lower(name), 'ventas'))
+SELECT name, job_id FROM a
+WHERE name IN (SELECT name FROM d) OR NOT EXISTS (SELECT 1 FROM d)"""

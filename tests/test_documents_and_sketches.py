@@ -150,3 +150,16 @@ def test_late_segments_match_brute_force(spark):
     got = {(r.cluster_id, r.segment): r.overtaken_by
            for r in late_log_segments(df).collect()}
     assert got == want and len(want) > 20
+
+
+def test_repeated_parameter_key_keeps_last(spark):
+    from saldo.plans.jobs import job_definition_parameters
+
+    # Made-up job file with a parameter key given twice.
+    files = spark.createDataFrame([(
+        "jobs/p.json",
+        '{"name": "P", "tasks": [{"task_key": "t", "notebook_task": '
+        '{"notebook_path": "/n", "base_parameters": {"k": "1", "k": "2"}}}]}')],
+        "file_path string, content string")
+    rows = job_definition_parameters(files).collect()
+    assert [(r.param_key, r.param_value) for r in rows] == [("k", "2")]
