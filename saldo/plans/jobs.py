@@ -67,9 +67,12 @@ def job_definition_tasks(job_files: DataFrame) -> DataFrame:
 def job_definition_parameters(job_files: DataFrame) -> DataFrame:
     """One row per notebook parameter of each task."""
     tasks = job_definition_tasks(job_files)
-    return tasks.select("source_file", "task_index",
-                        F.explode("__params").alias("param_key",
-                                                    "param_value"))
+    entries = tasks.select("source_file", "task_index",
+                           F.posexplode("__params").alias("pos", "param_key",
+                                                          "param_value"))
+    # A key repeated within one object: the last value counts.
+    return entries.groupBy("source_file", "task_index", "param_key").agg(
+        F.max_by("param_value", "pos").alias("param_value"))
 
 
 def duplicate_job_names_in_files(job_files: DataFrame) -> DataFrame:

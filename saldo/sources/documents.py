@@ -68,9 +68,6 @@ def parse_documents(df: DataFrame, path_col: str = "file_path",
     ``strict`` accepts one leading byte-order mark; the lenient reading
     treats it as unreadable.
     """
-    # A key repeated inside one JSON object keeps its last value (as in the
-    # usual JSON readers) instead of failing the map conversion.
-    df.sparkSession.conf.set("spark.sql.mapKeyDedupPolicy", "LAST_WIN")
     content = F.col(content_col)
     body = strip_bom(content) if strict else content
     is_candidate = F.coalesce(F.col(path_col).rlike(path_rule), F.lit(False))
