@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from saldo.functions.amounts import is_amount, valid_amount
+from saldo.functions.amounts import is_amount
 from saldo.functions.text import normalize_name
 from saldo.operators.sketches import (bloom_semi_join, distinct_sketch,
                                       sketch_estimate, sketch_union)

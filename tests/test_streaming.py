@@ -3,7 +3,6 @@ repeat rows."""
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from saldo.streaming.log_ingest import (LOG_SCHEMA, ingested_hourly_counts,
                                         ingested_lines, start_log_ingest)
