@@ -70,18 +70,21 @@ def sales_report_audit(ventas: DataFrame, clientes: DataFrame,
 
 
 def run_report_job(ventas: DataFrame, clientes: DataFrame, out_dir: str,
-                   params: Mapping | None = None) -> tuple[DataFrame, DataFrame]:
+                   params: Mapping | None = None,
+                   single_file: bool = False) -> tuple[DataFrame, DataFrame]:
     """The report job: write ``reports/<name>`` (a headed CSV dataset,
     replacing an earlier one), then ``logs/run.log`` with the two counts.
 
     The report is written by all tasks in parallel, one part file with its
-    own header per task; it is never funnelled through a single task.
+    own header per task.  ``single_file`` writes one file instead, for
+    reports small enough to pass through one task.
 
     Returns the lazy report and its one-row audit.
     """
     umbral, nombre = resolve_params(params)
     report = sales_report(ventas, clientes, umbral)
-    write_csv_report(report, f"{out_dir}/reports/{nombre}")
+    write_csv_report(report, f"{out_dir}/reports/{nombre}",
+                     single_file=single_file)
     audit = sales_report_audit(ventas, clientes, umbral)
     write_run_log(audit, f"{out_dir}/logs/run.log")
     return report, audit
