@@ -9,8 +9,9 @@ in the batch folders, so a restart neither loses nor repeats lines, and
 clusters or channels that appear later are picked up as new files.
 
 Optionally the same batches maintain hourly line counts per cluster,
-channel and level: each batch adds its new lines to the previous snapshot,
-so a segment that arrives days late corrects its own hours.
+channel and level: each batch appends the counts of its new lines and
+readers sum them per hour, so a segment that arrives days late corrects its
+own hours and a trigger costs only its own batch.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from saldo.functions.logs import log_level
-from saldo.streaming.tables import latest_version, read_batches, write_batch
+from saldo.streaming.tables import read_batches, write_batch
 
 SEGMENT = ["cluster_id", "channel", "segment"]
 LINE_COLS = SEGMENT + ["line_no", "line", "logged_at", "arrived_at"]
@@ -62,13 +63,10 @@ class SegmentIngest:
         write_batch(written.select(*SEGMENT, "arrived_at").distinct(),
                     f"{self.out}/segments", batch_id)
         if self.counts:
-            delta = hourly_counts(written)
-            prev = latest_version(spark, f"{self.out}/hourly_counts", batch_id)
-            merged = delta if prev is None else (
-                prev.drop("batch_id").unionByName(delta)
-                .groupBy(*COUNT_KEY).agg(F.sum("lines").alias("lines")))
-            write_batch(merged.select(*COUNT_KEY, F.col("lines").cast("long")),
-                        f"{self.out}/hourly_counts", batch_id)
+            # Each batch appends its own counts; a late segment adds to the
+            # hour it belongs to, and readers sum the deltas per hour.
+            write_batch(hourly_counts(written), f"{self.out}/hourly_counts",
+                        batch_id)
 
 
 def start_log_ingest(spark: SparkSession, source: str, out: str,
@@ -100,7 +98,7 @@ def ingested_lines(spark: SparkSession, out: str) -> DataFrame:
 
 
 def ingested_hourly_counts(spark: SparkSession, out: str) -> DataFrame:
-    """The newest hourly-count snapshot."""
+    """Current hourly counts: the per-batch deltas summed per hour."""
     table = f"{out.rstrip('/')}/hourly_counts"
-    last = spark.read.parquet(table).agg(F.max("batch_id")).first()[0]
-    return spark.read.parquet(f"{table}/batch_id={last}")
+    return spark.read.parquet(table).groupBy(*COUNT_KEY).agg(
+        F.sum("lines").cast("long").alias("lines"))

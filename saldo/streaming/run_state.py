@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from saldo.streaming.tables import latest_version, write_batch
+from saldo.streaming.tables import write_batch
 
 RUNS_SCHEMA = ("run_id bigint, job_id bigint, polled_at timestamp_ntz, "
                "received_at timestamp_ntz, life_cycle_state string, "
@@ -52,22 +52,18 @@ def _finish(df: DataFrame) -> DataFrame:
 
 
 class RunTableMerge:
-    """``foreachBatch`` handler: replace changed runs in the run table."""
+    """``foreachBatch`` handler: append the runs that changed in this batch.
+
+    The run table is an update log; its current state is each run's row
+    from the latest batch that changed it (merge on read), so a trigger
+    writes only its own changes.
+    """
 
     def __init__(self, table: str):
         self.table = table.rstrip("/")
 
     def __call__(self, updates: DataFrame, batch_id: int) -> None:
-        spark = updates.sparkSession
-        changed = _finish(updates)
-        prev = latest_version(spark, self.table, batch_id)
-        if prev is None:
-            snap = changed
-        else:
-            kept = prev.drop("batch_id").join(
-                changed.select("run_id"), "run_id", "left_anti")
-            snap = kept.unionByName(changed)
-        write_batch(snap.select(*OUT_COLS), self.table, batch_id)
+        write_batch(_finish(updates).select(*OUT_COLS), self.table, batch_id)
 
 
 ROCKSDB_PROVIDER = ("org.apache.spark.sql.execution.streaming.state."
@@ -95,6 +91,10 @@ def start_run_state(spark: SparkSession, source: str, table: str,
 
 
 def current_runs(spark: SparkSession, table: str) -> DataFrame:
-    t = table.rstrip("/")
-    last = spark.read.parquet(t).agg(F.max("batch_id")).first()[0]
-    return spark.read.parquet(f"{t}/batch_id={last}")
+    """One row per run: its row from the latest batch that changed it."""
+    log = spark.read.parquet(table.rstrip("/"))
+    latest = log.groupBy("run_id").agg(F.max_by(
+        F.struct(*[c for c in OUT_COLS if c != "run_id"]), "batch_id")
+        .alias("r"))
+    return latest.select("run_id", *[F.col("r")[c].alias(c)
+                                     for c in OUT_COLS if c != "run_id"])

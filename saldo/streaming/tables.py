@@ -4,6 +4,8 @@ Each micro-batch writes its own folder ``<table>/batch_id=<n>`` in
 overwrite mode.  A batch that is replayed after a failure rewrites the same
 folder with the same content, so the table is exactly-once without a
 transactional sink, and a reader sees a batch only once it is complete.
+Tables that change (counts, run states) are update logs merged on read,
+so a trigger writes only its own batch.
 """
 
 from __future__ import annotations
@@ -33,15 +35,3 @@ def read_batches(spark: SparkSession, table: str, schema: str | None = None,
     if before is not None:
         df = df.where(F.col("batch_id") < before)
     return df
-
-
-def latest_version(spark: SparkSession, table: str, before: int
-                   ) -> DataFrame | None:
-    """The newest full snapshot written before batch ``before``."""
-    df = read_batches(spark, table, before=before)
-    if df is None:
-        return None
-    last = df.agg(F.max("batch_id")).first()[0]
-    if last is None:
-        return None
-    return spark.read.parquet(f"{table}/batch_id={last}")
