@@ -34,6 +34,8 @@ def _write(path, text):
 
 
 def _golden_files(tmp):
+    # Four customers and four sales made up for the test; customer 4 has no
+    # sale and only the first sale reaches 50.
     cpath = _write(f"{tmp}/raw/clientes.csv",
                    "id,nombre,edad\n1,Holger,22\n2,Carlos,22\n3,Novak,38\n4,Ben,22\n")
     vpath = _write(f"{tmp}/raw/ventas/ventas.json", json.dumps([
