@@ -615,3 +615,9 @@ FROM ventas WHERE cliente_id IS NOT NULL AND monto > 100 AND NOT isnan(monto)
 GROUP BY cliente_id"""
 
 SALES_REPORT_STREAM_SQL = SALES_REPORT_SQL
+
+SALES_REPORT_CSV_ROUNDTRIP_SQL = f"""
+SELECT v.cliente_id, nullif(v.producto, '') AS producto, v.monto, c.id,
+       nullif(c.nombre, '') AS nombre, c.edad,
+       strftime(c.actualizado, '%Y-%m-%d %H:%M:%S.%f') AS actualizado
+FROM {_PAIRS} WHERE {_KEPT.format(t=50)}"""
