@@ -389,6 +389,8 @@ def sales_report_audit_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrich_join_sql_nulls_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales paired with customers of the same id, where null ids match
+    nothing (SQL equality), all columns of both sides."""
     ventas, clientes = _vc(spark, data_dir)
     return enrich_join(ventas, clientes, "cliente_id", "id", match_nulls=False)
 
