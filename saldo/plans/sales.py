@@ -148,8 +148,8 @@ def report_audit_by_param_set(ventas: DataFrame, clientes: DataFrame,
 def run_report_per_param_set(ventas: DataFrame, clientes: DataFrame,
                              params: DataFrame, out_dir: str) -> DataFrame:
     """Run the report job once per parameter set: a headed CSV report under
-    ``set=<n>/reports/<resolved name>`` and a run log under
-    ``set=<n>/logs/run.log`` for every set.
+    ``set=<n>/reports/<resolved name>`` for every set, and every set's run
+    log under ``logs/param_set=<set>`` (written together in one job).
 
     The join is computed once and stored sorted by amount within each part,
     so every report reads only the row groups at or above its threshold
@@ -172,15 +172,20 @@ def run_report_per_param_set(ventas: DataFrame, clientes: DataFrame,
 
     def run_one(i_row):
         i, row = i_row
-        set_dir = f"{out_dir}/set={i:05d}"
         name = row["reporte_nombre"] or "_unnamed.csv"
         write_csv_report(threshold_filter(pairs, "monto", row["umbral"]),
-                         f"{set_dir}/reports/{name}")
-        write_run_log(audits.where(F.col("param_set") == row["param_set"]),
-                      f"{set_dir}/logs/run.log")
+                         f"{out_dir}/set={i:05d}/reports/{name}")
 
     with ThreadPoolExecutor(max_workers=4) as pool:
         list(pool.map(run_one, enumerate(sets)))
+    # All run logs in one job: logs/param_set=<set>/ holds each set's log.
+    lines = audits.select("param_set", F.explode(F.array(
+        F.lit("Job ejecutado correctamente."),
+        F.format_string("Filas procesadas: %d", F.col("rows_joined")),
+        F.format_string("Filas filtradas: %d", F.col("rows_kept")),
+    )).alias("value"))
+    (lines.coalesce(1).write.mode("overwrite").partitionBy("param_set")
+     .text(f"{out_dir}/logs"))
     return audits
 
 

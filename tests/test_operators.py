@@ -198,3 +198,27 @@ def test_upsert_by_key(spark):
     got = sorted((r.name, r.v, r.action) for r in out)
     assert got == [("a", None, "reset"), ("b", "y", "unchanged"),
                    ("c", "w", "create")]
+
+
+def test_report_per_param_set_outputs(spark, data_root, tmp):
+    from saldo.plans.sales import run_report_per_param_set
+    from saldo.tables import read_table
+
+    d = os.path.join(data_root, "sf0.001")
+    v, c, p = (read_table(spark, d, t) for t in ("ventas", "clientes",
+                                                "report_params"))
+    audits = {r.param_set: r for r in
+              run_report_per_param_set(v, c, p, f"{tmp}/out").collect()}
+    sets = sorted(os.listdir(f"{tmp}/out"))
+    set_dirs = [s for s in sets if s.startswith("set=")]
+    assert len(set_dirs) == len(audits)
+    kept = sorted(r.rows_kept for r in audits.values())
+    counted = []
+    for s in set_dirs:
+        (name,) = os.listdir(f"{tmp}/out/{s}/reports")
+        back = spark.read.option("header", "true").csv(
+            f"{tmp}/out/{s}/reports/{name}")
+        counted.append(back.count())
+    assert sorted(counted) == kept
+    logs = spark.read.text(f"{tmp}/out/logs").collect()
+    assert len(logs) == 3 * len(audits)
