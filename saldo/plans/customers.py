@@ -84,8 +84,11 @@ def customer_duplicate_groups(clientes: DataFrame) -> DataFrame:
     groups of two or more ids.
     """
     names = usable_ids(clientes).select("id", "nombre").distinct()
-    keyed = names.withColumn("key", normalize_name("nombre"))
-    edges = (keyed.where(F.col("key").isNotNull() & (F.col("key") != ""))
+    # Normalise each distinct spelling once, then join the keys back.
+    words = (names.select("nombre").distinct()
+             .withColumn("key", normalize_name("nombre"))
+             .where(F.col("key").isNotNull() & (F.col("key") != "")))
+    edges = (names.join(words, "nombre")
              .select(F.col("id").alias("node"), F.col("key").alias("link"))
              .distinct())
     comp = connected_components(edges)
