@@ -3,6 +3,7 @@
 import json
 import math
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -222,3 +223,26 @@ def test_report_per_param_set_outputs(spark, data_root, tmp):
     assert sorted(counted) == kept
     logs = spark.read.text(f"{tmp}/out/logs").collect()
     assert len(logs) == 3 * len(audits)
+
+
+def test_scan_csv_quoted_line_break_and_reordered_header(spark, tmp):
+    a = _write(f"{tmp}/a/a.csv", 'id,nombre\n1,"two\nlines"\n2,x\n')
+    b = _write(f"{tmp}/b/b.csv", 'nombre,id\n"two\nlines",1\nx,2\n')
+    rows_a = sorted(tuple(r) for r in scan_csv(spark, a, multi_line=True)
+                    .select("id", "nombre").collect())
+    rows_b = sorted(tuple(r) for r in scan_csv(spark, b, multi_line=True)
+                    .select("id", "nombre").collect())
+    assert rows_a == rows_b == [(1, "two\nlines"), (2, "x")]
+
+
+def test_scan_json_array_split_over_files(spark, tmp):
+    rows = [{"cliente_id": i % 3 or None, "producto": f"p{i}", "monto": i * 1.5}
+            for i in range(30)]
+    _write(f"{tmp}/one/all.json", json.dumps(rows))
+    for k in range(0, 30, 7):
+        _write(f"{tmp}/many/part{k}.json", json.dumps(rows[k:k + 7]))
+    one = Counter(tuple(r) for r in scan_json_array(spark, f"{tmp}/one", VENTAS)
+                  .collect())
+    many = Counter(tuple(r) for r in scan_json_array(spark, f"{tmp}/many", VENTAS)
+                   .collect())
+    assert one == many and sum(one.values()) == 30
