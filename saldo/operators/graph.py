@@ -1,40 +1,77 @@
-"""Connected components of a bipartite node-link graph."""
+"""Connected components of a graph, in few rounds even for long chains."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from saldo.session import checkpoint_root
 
-def connected_components(edges: DataFrame, max_iterations: int = 100
-                         ) -> DataFrame:
+
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Row count and order-free checksum, equal for equal edge sets."""
+    h = F.xxhash64("a", "b")
+    row = edges.agg(F.count(F.lit(1)), F.sum(F.shiftright(h, 20)),
+                    F.bit_xor(h)).first()
+    return tuple(row)
+
+
+def components_of_pairs(pairs: DataFrame) -> DataFrame:
+    """Components of the undirected graph given by the pairs ``a, b``.
+
+    Returns ``node, component`` for every node that occurs in a pair, where
+    the component is the least node in it.  A pair of a node with itself
+    adds the node alone; pairs with a null are ignored.
+
+    Large-star and small-star steps alternate until the edges stop
+    changing: the first links each node's larger neighbours to its least
+    neighbour, the second does so for the smaller ones.  Both are a map-side
+    combined minimum and an equi-join, the edge count never grows, and the
+    rounds grow with the logarithm of a chain's length, not with the length.
+    Edges are checkpointed each round to the session's checkpoint folder.
+    """
+    checkpoint_root(pairs.sparkSession)
+    known = pairs.select("a", "b").where("a is not null and b is not null")
+    edges = known.select(F.greatest("a", "b").alias("a"),
+                         F.least("a", "b").alias("b")).distinct()
+    edges = edges.checkpoint(eager=True)
+    alone = edges.where("a = b").select(F.col("a").alias("node"))
+    edges = edges.where("a > b")
+    before = _fingerprint(edges)
+    while before[0]:
+        both = edges.unionByName(edges.select(F.col("b").alias("a"),
+                                              F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.min("b").alias("m"))
+        large = (both.join(least, "a").where("b > a")
+                 .select(F.col("b").alias("a"), F.least("a", "m").alias("b"))
+                 .distinct())
+        least = large.groupBy("a").agg(F.min("b").alias("m"))
+        small = (large.join(least, "a")
+                 .select(F.explode(F.array(
+                     F.struct("a", F.col("m").alias("b")),
+                     F.struct(F.col("b").alias("a"), F.col("m").alias("b"))
+                 )).alias("e")).select("e.*").where("a > b").distinct())
+        edges = small.checkpoint(eager=True)
+        after = _fingerprint(edges)
+        if after == before:
+            break
+        before = after
+    roots = edges.select(F.col("b").alias("node")).union(alone)
+    return (edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
+            .union(roots.select("node", F.col("node").alias("component")))
+            .groupBy("node").agg(F.min("component").alias("component")))
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
     """Components of the graph whose nodes share links.
 
     ``edges`` holds ``node`` (orderable) and ``link`` (any key); two nodes
     are connected when they share a link, transitively.  Returns ``node,
-    component`` where the component is the least node in it.
-
-    Each round sends every node's label to its links (min per link), then
-    back to the nodes (min per node): two aggregations that combine
-    map-side, so a link shared by very many nodes costs no more than its
-    partial minima.  The labels are checkpointed to the session's
-    checkpoint folder each round to keep the plan short, and the loop stops
-    when no label decreases.
+    component`` where the component is the least node in it.  Each node is
+    paired with the least node sharing its link, so a link shared by very
+    many nodes costs one pair per node.
     """
-    edges = edges.select("node", "link").checkpoint(eager=True)
-    labels = edges.select("node").distinct().withColumn("label", F.col("node"))
-    labels = labels.checkpoint(eager=True)
-    for _ in range(max_iterations):
-        link_min = (edges.join(labels, "node")
-                    .groupBy("link").agg(F.min("label").alias("lmin")))
-        new = (edges.join(link_min, "link")
-               .groupBy("node").agg(F.min("lmin").alias("label")))
-        new = new.checkpoint(eager=True)
-        changed = (new.join(labels.withColumnRenamed("label", "old"), "node")
-                   .where(F.col("label") < F.col("old")).limit(1).count())
-        labels = new
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
-    return labels.select("node", F.col("label").alias("component"))
+    edges = edges.select("node", "link")
+    least = edges.groupBy("link").agg(F.min("node").alias("b"))
+    return components_of_pairs(edges.join(least, "link")
+                               .select(F.col("node").alias("a"), "b"))
