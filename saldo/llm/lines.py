@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saldo.llm.common import bind, materialize, packed, words
+from saldo.llm.common import bind, materialize, ranked, words
 from saldo.tables import read_table
 
 # A line: its words in lower case joined by one space, as two hashes.
@@ -117,7 +117,7 @@ def within_one_word(a: Column, b: Column) -> Column:
     return (a == b) | bind((differs - 1).cast("int"), after)
 
 
-def _near_repeats(first: DataFrame, docs: DataFrame, min_words: int) -> DataFrame:
+def _near_repeats(first: DataFrame, docs: DataFrame) -> DataFrame:
     """Places of distinct lines that have an earlier line within one word.
 
     Only lines that share half of their words with another distinct line can
@@ -128,28 +128,38 @@ def _near_repeats(first: DataFrame, docs: DataFrame, min_words: int) -> DataFram
     shared = (halves.groupBy("half")
               .agg(F.min("h1").alias("low"), F.max("h1").alias("high"))
               .where("low <> high").select("half"))
-    suspects = materialize(halves.join(shared, "half", "left_semi")
-                           .select("place.*").distinct(), "suspect_lines")
+    suspects = halves.join(shared, "half", "left_semi").select("place.*").distinct()
+    suspects = materialize(ranked(materialize(suspects, "suspect_lines"), [],
+                                  ["no_id", "doc_id", "version", "line_no"], "nth"),
+                           "ranked_lines")
+    wanted = suspects.groupBy("doc_id", "version").agg(
+        F.collect_list(F.struct("line_no", "nth")).alias("wanted"))
+    wanted = wanted.select(F.col("doc_id").alias("id"), F.col("version").alias("v"),
+                           "wanted")
+    found_lines = bind(F.split("text", "\n"), lambda x: F.transform(
+        "wanted", lambda w: F.struct(w["nth"].alias("nth"),
+                                     F.get(x, w["line_no"]).alias("line"))))
     lines = materialize(
-        _lines(docs, min_words).alias("l").join(
-            suspects.alias("s"), F.col("l.doc_id").eqNullSafe(F.col("s.doc_id"))
-            & (F.col("l.version") == F.col("s.version"))
-            & (F.col("l.line_no") == F.col("s.line_no")), "left_semi")
-        .select(_place().alias("place"), "words").dropDuplicates(["place"]),
-        "suspect_words")
-    variants = lines.select(
-        "place", F.explode(F.array_distinct(_deletion_keys(F.col("words"))))
-        .alias("variant"))
+        docs.join(wanted, _same_document()).select(F.explode(found_lines).alias("l"))
+        .select("l.nth", words(F.lower("l.line")).alias("words"))
+        .dropDuplicates(["nth"]), "suspect_words")
+    variants = lines.select("nth", F.explode(F.array_distinct(
+        _deletion_keys(F.col("words")))).alias("variant"))
     earliest = (variants.groupBy("variant")
-                .agg(F.min("place").alias("earlier"), F.max("place").alias("last"))
-                .where("earlier < last"))
-    found = (variants.join(earliest, "variant").where("earlier < place")
-             .select("place", "earlier").distinct())
-    other = lines.select(F.col("place").alias("earlier"),
+                .agg(F.min("nth").alias("earlier"), F.max("nth").alias("last"))
+                .where("earlier < last").select("variant", "earlier"))
+    found = (variants.join(earliest, "variant").where("earlier < nth")
+             .select("nth", "earlier").distinct())
+    other = lines.select(F.col("nth").alias("earlier"),
                          F.col("words").alias("earlier_words"))
-    return (found.join(lines, "place").join(other, "earlier")
+    near = (found.join(lines, "nth").join(other, "earlier")
             .where(within_one_word(F.col("words"), F.col("earlier_words")))
-            .select("place.*").distinct())
+            .select("nth").distinct())
+    return suspects.join(near, "nth", "left_semi")
+
+
+def _same_document() -> Column:
+    return F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("version") == F.col("v"))
 
 
 def drop_repeated_lines(docs: DataFrame, min_words: int = 5,
@@ -164,7 +174,8 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 5,
     other.  Other columns pass through.
     """
     version = F.xxhash64(F.coalesce(F.col("text"), F.lit(""))).alias("version")
-    keyed = packed(docs, "doc_id", "text", version)
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"])
+    keyed = docs.select("doc_id", "text", version, row.alias("__row"))
     lines = _lines(keyed, min_words).select(
         _place().alias("place"), *_hashes(F.col("words")),
         F.when(F.size("words") >= near_words, _half_keys(F.col("words")))
@@ -173,14 +184,16 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 5,
         lines.groupBy(*_LINE).agg(F.min("place").alias("place"),
                                   F.first("halves").alias("halves")),
         "first_lines")
-    near = _near_repeats(first, keyed, near_words)
+    near = _near_repeats(first, keyed.select("doc_id", "version", "text"))
     kept = (first.select("place.*")
             .join(near, ["doc_id", "version", "line_no"], "left_anti")
             .groupBy("doc_id", "version")
             .agg(F.collect_list("line_no").alias("kept")))
     kept = kept.select(F.col("doc_id").alias("id"), F.col("version").alias("v"),
                        "kept")
-    short = lambda line: F.size(words(line)) < min_words
+    long = ("^[\\x20\\x09-\\x0D]*+(?:[^\\x20\\x09-\\x0D]++[\\x20\\x09-\\x0D]++)"
+            f"{{{min_words - 1}}}[^\\x20\\x09-\\x0D]")
+    short = lambda line: ~line.rlike(long)
 
     def rebuilt(all_lines: Column) -> Column:
         few = F.filter(F.sequence(F.lit(0), F.size(all_lines) - 1),
@@ -193,8 +206,7 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 5,
             F.size(all_lines).cast("long").alias("n_lines"),
             (F.size(all_lines) - F.size(s)).cast("long").alias("n_dropped")))
 
-    joined = keyed.join(kept, F.col("doc_id").eqNullSafe(F.col("id"))
-                        & (F.col("version") == F.col("v")), "left")
+    joined = keyed.join(kept, _same_document(), "left")
     done = joined.select("__row", F.when(F.col("text").isNotNull(), bind(
         F.split("text", "\n"), rebuilt)).alias("new"))
     out = {"text": F.col("new.text")}
