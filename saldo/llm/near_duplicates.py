@@ -113,10 +113,14 @@ def _sorted_neighbours(least_estimate: float, reach: int, all_between: bool):
                 links.append((x, partner[side, x], best[side, x]))
             if links:
                 a, b, equal = (np.concatenate(x) for x in zip(*links))
-                a, b = ids[a], ids[b]
-                yield pa.record_batch(
-                    [pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)),
-                     pa.array(equal)], names=["a", "b", "equal"])
+                a, b = np.minimum(ids[a], ids[b]), np.maximum(ids[a], ids[b])
+                # Both ends often pick the same link, and so do several orders.
+                order = np.lexsort((b, a))
+                a, b, equal = a[order], b[order], equal[order]
+                new = np.ones(len(a), bool)
+                new[1:] = (a[1:] != a[:-1]) | (b[1:] != b[:-1])
+                yield pa.record_batch([pa.array(x[new]) for x in (a, b, equal)],
+                                      names=["a", "b", "equal"])
     return run
 
 

@@ -120,17 +120,16 @@ def host_verdicts(measured: DataFrame, max_rate: float = 0.4) -> DataFrame:
         "distrusted", F.col("rate") > max_rate)
 
 
-def judge(measured: DataFrame, max_rate: float = 0.4) -> DataFrame:
+def judge(measured: DataFrame, hosts: DataFrame) -> DataFrame:
     """Add ``base_failed`` and ``kept`` to measured documents.
 
     A document goes if it fails a base rule, or if it breaks any rule and
-    its host is distrusted.  ``measured`` is read twice, so pass a stored
-    table.  Hosts are joined by their size: broadcast only if small.
+    its host is distrusted by :func:`host_verdicts`.  Hosts are joined by
+    their size: broadcast only if small.
     """
-    hosts = materialize(
-        host_verdicts(measured, max_rate).where("distrusted")
-        .select(F.col("source").alias("__host")), "distrusted_hosts")
-    flagged = hosts.withColumn("__distrusted", F.lit(True))
+    flagged = materialize(hosts.where("distrusted").select(
+        F.col("source").alias("__host")), "distrusted_hosts")
+    flagged = flagged.withColumn("__distrusted", F.lit(True))
     bad_host = F.coalesce(F.col("__distrusted"), F.lit(False))
     return (measured.join(flagged, F.col("source").eqNullSafe(F.col("__host")),
                           "left")
@@ -144,15 +143,18 @@ def keep_good_documents(docs: DataFrame) -> DataFrame:
     """The documents that pass, with their own columns.
 
     Null texts count as empty and go; repeated rows are judged alike; extra
-    columns stay, whatever their names.
+    columns stay, whatever their names.  Texts are measured twice, once for
+    the hosts and once for the verdict: cheaper than storing them all.
     """
+    hosts = host_verdicts(measure(docs.select("source", "text")))
     measured = measure(packed(docs, "text", "source")).drop("text")
-    return unpacked(judge(materialize(measured, "measured")).where("kept"))
+    return unpacked(judge(measured, hosts).where("kept"))
 
 
 def quality_verdicts_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures and verdict of every document."""
     docs = read_table(spark, data_dir, "documents")
-    measured = measure(docs).select("doc_id", "source", *MEASURES)
-    return judge(materialize(measured, "measured")).select(
+    measured = materialize(measure(docs).select("doc_id", "source", *MEASURES),
+                           "measures")
+    return judge(measured, host_verdicts(measured)).select(
         "doc_id", *MEASURES, "base_failed", "kept")
