@@ -21,15 +21,17 @@ LINE_COLS = LINE_KEY + ["line", "logged_at", "arrived_at"]
 
 
 def first_deliveries(driver_logs: DataFrame) -> DataFrame:
-    """The lines of each segment's first delivery.
+    """One row per line, as first delivered, however often it came.
 
-    Segment arrival times are a small aggregate (one row per segment); the
-    lines are joined to it on the segment key and arrival time.
+    A line that only a later delivery of its segment holds is kept too;
+    ``arrived_at`` is the first arrival of the segment.  Rows are spread by
+    segment once, which serves both the grouping and the window.
     """
-    first = driver_logs.groupBy(*SEGMENT).agg(
-        F.min("arrived_at").alias("arrived_at"))
-    return driver_logs.join(first, SEGMENT + ["arrived_at"], "left_semi") \
-        .select(*LINE_COLS)
+    text = F.struct("arrived_at", "logged_at", "line")
+    once = (driver_logs.repartition(*SEGMENT).groupBy(*LINE_KEY)
+            .agg(F.min(text).alias("r")).select(*LINE_KEY, "r.*"))
+    arrived = F.min("arrived_at").over(Window.partitionBy(*SEGMENT))
+    return once.withColumn("arrived_at", arrived).select(*LINE_COLS)
 
 
 def log_error_lines(lines: DataFrame) -> DataFrame:
@@ -190,11 +192,14 @@ def late_log_segments_query(spark: SparkSession, d: str) -> DataFrame:
 
 # ------------------------------------------------------ SQL of the results
 
-_FIRST = """(SELECT d.cluster_id, d.channel, d.segment, d.line_no, d.line,
-          d.logged_at, d.arrived_at
-   FROM driver_logs d JOIN (SELECT cluster_id, channel, segment,
-        min(arrived_at) AS arrived_at FROM driver_logs GROUP BY ALL) f
-   USING (cluster_id, channel, segment, arrived_at))"""
+_ONCE = """(SELECT cluster_id, channel, segment, line_no, line, logged_at,
+          first_arrived_at AS arrived_at, arrived_at AS line_arrived_at
+   FROM (SELECT *, min(arrived_at) OVER (PARTITION BY cluster_id, channel,
+                segment) AS first_arrived_at,
+              row_number() OVER (PARTITION BY cluster_id, channel, segment,
+                line_no ORDER BY arrived_at, logged_at, line) AS n
+         FROM driver_logs) WHERE n = 1)"""
+_FIRST = f"(SELECT * EXCLUDE (line_arrived_at) FROM {_ONCE})"
 _STAMP = "'^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} '"
 _LEVEL = (f"CASE WHEN regexp_matches(line, {_STAMP}) "
           "THEN upper(split_part(line, ' ', 3)) END")
@@ -202,7 +207,8 @@ _LEVEL = (f"CASE WHEN regexp_matches(line, {_STAMP}) "
 INGEST_DRIVER_LOGS_SQL = f"SELECT * FROM {_FIRST}"
 
 LOG_INGEST_RESTART_INCREMENT_SQL = f"""
-SELECT * FROM {_FIRST} WHERE arrived_at >= TIMESTAMP '2026-04-01'"""
+SELECT * EXCLUDE (line_arrived_at) FROM {_ONCE}
+WHERE line_arrived_at >= TIMESTAMP '2026-04-01'"""
 
 LOG_ERROR_LINES_SQL = f"""
 SELECT cluster_id, channel, segment, line_no, logged_at, line FROM {_FIRST}

@@ -10,10 +10,7 @@ The same rules apply whether the documents come from a folder of files
   documents in a row, not an array or scalar;
 * a document counts when its ``name`` member is a non-empty string.
 
-Parsing is done by Spark's JSON functions on the executors.  Validity is
-tested by parsing the content wrapped in ``[`` and ``]`` as an array of raw
-elements: a single object yields exactly one element that itself starts
-with ``{`` and parses again.
+Parsing is done by Spark's JSON functions on the executors.
 """
 
 from __future__ import annotations
@@ -44,16 +41,43 @@ def strip_bom(c: Column) -> Column:
     return F.when(F.startswith(c, F.lit(BOM)), F.substr(c, F.lit(2))).otherwise(c)
 
 
+def _one_json_value(body: Column) -> Column:
+    """True when ``body`` is one JSON value with nothing after it.
+
+    The parser ignores what follows a complete value, so the text is read as
+    the only element of an array and as a member of an object: no trailing
+    text can complete both.
+    """
+    strict = {"allowSingleQuotes": "false"}
+    items = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>",
+                        strict)
+    member = F.from_json(F.concat(F.lit('{"v":'), body, F.lit("}")),
+                         "struct<v:string>", strict)
+    return F.coalesce((F.size(items) == 1) & member["v"].isNotNull(), F.lit(False))
+
+
+def _starts(body: Column, sign: str) -> Column:
+    return F.startswith(F.ltrim(body, F.lit(" \t\r\n")), F.lit(sign))
+
+
 def one_json_object(body: Column) -> Column:
     """True when ``body`` is exactly one JSON object."""
-    elems = F.from_json(F.concat(F.lit("["), body, F.lit("]")),
-                        "array<string>")
-    first = F.element_at(elems, 1)
-    again = F.from_json(F.concat(F.lit("["), first, F.lit("]")),
-                        "array<string>")
-    return F.coalesce(
-        (F.size(elems) == 1) & F.startswith(F.ltrim(first), F.lit("{"))
-        & again.isNotNull(), F.lit(False))
+    return F.coalesce(_starts(body, "{") & _one_json_value(body), F.lit(False))
+
+
+def one_json_array(body: Column) -> Column:
+    """True when ``body`` is exactly one JSON array."""
+    return F.coalesce(_starts(body, "[") & _one_json_value(body), F.lit(False))
+
+
+def _text_member(body: Column, member: str) -> Column:
+    """A member of a JSON object if it is a string, else null."""
+    def read(kind: str) -> Column:
+        return F.from_json(body, f"struct<`{member}`:{kind}>",
+                           {"allowNonNumericNumbers": "false"})[member]
+    other = [read(kind).isNotNull() for kind in
+             ("double", "boolean", "array<string>", "map<string,string>")]
+    return F.when(~(other[0] | other[1] | other[2] | other[3]), read("string"))
 
 
 def parse_documents(df: DataFrame, path_col: str = "file_path",
@@ -74,7 +98,7 @@ def parse_documents(df: DataFrame, path_col: str = "file_path",
     is_empty = F.coalesce(F.trim(body, F.lit(" \t\r\n")) == "", F.lit(True))
     valid = one_json_object(body)
     doc = F.from_json(body, schema)
-    name = doc["name"]
+    name = _text_member(body, "name")
     reason = (F.when(~is_candidate, "not_candidate")
               .when(is_empty, "empty")
               .when(~valid, "malformed")
@@ -115,8 +139,8 @@ def read_document_files(spark: SparkSession, path: str) -> DataFrame:
     folder = path.rstrip("/").rsplit("/", 1)[-1]
     return files.select(
         F.concat(F.lit(folder + "/"),
-                 F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1)
-                 ).alias("file_path"),
+                 F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"),
+                                        F.lit("%2B")))).alias("file_path"),
         F.col("value").alias("content"))
 
 

@@ -1,17 +1,12 @@
 """Incremental ingestion of driver log segments.
 
-Log lines arrive in finished segments (one delivery = the rows of one
-``cluster_id, channel, segment, arrived_at``); a segment can be delivered
-twice.  The stream reads delivery files as they land, takes each segment
-once (its first delivery), appends its lines to a line table and records
-the segment in a registry.  Progress lives in the streaming checkpoint and
-in the batch folders, so a restart neither loses nor repeats lines, and
-clusters or channels that appear later are picked up as new files.
-
-Optionally the same batches maintain hourly line counts per cluster,
-channel and level: each batch appends the counts of its new lines and
-readers sum them per hour, so a segment that arrives days late corrects its
-own hours and a trigger costs only its own batch.
+Log lines arrive in finished segments; a segment can be delivered twice, and
+a delivery can be split over files.  The stream appends the lines of each
+micro-batch to a log of batches, so a trigger costs only its own batch.
+Readers merge: each line counts once, as first delivered.  Progress lives in
+the streaming checkpoint and in the batch folders, so a restart neither loses
+nor repeats lines, and clusters or channels that appear later are picked up
+as new files.
 """
 
 from __future__ import annotations
@@ -21,14 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from saldo.functions.logs import log_level
-from saldo.streaming.tables import read_batches, write_batch
+from saldo.plans.logs import LINE_COLS, LINE_KEY, first_deliveries
+from saldo.streaming.tables import write_batch
 
-SEGMENT = ["cluster_id", "channel", "segment"]
-LINE_COLS = SEGMENT + ["line_no", "line", "logged_at", "arrived_at"]
 LOG_SCHEMA = ("cluster_id string, channel string, segment bigint, "
               "line_no bigint, line string, logged_at timestamp_ntz, "
               "arrived_at timestamp_ntz")
-COUNT_KEY = ["cluster_id", "channel", "hour", "level"]
 
 
 def hourly_counts(lines: DataFrame) -> DataFrame:
@@ -39,39 +32,19 @@ def hourly_counts(lines: DataFrame) -> DataFrame:
 
 
 class SegmentIngest:
-    """``foreachBatch`` handler writing ``<out>/lines``, ``<out>/segments``
-    and, with ``counts``, ``<out>/hourly_counts``."""
+    """``foreachBatch`` handler writing each batch under ``<out>/lines``."""
 
-    def __init__(self, out: str, counts: bool = False):
+    def __init__(self, out: str):
         self.out = out.rstrip("/")
-        self.counts = counts
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        first = batch.groupBy(*SEGMENT).agg(F.min("arrived_at").alias("arrived_at"))
-        cand = batch.join(first, SEGMENT + ["arrived_at"], "left_semi")
-        seen = read_batches(spark, f"{self.out}/segments", before=batch_id)
-        if seen is not None:
-            # Only registry rows for this batch's segments; the batch's keys
-            # are bounded by the trigger size, so they are broadcast.
-            hit = seen.select(*SEGMENT).join(
-                F.broadcast(first.select(*SEGMENT)), SEGMENT, "left_semi")
-            cand = cand.join(hit, SEGMENT, "left_anti")
-        new = cand.select(*LINE_COLS)
-        write_batch(new, f"{self.out}/lines", batch_id)
-        written = spark.read.parquet(f"{self.out}/lines/batch_id={batch_id}")
-        write_batch(written.select(*SEGMENT, "arrived_at").distinct(),
-                    f"{self.out}/segments", batch_id)
-        if self.counts:
-            # Each batch appends its own counts; a late segment adds to the
-            # hour it belongs to, and readers sum the deltas per hour.
-            write_batch(hourly_counts(written), f"{self.out}/hourly_counts",
-                        batch_id)
+        write_batch(batch.select(*LINE_COLS).distinct(), f"{self.out}/lines",
+                    batch_id)
 
 
 def start_log_ingest(spark: SparkSession, source: str, out: str,
                      checkpoint: str, once: bool = False,
-                     interval: str = "10 seconds", counts: bool = False,
+                     interval: str = "10 seconds",
                      max_files_per_trigger: int | None = None
                      ) -> StreamingQuery:
     """Start ingesting delivery files (Parquet, :data:`LOG_SCHEMA`) found
@@ -85,7 +58,7 @@ def start_log_ingest(spark: SparkSession, source: str, out: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(source)
-    writer = (stream.writeStream.foreachBatch(SegmentIngest(out, counts))
+    writer = (stream.writeStream.foreachBatch(SegmentIngest(out))
               .option("checkpointLocation", checkpoint))
     writer = (writer.trigger(availableNow=True) if once
               else writer.trigger(processingTime=interval))
@@ -93,12 +66,15 @@ def start_log_ingest(spark: SparkSession, source: str, out: str,
 
 
 def ingested_lines(spark: SparkSession, out: str) -> DataFrame:
-    """The line table: one row per line of each segment's first delivery."""
-    return spark.read.parquet(f"{out.rstrip('/')}/lines")
+    """The line table: one row per line, as first delivered, with the
+    ``batch_id`` that brought it in."""
+    log = spark.read.parquet(f"{out.rstrip('/')}/lines")
+    batches = log.groupBy(*LINE_KEY).agg(F.min("batch_id").alias("batch_id"))
+    return first_deliveries(log).join(batches, LINE_KEY)
 
 
 def ingested_hourly_counts(spark: SparkSession, out: str) -> DataFrame:
-    """Current hourly counts: the per-batch deltas summed per hour."""
-    table = f"{out.rstrip('/')}/hourly_counts"
-    return spark.read.parquet(table).groupBy(*COUNT_KEY).agg(
-        F.sum("lines").cast("long").alias("lines"))
+    """Current lines per cluster, channel, hour and level.  A segment that
+    arrives days late corrects its own hours."""
+    return hourly_counts(first_deliveries(
+        spark.read.parquet(f"{out.rstrip('/')}/lines")))

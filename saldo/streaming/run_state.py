@@ -1,8 +1,8 @@
 """Each run's latest known state, kept up to date as poll rows stream in.
 
-Exact repeated polls share their arrival time, so they are dropped by a
-watermarked de-duplication on ``(run_id, polled_at, received_at)`` whose
-state expires after the watermark.  Per-run results are a stateful
+Repeated polls are dropped by their ``(run_id, polled_at)``.  There is no
+watermark, so polls may arrive in any order and as late as they like; the
+keys seen are kept in the state store.  Per-run results are a stateful
 aggregation in update mode (state: one row per run) whose changed rows are
 merged into a batch-versioned run table.  Late polls count by their
 ``polled_at``; nothing is dropped as late.
@@ -25,13 +25,9 @@ OUT_COLS = ["run_id", "job_id", "first_polled_at", "last_polled_at", "polls",
             "succeeded"]
 
 
-def run_state_updates(polls: DataFrame, dedup_delay: str = "1 hour"
-                      ) -> DataFrame:
+def run_state_updates(polls: DataFrame) -> DataFrame:
     """Streaming per-run aggregate of a poll stream (update mode)."""
-    d = (polls.withColumn("__rt", F.col("received_at").cast("timestamp"))
-         .withWatermark("__rt", dedup_delay)
-         .dropDuplicates(["run_id", "polled_at", "__rt"]))
-    return d.groupBy("run_id").agg(
+    return polls.dropDuplicates(["run_id", "polled_at"]).groupBy("run_id").agg(
         F.max_by("job_id", "polled_at").alias("job_id"),
         F.min("polled_at").alias("first_polled_at"),
         F.max("polled_at").alias("last_polled_at"),
@@ -75,7 +71,7 @@ def start_run_state(spark: SparkSession, source: str, table: str,
                     interval: str = "10 seconds") -> StreamingQuery:
     """Start maintaining the run table from poll files under ``source``.
 
-    State (one row per run, plus recent poll keys) lives in RocksDB on the
+    State (one row per run, plus the poll keys) lives in RocksDB on the
     executors' disks and in the checkpoint, so it may outgrow memory.
     """
     spark.conf.set("spark.sql.streaming.stateStore.providerClass",

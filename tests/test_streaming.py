@@ -23,19 +23,19 @@ def test_log_ingest_restarts(spark, tmp):
     seg0 = [("c", "stdout", 0, i, f"2026-02-01 01:00:0{i} ERROR x - e{i}",
              _t(1), _t(2)) for i in range(2)]
     _deliver(spark, seg0, f"{src}/w0")
-    start_log_ingest(spark, src, out, cp, once=True, counts=True).awaitTermination()
+    start_log_ingest(spark, src, out, cp, once=True).awaitTermination()
     assert ingested_lines(spark, out).count() == 2
     # A second delivery of segment 0 and a new one-line segment.
     again = [r[:6] + (_t(5),) for r in seg0]
     seg1 = [("c", "stderr", 1, 0, "late\r", _t(1, 30), _t(6))]
     _deliver(spark, again + seg1, f"{src}/w1")
-    start_log_ingest(spark, src, out, cp, once=True, counts=True).awaitTermination()
+    start_log_ingest(spark, src, out, cp, once=True).awaitTermination()
     lines = ingested_lines(spark, out)
     assert lines.count() == 3
     assert {r.arrived_at for r in lines.where("segment = 0").collect()} == {_t(2)}
     assert lines.where("segment = 1").first().line == "late\r"
     # Restart with nothing new.
-    start_log_ingest(spark, src, out, cp, once=True, counts=True).awaitTermination()
+    start_log_ingest(spark, src, out, cp, once=True).awaitTermination()
     assert ingested_lines(spark, out).count() == 3
     counts = {(r.channel, r.level): r.lines
               for r in ingested_hourly_counts(spark, out).collect()}
@@ -56,3 +56,31 @@ def test_run_state_late_poll_changes_latest(spark, tmp):
     r = current_runs(spark, table).first()
     assert (r.polls, r.last_life_cycle_state, r.succeeded) == (2, "TERMINATED", True)
     assert current_runs(spark, table).count() == 1
+
+
+def test_split_and_repeated_deliveries_keep_every_line_once(spark, tmp):
+    # Log lines made up for the test: one delivery in two files, then the
+    # segment again with one line more.
+    t1, t2 = dt.datetime(2026, 1, 1), dt.datetime(2026, 1, 2)
+    row = lambda no, at: ("c", "stdout", 1, no, f"line {no}", t1, at)
+    src, out, cp = f"{tmp}/split", f"{tmp}/split_out", f"{tmp}/split_cp"
+    for i, rows in enumerate([[row(0, t1), row(0, t1)], [row(1, t1)],
+                              [row(0, t2), row(1, t2), row(2, t2)]]):
+        spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.parquet(f"{src}/{i}")
+    start_log_ingest(spark, src, out, cp, once=True,
+                     max_files_per_trigger=1).awaitTermination()
+    got = sorted((r.line_no, r.arrived_at) for r in ingested_lines(spark, out).collect())
+    assert got == [(0, t1), (1, t1), (2, t1)]
+
+
+def test_polls_count_however_late_they_arrive(spark, tmp):
+    at = lambda h: dt.datetime(2026, 1, 1, h)
+    poll = lambda run, h, state: (run, 1, at(h), at(h), state, None, "c", None)
+    src, table, cp = f"{tmp}/polls", f"{tmp}/runs", f"{tmp}/runs_cp"
+    for i, rows in enumerate([[poll(1, 20, "RUNNING")], [poll(2, 3, "PENDING")],
+                              [poll(1, 1, "PENDING"), poll(1, 20, "RUNNING")]]):
+        spark.createDataFrame(rows, RUNS_SCHEMA).write.parquet(f"{src}/{i}")
+        start_run_state(spark, src, table, cp, once=True).awaitTermination()
+    got = {r.run_id: (r.polls, r.last_life_cycle_state, r.first_polled_at)
+           for r in current_runs(spark, table).collect()}
+    assert got == {1: (2, "RUNNING", at(1)), 2: (1, "PENDING", at(3))}
