@@ -17,6 +17,11 @@ from saldo.tables import read_table
 # A line: its words in lower case joined by one space, as two hashes.
 _LINE = ["h1", "h2"]
 
+# How a line came to a variant, and how those came to it that are within one
+# word of the line: a deletion meets a whole line, equal places meet.
+_DELETED, _WHOLE, _PLACED = 0, 1, 2
+_MEETS = {_DELETED: _WHOLE, _WHOLE: _DELETED, _PLACED: _PLACED}
+
 
 def _place() -> Column:
     """Where a line stands; the least place is the earliest."""
@@ -86,18 +91,22 @@ def _deletion_keys(tokens: Column) -> Column:
         last = F.ceil(n / size).cast("int") - 1
         return F.flatten(F.transform(F.sequence(F.lit(0), last), block))
 
+    def variant(h: Column, how: int) -> Column:
+        return F.struct(h.alias("variant"), F.lit(how).alias("how"))
+
     def shortened(block: Column) -> Column:
         def both(i: Column) -> Column:
             rest = F.xxhash64(block["around"], F.slice(block["words"], F.lit(1), i),
                               F.slice(block["words"], i + 2, F.size(block["words"])))
-            return bind(rest, lambda h: F.array(
-                h, F.xxhash64(h, block["start"] + i, F.lit("place"))))
+            return bind(rest, lambda h: F.array(variant(h, _DELETED), variant(
+                F.xxhash64(h, block["start"] + i, F.lit("place")), _PLACED)))
         places = F.sequence(F.lit(0), F.size(block["words"]) - 1)
         return F.flatten(F.transform(places, both))
 
     def whole(block: Column) -> Column:
         none = F.slice(block["words"], F.lit(1), F.lit(0))
-        return F.array(F.xxhash64(block["around"], block["words"], none))
+        return F.array(variant(F.xxhash64(block["around"], block["words"], none),
+                               _WHOLE))
 
     def keys(w: Column) -> Column:
         return F.concat(blocks(w, F.size(w), 0, shortened),
@@ -144,12 +153,16 @@ def _near_repeats(first: DataFrame, docs: DataFrame) -> DataFrame:
         .select("l.nth", words(F.lower("l.line")).alias("words"))
         .dropDuplicates(["nth"]), "suspect_words")
     variants = lines.select("nth", F.explode(F.array_distinct(
-        _deletion_keys(F.col("words")))).alias("variant"))
+        _deletion_keys(F.col("words")))).alias("v")).select("nth", "v.*")
+    first_of = lambda how: F.min(F.when(F.col("how") == how, F.col("nth")))
     earliest = (variants.groupBy("variant")
-                .agg(F.min("nth").alias("earlier"), F.max("nth").alias("last"))
-                .where("earlier < last").select("variant", "earlier"))
-    found = (variants.join(earliest, "variant").where("earlier < nth")
-             .select("nth", "earlier").distinct())
+                .agg(*[first_of(how).alias(f"by_{how}") for how in _MEETS],
+                     (F.min("nth") < F.max("nth")).alias("shared"))
+                .where("shared").drop("shared"))
+    earlier = F.coalesce(*[F.when(F.col("how") == how, F.col(f"by_{met}"))
+                           for how, met in _MEETS.items()])
+    found = (variants.join(earliest, "variant").withColumn("earlier", earlier)
+             .where("earlier < nth").select("nth", "earlier").distinct())
     other = lines.select(F.col("nth").alias("earlier"),
                          F.col("words").alias("earlier_words"))
     near = (found.join(lines, "nth").join(other, "earlier")

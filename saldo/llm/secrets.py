@@ -10,6 +10,7 @@ strings that the first explains much better than the second are secrets too
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,7 @@ _HEX = "(?<![0-9a-f])[0-9a-f]{24,}+"
 _LONG = "(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}+"
 
 FIRST, SYMBOLS = 33, 94   # printable characters
+LEAN = 5                  # observations that a character's own frequency counts for
 MIN_RATIO = 1.5           # log-likelihood ratio per pair of characters
 
 
@@ -75,19 +77,24 @@ def pair_ratios(samples: DataFrame) -> list[float]:
 
     ``samples`` holds distinct strings ``found`` labelled ``secret``.  Counts
     are made on all samples; at most 2 * 94 * 94 of them reach the driver.
-    A transition's chance is smoothed by one count spread over all symbols.
+    Where a character has rarely been seen, the chance of the next one leans
+    on how common that is by itself.
     """
-    counts = {(r["secret"], r["pair"]): r["n"] for r in samples.select(
-        "secret", F.explode(_pairs(F.col("found"))).alias("pair"))
-        .groupBy("secret", "pair").agg(F.count(F.lit(1)).alias("n")).collect()}
-    totals: dict[tuple[bool, int], int] = {}
-    for (secret, pair), n in counts.items():
-        key = secret, pair // SYMBOLS
-        totals[key] = totals.get(key, 0) + n
+    pairs: Counter = Counter()
+    before: Counter = Counter()
+    after: Counter = Counter()
+    for row in (samples.select("secret", F.explode(_pairs(F.col("found"))).alias("pair"))
+                .groupBy("secret", "pair").agg(F.count(F.lit(1)).alias("n")).collect()):
+        secret, pair, n = row["secret"], row["pair"], row["n"]
+        pairs[secret, pair] = n
+        before[secret, pair // SYMBOLS] += n
+        after[secret, pair % SYMBOLS] += n
+        after[secret] += n
 
     def chance(secret: bool, pair: int) -> float:
-        return ((counts.get((secret, pair), 0) + 1 / SYMBOLS)
-                / (totals.get((secret, pair // SYMBOLS), 0) + 1))
+        common = (after[secret, pair % SYMBOLS] + 1) / (after[secret] + SYMBOLS)
+        return ((pairs[secret, pair] + LEAN * common)
+                / (before[secret, pair // SYMBOLS] + LEAN))
     return [math.log(chance(True, p) / chance(False, p)) for p in range(SYMBOLS ** 2)]
 
 
