@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 # lgConfigK 14: relative standard error about 0.8%; small sets stay exact
 # (the sketch keeps a plain list of hashes until it fills).
 HLL_LG_K = 14
-# Largest Bloom filter shipped to every task as a plan constant (bits).
-MAX_BLOOM_BITS = 1 << 27
+# About this many members share a Bloom filter.
+MEMBERS_PER_FILTER = 1024
 
 
 def distinct_sketch(c: Column | str, lg_k: int = HLL_LG_K) -> Column:
@@ -43,54 +43,54 @@ def _positions(key: Column, bits: int, k: int) -> Column:
                      for i in range(k)])
 
 
-def bloom_filter(members: DataFrame, key: str, bits: int, k: int) -> Column:
-    """A Bloom filter of ``members[key]`` as a scalar-subquery Column: a map
-    from 64-bit word index to word.  Its size is at most ``bits / 64``
-    entries, fixed by the caller, not by the data."""
-    pos = members.select(F.explode(_positions(F.col(key), bits, k)).alias("p"))
-    words = pos.groupBy(F.shiftright("p", 6).alias("w")).agg(
-        F.bit_or(_bit(F.col("p"))).alias("bits"))
-    return words.agg(F.map_from_entries(F.collect_list(
-        F.struct("w", "bits"))).alias("bf")).scalar()
-
-
 def _bit(p: Column) -> Column:
     """The 64-bit mask of position ``p`` within its word."""
     return F.call_function("shiftleft", F.lit(1).cast("long"),
                            (p % 64).cast("int"))
 
 
-def might_contain(bf: Column, key: Column, bits: int, k: int) -> Column:
-    """True when every hashed bit of ``key`` is set (no false negatives).
+def _filter_number(key: Column, filters: int) -> Column:
+    return F.pmod(F.xxhash64(key, F.lit("filter")), F.lit(filters))
 
-    The ``k`` probes are unrolled (a subquery cannot sit inside a lambda);
-    Spark evaluates the identical filter subquery once and reuses it.
-    """
-    cond = None
-    for i in range(k):
-        p = F.pmod(F.xxhash64(key, F.lit(i)), F.lit(bits))
-        word = F.coalesce(F.try_element_at(bf, F.shiftright(p, 6)),
-                          F.lit(0).cast("long"))
-        test = word.bitwiseAND(_bit(p)) != 0
-        cond = test if cond is None else cond & test
-    return cond
+
+def bloom_filters(members: DataFrame, key: str, filters: int, bits: int, k: int
+                  ) -> DataFrame:
+    """``filter_number, words``: Bloom filters that share the members out by
+    hash, each an array of 64-bit words."""
+    pos = members.select(_filter_number(F.col(key), filters).alias("filter_number"),
+                         F.explode(_positions(F.col(key), bits, k)).alias("p"))
+    words = pos.groupBy("filter_number", F.shiftright("p", 6).alias("at")).agg(
+        F.bit_or(_bit(F.col("p"))).alias("word"))
+    used = words.groupBy("filter_number").agg(F.map_from_entries(
+        F.collect_list(F.struct("at", "word"))).alias("used"))
+    places = F.sequence(F.lit(0).cast("long"), F.lit(bits // 64 - 1).cast("long"))
+    return used.select("filter_number", F.transform(places, lambda i: F.coalesce(
+        F.try_element_at("used", i), F.lit(0).cast("long"))).alias("words"))
+
+
+def might_contain(words: Column, key: Column, bits: int, k: int) -> Column:
+    """True when every hashed bit of ``key`` is set (no false negatives)."""
+    return F.forall(_positions(key, bits, k), lambda p: F.get(
+        words, F.shiftright(p, 6).cast("int")).bitwiseAND(_bit(p)) != 0)
 
 
 def bloom_semi_join(df: DataFrame, col: str, members: DataFrame, key: str,
                     fpp: float = 1e-4) -> DataFrame:
     """Rows of ``df`` whose ``col`` is probably in ``members[key]``.
 
-    No member row is ever missed; a non-member passes with probability
-    about ``fpp``.  The filter's size follows from the member count (one
-    small aggregate); when it would exceed :data:`MAX_BLOOM_BITS` the exact
-    semi join is used instead, so the guarantee holds at any size.
+    No member row is ever missed; a non-member passes with probability about
+    ``fpp``.  More members make more filters, not larger ones, so a row is
+    tested at the same cost whatever their number.  Rows meet their filter in
+    a join, which Spark broadcasts only while the filters are small.
     """
     ids = members.select(F.col(key).alias("__m")).where(
         F.col("__m").isNotNull()).distinct()
-    n = ids.count()
-    bits, k = bloom_parameters(n, fpp)
-    base = df.where(F.col(col).isNotNull())
-    if bits > MAX_BLOOM_BITS:
-        return base.join(ids, F.col(col) == F.col("__m"), "left_semi")
-    bf = bloom_filter(ids, "__m", bits, k)
-    return base.where(might_contain(bf, F.col(col), bits, k))
+    filters = ids.count() // MEMBERS_PER_FILTER + 1
+    # Hashing fills some filters above the mean.
+    bits, k = bloom_parameters(MEMBERS_PER_FILTER * 5 // 4, fpp)
+    table = bloom_filters(ids, "__m", filters, bits, k).select(
+        F.col("filter_number").alias("__filter"), F.col("words").alias("__words"))
+    rows = df.where(F.col(col).isNotNull())
+    return (rows.join(table, _filter_number(F.col(col), filters) == F.col("__filter"))
+            .where(might_contain(F.col("__words"), F.col(col), bits, k))
+            .select(*df.columns))
