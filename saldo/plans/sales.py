@@ -9,9 +9,11 @@ logs two counts: pairs after the join and pairs kept.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ from saldo.operators.filters import threshold_filter
 from saldo.operators.joins import enrich_join, pair_weights
 from saldo.plans.customers import customer_latest_record
 from saldo.session import scratch_path
-from saldo.sinks.reports import write_csv_report, write_run_log
+from saldo.sinks.reports import run_log_lines, write_csv_report, write_run_log
 from saldo.sources.csv import scan_csv
 from saldo.tables import read_table
 
@@ -93,34 +95,63 @@ def run_report_job(ventas: DataFrame, clientes: DataFrame, out_dir: str,
     return report, audit
 
 
+def pairs_by_threshold(ventas: DataFrame, clientes: DataFrame,
+                       thresholds: Sequence[float]) -> DataFrame:
+    """``umbral, rows_joined, rows_kept`` for each distinct threshold.
+
+    Every sale is counted at the highest threshold that it reaches; a
+    threshold keeps the pairs counted there and at all higher ones.  The
+    sales are read once, however many thresholds there are, and a customer
+    id sends at most one row per level and task to the join.
+    """
+    asked = {float(t) + 0.0 for t in thresholds if not math.isnan(t)}
+    finite = {t for t in asked if math.isfinite(t)}
+    steps = [-math.inf, *sorted(finite | {DEFAULT_THRESHOLD}), math.inf]
+    # Below all levels stand sales without a usable amount; above all, the
+    # threshold NaN, which nothing reaches.
+    levels = [(-1, None, False)]
+    levels += [(i, t, t in asked) for i, t in enumerate(steps)]
+    levels += [(len(steps), math.nan, any(map(math.isnan, thresholds)))]
+    table = ventas.sparkSession.createDataFrame(
+        levels, "level int, umbral double, asked boolean")
+
+    # Adding zero turns -0.0 into 0.0, which the search below tells apart.
+    amount = F.when(is_amount("monto"), F.col("monto") + F.lit(0.0))
+    placed = Bucketizer(splits=steps, inputCol="amount", outputCol="step").transform(
+        ventas.select("cliente_id", is_amount("monto").alias("usable"),
+                      F.coalesce(amount, F.lit(-math.inf)).alias("amount")))
+    level = (F.when(~F.col("usable"), -1)
+             .when(F.col("amount") == math.inf, len(steps) - 1)
+             .otherwise(F.col("step").cast("int")))
+    sales = placed.groupBy("cliente_id", level.alias("at")).agg(
+        F.count(F.lit(1)).alias("sales"))
+    customers = clientes.groupBy("id").agg(F.count(F.lit(1)).alias("customers"))
+    pairs = (sales.join(customers, F.col("cliente_id").eqNullSafe(F.col("id")))
+             .groupBy("at").agg(F.sum(F.col("sales") * F.col("customers"))
+                                .alias("pairs")))
+    # From here on there is one row per level.
+    n = F.coalesce(F.col("pairs"), F.lit(0)).cast("long")
+    everything = Window.rowsBetween(Window.unboundedPreceding,
+                                    Window.unboundedFollowing)
+    return (table.join(pairs, F.col("level") == F.col("at"), "left")
+            .select("umbral", "asked", F.sum(n).over(everything).alias("rows_joined"),
+                    F.sum(n).over(Window.orderBy(F.desc("level"))).alias("rows_kept"))
+            .where("asked").drop("asked"))
+
+
 def threshold_sweep(ventas: DataFrame, clientes: DataFrame,
                     thresholds: Sequence[float] = SWEEP_THRESHOLDS
                     ) -> DataFrame:
-    """``umbral, rows_kept`` for several thresholds in one pass.
-
-    One conditional count per threshold in the per-key pre-aggregation,
-    then one row per threshold from an in-plan array (no driver loop).
-    """
-    thresholds = [float(t) for t in thresholds]
-    aggs = [F.count(F.when(at_least("monto", t), 1)).alias(f"k{i}")
-            for i, t in enumerate(thresholds)]
-    w = pair_weights(ventas, clientes, "cliente_id", "id", left_aggs=aggs)
-    totals = w.agg(*[F.coalesce(F.sum(F.col(f"k{i}") * F.col("n_right")),
-                                F.lit(0)).cast("long").alias(f"k{i}")
-                     for i in range(len(thresholds))])
-    rows = F.array(*[F.struct(F.lit(t).alias("umbral"),
-                              F.col(f"k{i}").alias("rows_kept"))
-                     for i, t in enumerate(thresholds)])
-    return totals.select(F.inline(rows))
+    """``umbral, rows_kept`` for several thresholds in one pass."""
+    return pairs_by_threshold(ventas, clientes, thresholds).drop("rows_joined")
 
 
 def report_audit_by_param_set(ventas: DataFrame, clientes: DataFrame,
                               params: DataFrame) -> DataFrame:
     """One audit row per stored parameter set.
 
-    The parameter table is configuration (a handful of rows); its distinct
-    thresholds become literals of one conditional pre-aggregation, so the
-    sales are read once whatever the number of sets.
+    The sales are read once whatever the number of sets; only the distinct
+    thresholds of the parameter table, which is configuration, are collected.
     """
     resolved = params.select(
         "param_set",
@@ -128,21 +159,10 @@ def report_audit_by_param_set(ventas: DataFrame, clientes: DataFrame,
         .alias("umbral"),
         F.coalesce(F.col("reporte_nombre"), F.lit(DEFAULT_REPORT_NAME))
         .alias("reporte_nombre"))
-    distinct = [r["umbral"] for r in
-                resolved.select("umbral").distinct().orderBy("umbral").collect()]
-    if len(distinct) > 4096:
-        raise ValueError("too many distinct thresholds for one pass")
-    sweep = threshold_sweep(ventas, clientes, distinct) if distinct else None
-    if sweep is None:
-        return resolved.select(*resolved.columns,
-                               F.lit(0).cast("long").alias("rows_joined"),
-                               F.lit(0).cast("long").alias("rows_kept"))
-    # rows_joined is the same for every set: a one-row scalar subquery.
-    joined = sales_report_audit(ventas, clientes).select("rows_joined").scalar()
-    # The sweep has one row per distinct threshold, a bounded table.
-    out = resolved.join(F.broadcast(sweep), "umbral", "left")
-    return out.select("param_set", "umbral", "reporte_nombre",
-                      joined.alias("rows_joined"), "rows_kept")
+    distinct = [r["umbral"] for r in resolved.select("umbral").distinct().collect()]
+    counts = pairs_by_threshold(ventas, clientes, distinct)
+    return resolved.join(counts, "umbral").select(
+        "param_set", "umbral", "reporte_nombre", "rows_joined", "rows_kept")
 
 
 def run_report_per_param_set(ventas: DataFrame, clientes: DataFrame,
@@ -151,24 +171,26 @@ def run_report_per_param_set(ventas: DataFrame, clientes: DataFrame,
     ``set=<n>/reports/<resolved name>`` for every set, and every set's run
     log under ``logs/param_set=<set>`` (written together in one job).
 
-    The join is computed once and stored sorted by amount within each part,
-    so every report reads only the row groups at or above its threshold
-    (the filter is pushed into the scan).  The per-set writes are
+    The pairs that any report needs are stored once, sorted by amount within
+    each part, so every report reads only the row groups at or above its
+    threshold (the filter is pushed into the scan).  The per-set writes are
     independent Spark jobs submitted concurrently.  Returns the per-set
     counts.
     """
     spark = ventas.sparkSession
-    pairs_path = f"{out_dir}/_pairs"
-    (enrich_join(ventas, clientes, "cliente_id", "id")
-     .sortWithinPartitions("monto").write.mode("overwrite")
-     .parquet(pairs_path))
-    pairs = spark.read.parquet(pairs_path)
-    audits = report_audit_by_param_set(ventas, clientes, params)
     audit_path = f"{out_dir}/_audits"
-    audits.write.mode("overwrite").parquet(audit_path)
+    report_audit_by_param_set(ventas, clientes, params).write.mode(
+        "overwrite").parquet(audit_path)
     audits = spark.read.parquet(audit_path)
     # The parameter table is configuration (a handful of rows).
     sets = audits.select("param_set", "umbral", "reporte_nombre").collect()
+    if not sets:
+        return audits
+    lowest = audits.agg(F.min("umbral")).first()[0]
+    pairs_path = f"{out_dir}/_pairs"
+    (sales_report(ventas, clientes, lowest).sortWithinPartitions("monto")
+     .write.mode("overwrite").parquet(pairs_path))
+    pairs = spark.read.parquet(pairs_path)
 
     def run_one(i_row):
         i, row = i_row
@@ -179,12 +201,7 @@ def run_report_per_param_set(ventas: DataFrame, clientes: DataFrame,
     with ThreadPoolExecutor(max_workers=4) as pool:
         list(pool.map(run_one, enumerate(sets)))
     # All run logs in one job: logs/param_set=<set>/ holds each set's log.
-    lines = audits.select("param_set", F.explode(F.array(
-        F.lit("Job ejecutado correctamente."),
-        F.format_string("Filas procesadas: %d", F.col("rows_joined")),
-        F.format_string("Filas filtradas: %d", F.col("rows_kept")),
-    )).alias("value"))
-    (lines.coalesce(1).write.mode("overwrite").partitionBy("param_set")
+    (run_log_lines(audits, "param_set").coalesce(1).write.mode("overwrite").partitionBy("param_set")
      .text(f"{out_dir}/logs"))
     return audits
 
@@ -254,17 +271,11 @@ def sales_quarantine(ventas: DataFrame, clientes: DataFrame) -> DataFrame:
     return validate_sales(ventas, clientes).where(F.col("motivo").isNotNull())
 
 
-def write_quarantine(validated: DataFrame, out_dir: str) -> DataFrame:
-    """Write passing rows to ``clean``, failing rows to ``quarantine`` and
-    the counts per rule to ``counts``; return the counts."""
-    validated.where(F.col("motivo").isNull()).drop("motivo") \
-        .write.mode("overwrite").parquet(f"{out_dir}/clean")
-    validated.where(F.col("motivo").isNotNull()) \
-        .write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    counts = validated.groupBy("motivo").agg(
-        F.count(F.lit(1)).alias("rows"))
-    counts.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/counts")
-    return counts
+def write_validated(validated: DataFrame, out_dir: str) -> DataFrame:
+    """Write the rows once, in a folder per ``motivo`` (passing rows in that of
+    the null), and return them as stored."""
+    validated.write.mode("overwrite").partitionBy("motivo").parquet(out_dir)
+    return validated.sparkSession.read.schema(validated.schema).parquet(out_dir)
 
 
 # --------------------------------------------------------------- revenue
@@ -428,9 +439,10 @@ def customers_without_sales_query(spark: SparkSession, data_dir: str
 
 
 def sales_quarantine_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    validated = validate_sales(*_vc(spark, data_dir))
-    write_quarantine(validated, scratch_path(spark, "sales_quarantine"))
-    return validated.where(F.col("motivo").isNotNull())
+    """Store all sales by the rule they fail and return those that fail one."""
+    stored = write_validated(validate_sales(*_vc(spark, data_dir)),
+                             scratch_path(spark, "validated_sales"))
+    return stored.where(F.col("motivo").isNotNull())
 
 
 def customer_revenue_query(spark: SparkSession, data_dir: str) -> DataFrame:
