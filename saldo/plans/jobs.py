@@ -13,13 +13,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from saldo.operators.dedup import latest_by_key
 from saldo.operators.filters import select_by_name
 from saldo.operators.joins import restrict_to_keys
-from saldo.operators.merge import upsert_by_key
 from saldo.operators.sequence import sequential_index
 from saldo.session import scratch_path
 from saldo.sources.documents import (fail_on_malformed, parse_documents,
-                                     usable_documents)
+                                     strip_bom, usable_documents)
 from saldo.tables import read_table
 
 
@@ -280,28 +280,83 @@ def workspace_snapshot_after_deploy(job_files: DataFrame,
         "source_file")
 
 
+def _usable_id(job_id: str) -> Column:
+    return F.coalesce(F.col(job_id) != 0, F.lit(False))
+
+
+def listing_after_deploy(job_files: DataFrame, job_listing: DataFrame,
+                         deployed: DataFrame) -> DataFrame:
+    """The listing as the next deploy finds it, with the same columns.
+
+    Deployed jobs are listed once more behind all others, in the order of
+    their files, with their document's settings.  Of a job's entries under
+    one name, the last stays.
+    """
+    top = job_listing.agg(F.coalesce(F.max("list_seq"), F.lit(0)).alias("m")).scalar()
+    docs = deployable_documents(job_files).select(
+        F.col("source_file").alias("__file"),
+        F.col("doc_int")["max_concurrent_runs"].alias("__max"))
+    known = latest_by_key(job_listing.where(_usable_id("job_id")), "job_id",
+                          ["list_seq"]).select(
+        F.col("job_id").alias("__id"), "created_time", "creator_user_name")
+    listed = sequential_index(
+        deployed.join(docs, F.col("source_file") == F.col("__file"))
+        .join(known, F.col("job_id") == F.col("__id"), "left"),
+        ["source_file"], start=top + F.lit(1), name="list_seq")
+    listed = listed.select(
+        "job_id", F.struct("name", F.col("__max").alias("max_concurrent_runs"))
+        .alias("settings"), "name",
+        F.coalesce("created_time", F.localtimestamp()).alias("created_time"),
+        F.coalesce("creator_user_name", F.current_user()).alias("creator_user_name"),
+        "list_seq")
+    entries = job_listing.select(*listed.columns).union(listed).withColumn(
+        "__name", F.col("settings.name"))
+    return latest_by_key(entries, ["job_id", "__name", "name"], ["list_seq"]).select(
+        *job_listing.columns)
+
+
+def deploy_job_snapshot(job_files: DataFrame, job_listing: DataFrame,
+                        deployed: DataFrame) -> DataFrame:
+    """The workspace's jobs after the deploy.
+
+    A deployed job has its document's settings whole, text included; of
+    several names that reset one job, the last file's stays.  The other jobs
+    keep the settings they were last listed with.
+    """
+    docs = deployable_documents(job_files).select(
+        F.col("source_file").alias("__file"),
+        F.col("doc_int")["max_concurrent_runs"].alias("max_concurrent_runs"))
+    texts = job_files.select(F.col("file_path").alias("__path"),
+                             strip_bom(F.col("content")).alias("settings_json"))
+    own = F.when(~_usable_id("job_id"), F.col("name"))
+    last = latest_by_key(deployed.withColumn("__own", own), ["job_id", "__own"],
+                         ["source_file"])
+    changed = (last.join(docs, F.col("source_file") == F.col("__file"))
+               .join(texts, F.col("source_file") == F.col("__path"))
+               .select("job_id", "action", "name", "max_concurrent_runs",
+                       "settings_json"))
+    others = latest_by_key(job_listing.where(_usable_id("job_id"))
+                           .select("job_id", "settings", "list_seq"),
+                           "job_id", ["list_seq"])
+    others = others.join(deployed.select("job_id"), "job_id", "left_anti").select(
+        "job_id", F.lit("unchanged").alias("action"), "settings.name",
+        "settings.max_concurrent_runs", F.lit(None).cast("string").alias("settings_json"))
+    return changed.union(others)
+
+
 def run_deploy(job_files: DataFrame, job_listing: DataFrame, out_dir: str
                ) -> DataFrame:
-    """The deploy job: quarantine unusable files with their reason, write
-    the name-to-id mapping and the new job snapshot (reset jobs take their
-    document's settings whole, created jobs are added), apart from the
-    listing being read.  Returns the mapping."""
+    """The deploy job: write the unusable files with their reason
+    (``quarantine``), the name-to-id mapping (``mapping``) and, apart from the
+    listing being read, the listing for the next deploy (``jobs``).  Deploying
+    the same files to that creates nothing.  Returns the mapping."""
     job_files_quarantine(job_files).write.mode("overwrite").parquet(
         f"{out_dir}/quarantine")
     result = deploy_job_definitions(job_files, job_listing)
     result.write.mode("overwrite").parquet(f"{out_dir}/mapping")
     mapping = job_files.sparkSession.read.parquet(f"{out_dir}/mapping")
-    docs = deployable_documents(job_files).select(
-        F.col("source_file").alias("__sf"),
-        F.struct(F.col("name"), F.col("doc_int")["max_concurrent_runs"]
-                 .alias("max_concurrent_runs")).alias("new_settings"))
-    changed = mapping.join(docs, F.col("source_file") == F.col("__sf")) \
-        .select("job_id", "new_settings")
-    snapshot = upsert_by_key(
-        job_listing.select("job_id", "settings").dropDuplicates(["job_id"]),
-        changed.select("job_id", F.col("new_settings").alias("settings")),
-        "job_id", ["settings"])
-    snapshot.write.mode("overwrite").parquet(f"{out_dir}/jobs")
+    listing_after_deploy(job_files, job_listing, mapping).write.mode(
+        "overwrite").parquet(f"{out_dir}/jobs")
     return mapping
 
 
@@ -388,6 +443,13 @@ def deploy_job_definitions_query(spark: SparkSession, d: str) -> DataFrame:
                       scratch_path(spark, "deploy"))
 
 
+def deploy_job_snapshot_query(spark: SparkSession, d: str) -> DataFrame:
+    """Deploy the job files and return the workspace's jobs as they are then."""
+    files, listing = _f(spark, d), _l(spark, d)
+    mapping = run_deploy(files, listing, scratch_path(spark, "deploy"))
+    return deploy_job_snapshot(files, listing, mapping)
+
+
 def case_only_name_mismatches_query(spark: SparkSession, d: str) -> DataFrame:
     return case_only_name_mismatches(_f(spark, d), _l(spark, d))
 

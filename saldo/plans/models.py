@@ -18,9 +18,11 @@ from pyspark.sql import functions as F
 from saldo.functions.amounts import valid_amount
 from saldo.functions.logs import has_message, log_level, message_template
 from saldo.operators.intervals import interval_join
+from saldo.operators.running import running
 from saldo.plans.customers import customer_latest_record
 from saldo.plans.logs import first_deliveries
 from saldo.plans.runs import run_clusters, run_outcomes
+from saldo.session import scratch_path
 from saldo.tables import read_table
 
 SEGMENTS = 4
@@ -76,27 +78,43 @@ def customer_spend_segments(ventas: DataFrame, clientes: DataFrame,
 
 # ------------------------------------------------------ run failure model
 
+def job_history(finished: DataFrame) -> DataFrame:
+    """``run_id, prior_runs, prior_failed, last_failed``: how many runs of the
+    same job had ended before each run began, how many of them had failed, and
+    whether the last of them had (null if none)."""
+    failed = (~F.col("succeeded")).cast("int")
+    last = F.struct(F.col("last_polled_at").alias("at"), failed.alias("failed"))
+    starts = finished.select(
+        "job_id", F.col("first_polled_at").alias("at"), F.lit(0).alias("prior_runs"),
+        F.lit(0).alias("prior_failed"), "run_id",
+        F.when(F.lit(False), last).alias("last"))
+    ends = finished.select(
+        "job_id", F.col("last_polled_at").alias("at"), F.lit(1).alias("prior_runs"),
+        failed.alias("prior_failed"), F.lit(None).cast("long").alias("run_id"),
+        last.alias("last"))
+    # At the same moment, starts (null id last) come before ends.
+    events = starts.union(ends).withColumn("is_end", F.col("run_id").isNull())
+    order = ["at", "is_end"]
+    totals = running(events, "job_id", order, ["prior_runs", "prior_failed"])
+    return running(totals, "job_id", order, ["last"], "max").where(
+        ~F.col("is_end")).select("run_id", "prior_runs", "prior_failed",
+                                 F.col("last.failed").alias("last_failed"))
+
+
 def run_features(job_runs: DataFrame, job_listing: DataFrame,
                  lines: DataFrame, early_s: int = EARLY_LOG_S) -> DataFrame:
     """One row per finished run: label (did not succeed) and features from
-    its job definition, the job's earlier outcomes and the first minutes of
-    its cluster's log."""
+    its job definition, the job's runs that ended before it began and the
+    first minutes of its cluster's log."""
     o = run_outcomes(job_runs).join(run_clusters(job_runs), "run_id")
     fin = o.where(F.col("is_final"))
     jobs = (job_listing.where(F.col("job_id").isNotNull())
             .groupBy("job_id").agg(
                 F.max("settings.max_concurrent_runs").alias("max_runs")))
     failed = (~F.col("succeeded")).cast("double")
-    # The job's history is its other finished runs (leave-one-out), from
-    # one aggregate per job: a job with very many runs costs partial sums,
-    # not a sorted window over all of its runs in one task.
-    per_job = fin.groupBy("job_id").agg(
-        F.count(F.lit(1)).alias("__n"), F.sum(failed).alias("__f"))
-    hist = fin.join(per_job, "job_id").select(
-        "*",
-        F.when(F.col("__n") > 1, (F.col("__f") - failed) / (F.col("__n") - 1))
-        .otherwise(F.lit(0.5)).alias("prior_fail"),
-        (F.col("__n") - 1).alias("prior_runs"))
+    # A short history says little: its rate leans towards a half.
+    hist = fin.join(job_history(fin), "run_id").withColumn(
+        "prior_fail", (F.col("prior_failed") + 0.5) / (F.col("prior_runs") + 1))
     early = hist.where(F.col("cluster_id").isNotNull()).select(
         "run_id", "cluster_id", F.col("first_polled_at").alias("start"),
         F.timestamp_add("SECOND", F.lit(early_s), F.col("first_polled_at"))
@@ -114,15 +132,17 @@ def run_features(job_runs: DataFrame, job_listing: DataFrame,
                     failed.alias("label"),
                     F.coalesce(F.col("max_runs"), F.lit(0)).cast("double")
                     .alias("max_runs"),
-                    "prior_fail", F.col("prior_runs").cast("double")
+                    "prior_fail", F.coalesce("last_failed", "prior_fail")
+                    .cast("double").alias("last_failed"),
+                    F.col("prior_runs").cast("double")
                     .alias("prior_runs"),
                     F.hour("first_polled_at").cast("double").alias("hour"),
                     *[F.coalesce(F.col(c), F.lit(0)).cast("double").alias(c)
                       for c in ("early_lines", "early_errors", "early_warns")]))
 
 
-FEATURES = ["max_runs", "prior_fail", "prior_runs", "hour", "early_lines",
-            "early_errors", "early_warns"]
+FEATURES = ["max_runs", "prior_fail", "last_failed", "prior_runs", "hour",
+            "early_lines", "early_errors", "early_warns"]
 
 
 def fit_failure_model(features: DataFrame):
@@ -133,6 +153,30 @@ def fit_failure_model(features: DataFrame):
                            regParam=0.01, maxIter=50)]).fit(features)
 
 
+def run_failure_holdout(job_runs: DataFrame, job_listing: DataFrame,
+                        lines: DataFrame) -> DataFrame:
+    """How the failure model does on runs that it hasn't seen.
+
+    The last fifth of each job's finished runs is held out, the model fitted
+    on the others.  Per held-out run: whether it ``failed``, the failed share
+    of its job's other runs (``job_rate``) and the predicted ``p_fail``.
+    """
+    features = run_features(job_runs, job_listing, lines)
+    nth = running(features.withColumn("nth", F.lit(1)), "job_id",
+                  ["first_polled_at", "run_id"], ["nth"])
+    runs = features.groupBy("job_id").agg(F.count(F.lit(1)).alias("runs"))
+    held = F.col("nth") > F.col("runs") - F.floor(F.col("runs") / 5)
+    path = scratch_path(job_runs.sparkSession, "run_features")
+    nth.join(runs, "job_id").withColumn("held_out", held).write.parquet(path)
+    split = job_runs.sparkSession.read.parquet(path)
+    seen = split.where(~F.col("held_out"))
+    rates = seen.groupBy("job_id").agg(F.avg("label").alias("job_rate"))
+    scored = fit_failure_model(seen).transform(split.where("held_out"))
+    return scored.join(rates, "job_id").select(
+        "run_id", "job_id", (F.col("label") == 1).alias("failed"), "job_rate",
+        vector_to_array("probability")[1].alias("p_fail"))
+
+
 def run_failure_model(job_runs: DataFrame, job_listing: DataFrame,
                       lines: DataFrame) -> DataFrame:
     """Per job: finished runs, observed failure share and the model's
@@ -143,11 +187,12 @@ def run_failure_model(job_runs: DataFrame, job_listing: DataFrame,
     latest = f.groupBy("job_id").agg(
         F.count(F.lit(1)).alias("finished_runs"),
         F.avg("label").alias("failure_share"),
-        F.max_by(F.struct(*FEATURES), "first_polled_at").alias("x"))
+        F.max_by(F.struct(*FEATURES, "label"), "first_polled_at").alias("x"))
     nxt = latest.select("job_id", "finished_runs", "failure_share",
-                        *[F.col("x")[c].alias(c) for c in FEATURES])
+                        *[F.col("x")[c].alias(c) for c in [*FEATURES, "label"]])
     nxt = nxt.withColumn("prior_fail", F.col("failure_share")) \
-        .withColumn("prior_runs", F.col("finished_runs").cast("double"))
+        .withColumn("prior_runs", F.col("finished_runs").cast("double")) \
+        .withColumn("last_failed", F.col("label"))
     scored = model.transform(nxt)
     out = scored.select(
         "job_id", "finished_runs", "failure_share",
@@ -158,8 +203,14 @@ def run_failure_model(job_runs: DataFrame, job_listing: DataFrame,
 # ------------------------------------------------------ log anomalies
 
 def log_anomaly_scores(lines: DataFrame, z: float = ANOMALY_Z) -> DataFrame:
-    """Per cluster-hour: volume, error share and template count, scored by
-    the largest absolute z-score against the same cluster's hours."""
+    """Per cluster and hour from its first to its last hour with lines: volume,
+    errors and templates, scored against the cluster's other hours.
+
+    The score is the largest distance from the other hours' mean in units of
+    their spread, over volume, error share and templates; a silent hour has
+    volume only.  Spreads count at least as much as chance would make them,
+    so that one line more than always isn't an anomaly.
+    """
     hourly = lines.groupBy(
         "cluster_id",
         F.date_trunc("hour", "logged_at").cast("timestamp_ntz").alias("hour")
@@ -167,17 +218,30 @@ def log_anomaly_scores(lines: DataFrame, z: float = ANOMALY_Z) -> DataFrame:
           F.count(F.when(log_level("line") == "ERROR", 1)).alias("errors"),
           F.count_distinct(F.when(has_message("line"),
                                   message_template("line"))).alias("templates"))
-    x = hourly.withColumn("error_share", F.col("errors") / F.col("lines"))
-    metrics = ("lines", "error_share", "templates")
-    # Each cluster's history: mean and spread of its hours, one aggregate.
-    base = x.groupBy("cluster_id").agg(
-        *[F.avg(c).alias(f"{c}__mean") for c in metrics],
-        *[F.stddev_pop(c).alias(f"{c}__sd") for c in metrics])
-    j = x.join(base, "cluster_id")
-    zs = [F.when(F.col(f"{c}__sd") > 0,
-                 F.abs(F.col(c) - F.col(f"{c}__mean")) / F.col(f"{c}__sd"))
-          .otherwise(F.lit(0.0)) for c in metrics]
-    scored = j.select(*x.columns, F.greatest(*zs).alias("score"))
+    hours = hourly.groupBy("cluster_id").agg(F.explode(F.sequence(
+        F.min("hour"), F.max("hour"), F.expr("interval 1 hour"))).alias("hour"))
+    x = hours.join(hourly, ["cluster_id", "hour"], "left").fillna(
+        0, ["lines", "errors", "templates"])
+    spoken = F.col("lines") > 0
+    metrics = {"volume": F.col("lines").cast("double"),
+               "share": F.when(spoken, F.col("errors") / F.col("lines")),
+               "mix": F.when(spoken, F.col("templates").cast("double"))}
+    x = x.withColumns(metrics)
+    totals = x.groupBy("cluster_id").agg(*[
+        f(F.col(m)).alias(f"{m}_{name}") for m in metrics for name, f in (
+            ("n", F.count), ("sum", F.sum), ("squares", lambda c: F.sum(c * c)))])
+
+    def distance(m: str):
+        others = F.col(f"{m}_n") - 1
+        mean = (F.col(f"{m}_sum") - F.col(m)) / others
+        variance = (F.col(f"{m}_squares") - F.col(m) * F.col(m)) / others - mean * mean
+        chance = F.lit(0.25) / F.col("lines") if m == "share" else F.greatest(
+            mean, F.lit(1.0))
+        return F.when((others > 0) & F.col(m).isNotNull(), F.abs(F.col(m) - mean)
+                      / F.sqrt(F.greatest(variance, chance))).otherwise(F.lit(0.0))
+
+    scored = x.join(totals, "cluster_id").withColumn(
+        "score", F.greatest(*[distance(m) for m in metrics]))
     return scored.select("cluster_id", "hour", "lines", "errors", "templates",
                          "score", (F.col("score") >= z).alias("is_anomaly"))
 
@@ -196,6 +260,13 @@ def run_failure_model_query(spark: SparkSession, d: str) -> DataFrame:
                              first_deliveries(read_table(spark, d, "driver_logs")))
 
 
+def run_failure_holdout_query(spark: SparkSession, d: str) -> DataFrame:
+    """Predicted chances of failure of each job's latest scheduled runs."""
+    return run_failure_holdout(read_table(spark, d, "scheduled_runs"),
+                               read_table(spark, d, "job_listing"),
+                               first_deliveries(read_table(spark, d, "driver_logs")))
+
+
 def log_anomaly_scores_query(spark: SparkSession, d: str) -> DataFrame:
 
     return log_anomaly_scores(first_deliveries(read_table(spark, d, "driver_logs")))

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from saldo.operators.intervals import overlapping_pairs, interval_join
-from saldo.plans.logs import first_deliveries
+from saldo.operators.running import running
+from saldo.plans.logs import first_deliveries, log_error_lines
 from saldo.tables import read_table
 
 FINAL_STATES = ("TERMINATED", "INTERNAL_ERROR")
@@ -178,12 +179,75 @@ def run_log_lines(job_runs: DataFrame, lines: DataFrame) -> DataFrame:
                     "logged_at", "line")
 
 
+def failed_run_last_error(job_runs: DataFrame, lines: DataFrame) -> DataFrame:
+    """Every failed run with the last error that its cluster had logged when
+    the run ended, however old (null if none)."""
+    messages = job_runs.groupBy(F.col("run_id").alias("id")).agg(
+        F.max_by("state_message", "polled_at").alias("state_message"))
+    failed = (run_outcomes(job_runs).where(F.col("is_final") & ~F.col("succeeded"))
+              .join(run_clusters(job_runs), "run_id")
+              .join(messages, F.col("run_id") == F.col("id")))
+    error = F.struct("logged_at", "channel", "segment", "line_no", "line")
+    errors = log_error_lines(lines).select(
+        "cluster_id", F.col("logged_at").alias("at"), F.lit(0).alias("nth"),
+        F.lit(None).cast("long").alias("run_id"), error.alias("error"))
+    kind = errors.schema["error"].dataType
+    ends = failed.where(F.col("cluster_id").isNotNull()).select(
+        "cluster_id", F.col("last_polled_at").alias("at"), F.lit(1).alias("nth"),
+        "run_id", F.lit(None).cast(kind).alias("error"))
+    last = running(errors.union(ends), "cluster_id", ["at", "nth"], ["error"], "max")
+    last = last.where("nth = 1").select(F.col("run_id").alias("of_run"), "error")
+    return (failed.join(last, F.col("run_id") == F.col("of_run"), "left")
+            .select("run_id", "job_id", "cluster_id", "last_polled_at",
+                    "last_result_state", "state_message",
+                    F.col("error.logged_at").alias("error_logged_at"),
+                    F.col("error.line").alias("error_line")))
+
+
+def cluster_load_timeline(job_runs: DataFrame) -> DataFrame:
+    """``cluster_id, from_at, to_at, runs``: the periods in which a cluster
+    carried the same number of runs, one or more."""
+    spans = (run_outcomes(job_runs).join(run_clusters(job_runs), "run_id")
+             .where("first_polled_at < last_polled_at"))
+    change = lambda at, n: spans.select("cluster_id", F.col(at).alias("from_at"),
+                                        F.lit(n).alias("runs"))
+    changes = (change("first_polled_at", 1).union(change("last_polled_at", -1))
+               .groupBy("cluster_id", "from_at").agg(F.sum("runs").alias("runs"))
+               .where("runs <> 0"))
+    load = running(changes, "cluster_id", ["from_at"], ["runs"])
+    # A period ends at the cluster's next change, in its own hour or a later one.
+    hour = F.date_trunc("hour", "from_at")
+    starts = changes.groupBy("cluster_id", hour.alias("hour")).agg(
+        F.min("from_at").alias("first"))
+    following = starts.select(
+        F.col("cluster_id").alias("of"), "hour",
+        F.lead("first").over(Window.partitionBy("cluster_id").orderBy("hour"))
+        .alias("following"))
+    same_hour = Window.partitionBy("cluster_id", "hour").orderBy("from_at")
+    return (load.withColumn("hour", hour)
+            .withColumn("next", F.lead("from_at").over(same_hour)).alias("l")
+            .join(following.alias("f"), (F.col("cluster_id") == F.col("of"))
+                  & (F.col("l.hour") == F.col("f.hour")))
+            .where("runs > 0")
+            .select("cluster_id", "from_at",
+                    F.coalesce("next", "following").alias("to_at"), "runs"))
+
+
 # ------------------------------------------------------ table bindings
 
 def _r(spark, d):
     return read_table(spark, d, "job_runs")
 
 
+def failed_run_last_error_query(spark: SparkSession, d: str) -> DataFrame:
+    return failed_run_last_error(
+        _r(spark, d), first_deliveries(read_table(spark, d, "driver_logs")))
+
+
+def cluster_load_timeline_query(spark: SparkSession, d: str) -> DataFrame:
+    return cluster_load_timeline(_r(spark, d))
+
+
 def run_outcomes_query(spark: SparkSession, d: str) -> DataFrame:
     return run_outcomes(_r(spark, d))
 

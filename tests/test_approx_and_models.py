@@ -144,11 +144,13 @@ def test_failure_model_learns_held_out(spark):
         label = 1.0 if errors >= 3 else 0.0
         rows.append((float(errors), label, float(i % 3), rnd.random(),
                      float(rnd.randint(1, 9)), float(rnd.randint(0, 23)),
-                     float(rnd.randint(0, 50)), float(rnd.randint(0, 3))))
+                     float(rnd.randint(0, 50)), float(rnd.randint(0, 3)),
+                     float(rnd.randint(0, 1))))
     df = spark.createDataFrame(rows, "early_errors double, label double, "
                                "max_runs double, prior_fail double, "
                                "prior_runs double, hour double, "
-                               "early_lines double, early_warns double")
+                               "early_lines double, early_warns double, "
+                               "last_failed double")
     train, test = df.randomSplit([0.7, 0.3], seed=3)
     model = models.fit_failure_model(train)
     pred = model.transform(test)
@@ -157,18 +159,45 @@ def test_failure_model_learns_held_out(spark):
 
 
 def test_anomaly_scores_brute_force(spark):
-    # Made-up log lines: one cluster with one noisy hour.
-    lines = []
-    for h in range(10):
-        n = 50 if h == 7 else 5
-        for i in range(n):
-            lines.append(("c1", dt.datetime(2026, 1, 1, h, i % 60),
-                          f"2026-01-01 {h:02d}:00:00 INFO app - tick {i}"))
+    # Made-up log lines: one cluster with a noisy and a silent hour.
+    counts = [5, 6, 4, 5, 0, 5, 7, 50, 5, 4]
+    lines = [("c1", dt.datetime(2026, 1, 1, h, i % 60),
+              f"2026-01-01 {h:02d}:00:00 INFO app - tick {i}")
+             for h, n in enumerate(counts) for i in range(n)]
     df = spark.createDataFrame(lines, "cluster_id string, logged_at timestamp_ntz, "
                                "line string")
-    got = {r.hour.hour: r.score for r in models.log_anomaly_scores(df).collect()}
-    counts = pd.Series([50 if h == 7 else 5 for h in range(10)], dtype=float)
-    z = ((counts - counts.mean()) / counts.std(ddof=0)).abs()
-    for h in range(10):
-        assert got[h] == pytest.approx(z[h])
-    assert max(got, key=got.get) == 7
+    got = {r.hour.hour: (r.lines, r.score) for r in
+           models.log_anomaly_scores(df).collect()}
+    assert [got[h][0] for h in range(10)] == counts
+    for h, n in enumerate(counts):
+        others = pd.Series(counts[:h] + counts[h + 1:], dtype=float)
+        spread = max(others.std(ddof=0), math.sqrt(max(others.mean(), 1.0)))
+        assert got[h][1] == pytest.approx(abs(n - others.mean()) / spread)
+    assert max(got, key=lambda h: got[h][1]) == 7
+
+
+def test_job_history_holds_only_runs_that_ended_before(spark):
+    rnd = random.Random(3)
+    start = dt.datetime(2026, 1, 1)
+    rows = []
+    for i in range(200):
+        begin = start + dt.timedelta(minutes=rnd.randint(0, 600))
+        rows.append((i, i % 3, begin, begin + dt.timedelta(minutes=rnd.randint(0, 90)),
+                     rnd.random() < 0.6))
+    df = spark.createDataFrame(rows, "run_id long, job_id long, first_polled_at "
+                               "timestamp_ntz, last_polled_at timestamp_ntz, "
+                               "succeeded boolean")
+    got = {r.run_id: (r.prior_runs, r.prior_failed, r.last_failed)
+           for r in models.job_history(df).collect()}
+    for run, job, begin, _, _ in rows:
+        ended = [(end, not ok) for _, j, _, end, ok in rows if j == job and end < begin]
+        assert got[run] == (len(ended), sum(failed for _, failed in ended),
+                            max(ended)[1] if ended else None)
+
+
+def test_held_out_failures_beat_the_jobs_own_rates(spark, sf):
+    rows = models.run_failure_holdout_query(spark, sf).collect()
+    assert len({r.run_id for r in rows}) == len(rows) > 0
+    error = lambda of: sum((of(r) - r.failed) ** 2 for r in rows) / len(rows)
+    assert error(lambda r: r.p_fail) <= error(lambda r: r.job_rate)
+
