@@ -16,6 +16,7 @@ from saldo.tables import read_table
 
 # A line: its words in lower case joined by one space, as two hashes.
 _LINE = ["h1", "h2"]
+_PLACE = ["doc_id", "version", "line_no"]
 
 # How a line came to a variant, and how those came to it that are within one
 # word of the line: a deletion meets a whole line, equal places meet.
@@ -47,21 +48,25 @@ def _hashes(tokens: Column) -> list[Column]:
 def _half_keys(tokens: Column) -> Column:
     """Keys of which two lines within one word of each other share one.
 
-    Of two such lines, call n the word count of the longer.  The differing
-    word lies in one half of the n places; the other half is the same in
-    both.  A line can be the longer one or one word short of it, so it has
-    keys for n and n + 1 words.
+    The differing word lies in one half of the longer line, so both lines
+    begin or end with the same words, up to half of the longer one's count.
+    That number of words is rounded down to a step (its three leading bits).
+    The longer line may have one word more than this one and so reach the
+    next step; a line just below a step has keys for both.
     """
+    def step(half: Column) -> Column:
+        bits = F.greatest(F.length(F.bin(half)) - 3, F.lit(0))
+        return (half - half % F.pow(F.lit(2), bits).cast("int")).cast("int")
+
+    def ends(w: Column, k: Column) -> list[Column]:
+        return [F.xxhash64(F.lit("head"), F.slice(w, F.lit(1), k)),
+                F.xxhash64(F.lit("tail"), F.slice(w, F.size(w) - k + 1, k))]
+
     def keys(w: Column) -> Column:
-        n = F.size(w)
-        out = []
-        for longer in (n, n + 1):
-            half = F.floor(longer / 2).cast("int")
-            rest = (longer - half).cast("int")
-            out += [F.xxhash64(F.lit("head"), longer, F.slice(w, 1, half)),
-                    F.xxhash64(F.lit("tail"), longer,
-                               F.slice(w, n - rest + 1, rest))]
-        return F.array(*out)
+        own = step(F.floor(F.size(w) / 2))
+        longer = step(F.floor((F.size(w) + 1) / 2))
+        return F.when(own == longer, F.array(*ends(w, own))).otherwise(
+            F.array(*ends(w, own), *ends(w, longer)))
     return bind(tokens, keys)
 
 
@@ -126,25 +131,25 @@ def within_one_word(a: Column, b: Column) -> Column:
     return (a == b) | bind((differs - 1).cast("int"), after)
 
 
-def _near_repeats(first: DataFrame, docs: DataFrame) -> DataFrame:
-    """Places of distinct lines that have an earlier line within one word.
+def _near_repeats(lines: DataFrame, docs: DataFrame) -> DataFrame:
+    """First places of distinct lines that have an earlier line within one word.
 
     Only lines that share half of their words with another distinct line can
     have one; only these emit their deletion variants.  The earliest line of
     each variant is found by a minimum, never by pairing the lines.
     """
-    halves = first.select("h1", "place", F.explode("halves").alias("half"))
-    shared = (halves.groupBy("half")
-              .agg(F.min("h1").alias("low"), F.max("h1").alias("high"))
-              .where("low <> high").select("half"))
-    suspects = halves.join(shared, "half", "left_semi").select("place.*").distinct()
-    suspects = materialize(ranked(materialize(suspects, "suspect_lines"), [],
-                                  ["no_id", "doc_id", "version", "line_no"], "nth"),
-                           "ranked_lines")
-    wanted = suspects.groupBy("doc_id", "version").agg(
+    halves = lines.select(*_LINE, "place", F.explode("halves").alias("half"))
+    shared = materialize(
+        halves.groupBy("half").agg(F.min("h1").alias("low"), F.max("h1").alias("high"))
+        .where("low <> high").select("half"), "shared_halves")
+    suspects = (halves.join(shared, "half", "left_semi").groupBy(*_LINE)
+                .agg(F.min("place").alias("place")).select("place.*"))
+    suspects = materialize(ranked(suspects, [], ["no_id", "doc_id", "version",
+                                                 "line_no"], "nth"), "suspect_lines")
+    wanted = materialize(suspects.groupBy("doc_id", "version").agg(
         F.collect_list(F.struct("line_no", "nth")).alias("wanted"))
-    wanted = wanted.select(F.col("doc_id").alias("id"), F.col("version").alias("v"),
-                           "wanted")
+        .select(F.col("doc_id").alias("id"), F.col("version").alias("v"), "wanted"),
+        "suspects_by_document")
     found_lines = bind(F.split("text", "\n"), lambda x: F.transform(
         "wanted", lambda w: F.struct(w["nth"].alias("nth"),
                                      F.get(x, w["line_no"]).alias("line"))))
@@ -168,7 +173,7 @@ def _near_repeats(first: DataFrame, docs: DataFrame) -> DataFrame:
     near = (found.join(lines, "nth").join(other, "earlier")
             .where(within_one_word(F.col("words"), F.col("earlier_words")))
             .select("nth").distinct())
-    return suspects.join(near, "nth", "left_semi")
+    return suspects.join(near, "nth", "left_semi").select(*_PLACE)
 
 
 def _same_document() -> Column:
@@ -189,37 +194,35 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 5,
     version = F.xxhash64(F.coalesce(F.col("text"), F.lit(""))).alias("version")
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"])
     keyed = docs.select("doc_id", "text", version, row.alias("__row"))
-    lines = _lines(keyed, min_words).select(
+    lines = materialize(_lines(keyed, min_words).select(
         _place().alias("place"), *_hashes(F.col("words")),
         F.when(F.size("words") >= near_words, _half_keys(F.col("words")))
-        .alias("halves"))
-    first = materialize(
-        lines.groupBy(*_LINE).agg(F.min("place").alias("place"),
-                                  F.first("halves").alias("halves")),
-        "first_lines")
-    near = _near_repeats(first, keyed.select("doc_id", "version", "text"))
-    kept = (first.select("place.*")
-            .join(near, ["doc_id", "version", "line_no"], "left_anti")
-            .groupBy("doc_id", "version")
-            .agg(F.collect_list("line_no").alias("kept")))
-    kept = kept.select(F.col("doc_id").alias("id"), F.col("version").alias("v"),
-                       "kept")
-    long = ("^[\\x20\\x09-\\x0D]*+(?:[^\\x20\\x09-\\x0D]++[\\x20\\x09-\\x0D]++)"
-            f"{{{min_words - 1}}}[^\\x20\\x09-\\x0D]")
-    short = lambda line: ~line.rlike(long)
+        .alias("halves")), "lines")
+    repeated = materialize(
+        lines.groupBy(*_LINE)
+        .agg(F.min("place").alias("first"), F.max("place").alias("last"))
+        .where("first <> last").drop("last"), "repeated_lines")
+    exact = (lines.join(repeated, _LINE).where("place <> first")
+             .select("place.*").select(*_PLACE))
+    near = _near_repeats(lines, keyed.select("doc_id", "version", "text"))
+    dropped = materialize(
+        exact.union(near).groupBy("doc_id", "version")
+        .agg(F.collect_set("line_no").alias("dropped"))
+        .select(F.col("doc_id").alias("id"), F.col("version").alias("v"), "dropped"),
+        "dropped_lines")
 
     def rebuilt(all_lines: Column) -> Column:
-        few = F.filter(F.sequence(F.lit(0), F.size(all_lines) - 1),
-                       lambda i: short(F.get(all_lines, i)))
-        stay = F.sort_array(F.concat(
-            few, F.coalesce(F.col("kept"), F.array().cast("array<int>"))))
-        return bind(stay, lambda s: F.struct(
-            F.array_join(F.transform(s, lambda i: F.get(all_lines, i)), "\n")
+        stay = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), "dropped")
+        left = F.array_join(F.transform(stay, lambda i: F.get(all_lines, i)), "\n")
+        return F.struct(
+            F.when(F.col("dropped").isNull(), F.col("text")).otherwise(left)
             .alias("text"),
             F.size(all_lines).cast("long").alias("n_lines"),
-            (F.size(all_lines) - F.size(s)).cast("long").alias("n_dropped")))
+            F.when(F.col("dropped").isNull(), 0).otherwise(F.size("dropped"))
+            .cast("long").alias("n_dropped"))
 
-    joined = keyed.join(kept, _same_document(), "left")
+    # Only documents that lose a line have a row in the table they are joined to.
+    joined = keyed.join(dropped, _same_document(), "left")
     done = joined.select("__row", F.when(F.col("text").isNotNull(), bind(
         F.split("text", "\n"), rebuilt)).alias("new"))
     out = {"text": F.col("new.text")}
