@@ -31,12 +31,15 @@ def _place() -> Column:
 
 
 def _lines(docs: DataFrame, min_words: int) -> DataFrame:
-    """The lines of at least ``min_words`` words with their words."""
-    text = F.coalesce(F.col("text"), F.lit(""))
+    """The lines of at least ``min_words`` words with their words.
+
+    The outer explode makes no filter on the exploded expression, which
+    would split every text again.
+    """
+    of_lines = F.transform(F.split(F.coalesce(F.col("text"), F.lit("")), "\n"),
+                           lambda line: words(F.lower(line)))
     return (docs.select("doc_id", "version",
-                        F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
-            .select("doc_id", "version", "line_no",
-                    words(F.lower("line")).alias("words"))
+                        F.posexplode_outer(of_lines).alias("line_no", "words"))
             .where(F.size("words") >= min_words))
 
 
@@ -154,11 +157,12 @@ def _near_repeats(lines: DataFrame, docs: DataFrame) -> DataFrame:
         "wanted", lambda w: F.struct(w["nth"].alias("nth"),
                                      F.get(x, w["line_no"]).alias("line"))))
     lines = materialize(
-        docs.join(wanted, _same_document()).select(F.explode(found_lines).alias("l"))
+        docs.join(wanted, _same_document())
+        .select(F.explode_outer(found_lines).alias("l"))
         .select("l.nth", words(F.lower("l.line")).alias("words"))
         .dropDuplicates(["nth"]), "suspect_words")
-    variants = lines.select("nth", F.explode(F.array_distinct(
-        _deletion_keys(F.col("words")))).alias("v")).select("nth", "v.*")
+    variants = lines.select("nth", F.explode_outer(
+        _deletion_keys(F.col("words"))).alias("v")).select("nth", "v.*")
     first_of = lambda how: F.min(F.when(F.col("how") == how, F.col("nth")))
     earliest = (variants.groupBy("variant")
                 .agg(*[first_of(how).alias(f"by_{how}") for how in _MEETS],
