@@ -161,8 +161,9 @@ def _near_repeats(lines: DataFrame, docs: DataFrame) -> DataFrame:
         .select(F.explode_outer(found_lines).alias("l"))
         .select("l.nth", words(F.lower("l.line")).alias("words"))
         .dropDuplicates(["nth"]), "suspect_words")
-    variants = lines.select("nth", F.explode_outer(
-        _deletion_keys(F.col("words"))).alias("v")).select("nth", "v.*")
+    variants = materialize(lines.select("nth", F.explode_outer(
+        _deletion_keys(F.col("words"))).alias("v")).select("nth", "v.*"),
+        "line_variants")
     first_of = lambda how: F.min(F.when(F.col("how") == how, F.col("nth")))
     earliest = (variants.groupBy("variant")
                 .agg(*[first_of(how).alias(f"by_{how}") for how in _MEETS],
