@@ -6,8 +6,12 @@ In every order, the rows next to a document are those that share the longest
 prefix with it, so a crowded region is searched at greater depth than a
 sparse one.  The most similar neighbour on either side becomes a candidate
 link.  Links are confirmed on the full shingle sets; linked documents form
-groups, transitively.  A second, wider search among the documents that have
-candidates looks for links between different groups only.
+groups, transitively.
+
+Candidate links also join documents into families.  Regions that hold several
+families are compared in full, so that a family is whole even where it is
+larger than what neighbours can see.  Inside a family, documents of different
+groups are compared on their full sets until no link is left to find.
 """
 
 from __future__ import annotations
@@ -28,7 +32,9 @@ HASHES = 96       # signature length; one byte of each minimum is kept
 ORDERS = 24       # sorted orders, each starting HASHES / ORDERS further on
 MIN_PREFIX = 3    # hashes that neighbours must share at least
 NEIGHBOURS = 16   # rows looked at on either side in each order
-WIDE = 128        # the same in the search for links between groups
+CROWD = 1000      # families of this size are first compared with their hubs
+BLOCK = 1 << 25   # bytes of documents that a task compares with each other
+ROW = 2048        # bytes that a document counts for besides its own
 # An estimate of the similarity strays by about 0.04; candidates may lie this
 # much under the threshold.
 SLACK = 0.18
@@ -69,50 +75,46 @@ def _sketches(width: int):
     return run
 
 
-def _sorted_neighbours(least_estimate: float, reach: int, all_between: bool):
+def _least_equal(percent: int) -> float:
+    """Equal hashes that a candidate link needs."""
+    estimate = percent / 100 - SLACK
+    return HASHES * (estimate + (1 - estimate) / 256)
+
+
+def _sorted_neighbours(least: float):
     """Links between rows that are near each other in sorted order.
 
-    Takes rows ``tree, signature, doc_id, group`` in order.  Neighbours
-    share the prefix and are of different groups.  Each row is linked to the
-    neighbour with the most equal hashes on each side, or to every similar
-    neighbour if ``all_between`` is set.
+    Takes rows ``tree, signature, doc_id`` in order.  Each row is linked to
+    the neighbour with the same prefix and the most equal hashes on each side.
     """
-    least = HASHES * (least_estimate + (1 - least_estimate) / 256)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
         for batch in batches:
-            tree, ids, group = (batch.column(i).to_numpy(zero_copy_only=False)
-                                for i in (0, 2, 3))
+            tree, ids = (batch.column(i).to_numpy(zero_copy_only=False)
+                         for i in (0, 2))
             sig = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint8)
-            rows = tree, sig.reshape(-1, HASHES), ids, group
+            rows = tree, sig.reshape(-1, HASHES), ids
             if held is not None:
                 rows = tuple(np.concatenate(x) for x in zip(held, rows))
-            tree, sig, ids, group = rows
-            held = tuple(x[-reach:] for x in rows)
+            tree, sig, ids = rows
+            held = tuple(x[-NEIGHBOURS:] for x in rows)
             n = len(ids)
             best = np.zeros((2, n), np.int64)
             partner = np.zeros((2, n), np.int64)
-            links = []
-            for step in range(1, min(reach, n - 1) + 1):
+            for step in range(1, min(NEIGHBOURS, n - 1) + 1):
                 a = np.flatnonzero(
-                    (tree[:-step] == tree[step:]) & (group[:-step] != group[step:])
+                    (tree[:-step] == tree[step:])
                     & (sig[:-step, :MIN_PREFIX] == sig[step:, :MIN_PREFIX]).all(1))
                 b = a + step
                 equal = np.count_nonzero(sig[a] == sig[b], axis=1)
-                if all_between:
-                    near = equal >= least
-                    links.append((a[near], b[near], equal[near]))
-                    continue
                 for side, x, y in ((0, a, b), (1, b, a)):
                     more = equal > best[side, x]
                     best[side, x[more]] = equal[more]
                     partner[side, x[more]] = y[more]
-            if not all_between:
-                side, x = np.nonzero(best >= least)
-                links.append((x, partner[side, x], best[side, x]))
-            if links:
-                a, b, equal = (np.concatenate(x) for x in zip(*links))
+            side, x = np.nonzero(best >= least)
+            if len(x):
+                a, b, equal = x, partner[side, x], best[side, x]
                 a, b = np.minimum(ids[a], ids[b]), np.maximum(ids[a], ids[b])
                 # Both ends often pick the same link, and so do several orders.
                 order = np.lexsort((b, a))
@@ -124,18 +126,17 @@ def _sorted_neighbours(least_estimate: float, reach: int, all_between: bool):
     return run
 
 
-def _candidates(distinct: DataFrame, percent: int, reach: int,
-                all_between: bool) -> DataFrame:
+def _candidates(distinct: DataFrame, percent: int) -> DataFrame:
     """Links ``a, b, equal`` found in the sorted orders of the signatures of
-    ``first_id, signature, group``."""
+    ``first_id, signature``."""
     turned = F.substring(F.concat("signature", "signature"),
                          F.col("tree") * (HASHES // ORDERS) + 1, F.lit(HASHES))
     rows = (distinct.select(
         F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))).alias("tree"),
-        "signature", "first_id", "group").withColumn("signature", turned))
+        "signature", "first_id").withColumn("signature", turned))
     return (rows.repartitionByRange("tree", "signature")
             .sortWithinPartitions("tree", "signature", "first_id")
-            .mapInArrow(_sorted_neighbours(percent / 100 - SLACK, reach, all_between),
+            .mapInArrow(_sorted_neighbours(_least_equal(percent)),
                         "a long, b long, equal long")
             .where("a < b").groupBy("a", "b").agg(F.max("equal").alias("equal")))
 
@@ -175,6 +176,160 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         _similar(percent), "a long, b long")
 
 
+def _alike(least: float):
+    """Rows whose signatures have enough hashes in common with a row's."""
+    def prepared(values: list[bytes]):
+        signatures = np.frombuffer(b"".join(values), np.uint8).reshape(-1, HASHES)
+        return lambda x: np.count_nonzero(signatures == signatures[x], axis=1) >= least
+    return prepared
+
+
+def _overlapping(percent: int):
+    """Rows whose full sets are similar to a row's."""
+    def prepared(values: list[bytes]):
+        sizes = np.array([len(v) // 8 for v in values])
+        starts = np.cumsum(sizes) - sizes
+        distinct, codes = np.unique(np.frombuffer(b"".join(values), np.uint64),
+                                    return_inverse=True)
+        own = np.zeros(len(distinct), np.int32)
+
+        def similar(x: int) -> np.ndarray:
+            mine = codes[starts[x]:starts[x] + sizes[x]]
+            own[mine] = 1
+            both = np.add.reduceat(own[codes], starts).astype(np.int64)
+            own[mine] = 0
+            return 100 * both >= percent * (sizes + sizes[x] - both)
+        return similar
+    return prepared
+
+
+def _joining_links(prepared):
+    """Links that join the groups of a block; at most one less than groups.
+
+    Every row outside the largest group is compared with all rows, unless
+    links found before have joined it to that group.
+    """
+    def run(block: pa.Table) -> pa.Table:
+        block = block.sort_by("id")
+        ids = block["id"].to_numpy()
+        _, group = np.unique(block["group"].to_numpy(), return_inverse=True)
+        similar = prepared(block["value"].to_pylist())
+        main = int(np.argmax(group == np.bincount(group).argmax()))
+        links = []
+        for x in np.flatnonzero(group != group[main]):
+            if group[x] == group[main]:
+                continue
+            found = np.flatnonzero(similar(x) & (group != group[x]))
+            joined, first = np.unique(group[found], return_index=True)
+            links += [(ids[x], ids[y]) for y in found[first]]
+            if len(joined):
+                group[np.isin(group, joined)] = group[x]
+        a, b = np.array(links, np.int64).reshape(-1, 2).T
+        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+    return run
+
+
+def _links_between_groups(rows: DataFrame, prepared) -> DataFrame:
+    """Links ``a, b`` that join groups of the same cell, from a full comparison.
+
+    ``rows`` (a stored table) holds ``cell, group, id, value``.  Rows of a
+    cell's largest group are not compared with each other.  A large cell is
+    cut into blocks so that each other row still meets every row in one.
+    """
+    weight = F.octet_length("value") + ROW
+    blocks = lambda size: F.ceil(size / BLOCK).cast("int")
+    cells = (rows.groupBy("cell", "group").agg(F.sum(weight).alias("size"))
+             .groupBy("cell").agg(F.sum("size").alias("all"),
+                                  F.max(F.struct("size", "group")).alias("main"))
+             .where("main.size < all")
+             .select("cell", F.col("main.group").alias("main"),
+                     blocks(F.col("all")).alias("n_all"),
+                     blocks(F.col("all") - F.col("main.size")).alias("n_other")))
+    place = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
+    key = lambda i, j: F.struct(i.alias("i"), j.alias("j"))
+    numbers = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
+    as_any = F.transform(numbers("n_other"), lambda i: key(i, place("n_all")))
+    as_other = F.transform(numbers("n_all"), lambda j: key(place("n_other"), j))
+    keys = F.when(F.col("group") == F.col("main"), as_any).otherwise(
+        F.array_union(as_any, as_other))
+    return (rows.join(cells, "cell")
+            .select("cell", F.explode(keys).alias("key"), "group", "id", "value")
+            .groupBy("cell", "key.i", "key.j")
+            .applyInArrow(_joining_links(prepared), "a long, b long"))
+
+
+def _families(distinct: DataFrame, links: DataFrame, percent: int) -> DataFrame:
+    """``node, family`` of all documents with a candidate link.
+
+    Similar documents share the start of at least one order.  Documents that
+    do, but that candidate links don't connect, are compared in full.
+    """
+    near = materialize(components_of_pairs(links), "near_links")
+    start = F.substring("signature", F.col("tree") * (HASHES // ORDERS) + 1,
+                        F.lit(MIN_PREFIX))
+    rows = (distinct.join(near, F.col("first_id") == F.col("node"), "left")
+            .select(F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))).alias("tree"),
+                    F.coalesce("component", "first_id").alias("group"),
+                    F.col("first_id").alias("id"), "signature")
+            .withColumn("cell", F.xxhash64("tree", start)))
+    # Two rows alone have been compared as neighbours.
+    mixed_cells = materialize(
+        rows.groupBy("cell").agg(F.count(F.lit(1)).alias("n"), F.min("group").alias("g"),
+                                 F.max("group").alias("h"))
+        .where("n > 2 and g < h").select("cell"), "mixed_cells")
+    rows = materialize(rows.join(mixed_cells, "cell", "left_semi").select(
+        "cell", "group", "id", F.col("signature").alias("value")), "mixed_regions")
+    more = _links_between_groups(rows, _alike(_least_equal(percent)))
+    return materialize(components_of_pairs(
+        near.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
+        .withColumnRenamed("component", "family"), "families")
+
+
+def _members(families: DataFrame, links: DataFrame, least: int) -> DataFrame:
+    """``cell, group, id`` of the families with at least ``least`` documents
+    that confirmed links leave in several groups."""
+    group = components_of_pairs(links)
+    members = materialize(families.join(group, "node", "left").select(
+        F.col("family").alias("cell"), F.coalesce("component", "node").alias("group"),
+        F.col("node").alias("id")), "members")
+    split = (members.groupBy("cell").agg(
+        F.count(F.lit(1)).alias("n"), F.min("group").alias("g"), F.max("group").alias("h"))
+        .where((F.col("n") >= least) & (F.col("g") < F.col("h"))).select("cell"))
+    return materialize(members.join(split, "cell", "left_semi"), "split_families")
+
+
+def _all_links(families: DataFrame, links: DataFrame, sets: DataFrame,
+               percent: int) -> DataFrame:
+    """Confirmed links that connect all similar documents of each family.
+
+    In a crowd, many copies resemble one document but not each other.  That
+    document has the most links, so all others are compared with it first,
+    then with the next, as long as this finds links.  What is left in
+    different groups is compared in full.
+    """
+    tried = links.select(F.col("a").alias("id")).limit(0)
+    while not (crowds := _members(families, links, CROWD)).isEmpty():
+        degree = (links.select(F.explode(F.array("a", "b")).alias("id"))
+                  .groupBy("id").agg(F.count(F.lit(1)).alias("degree")))
+        hubs = materialize(
+            crowds.join(degree, "id").join(tried, "id", "left_anti").groupBy("cell")
+            .agg(F.max(F.struct("degree", "id", "group")).alias("hub"))
+            .select("cell", "hub.id", F.col("hub.group").alias("own")), "hubs")
+        pairs = (crowds.join(hubs.withColumnRenamed("id", "hub"), "cell")
+                 .where("group <> own")
+                 .select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")))
+        found = materialize(_confirmed(pairs, sets, percent), "hub_links")
+        if found.isEmpty():
+            break
+        links, tried = links.union(found), tried.union(hubs.select("id"))
+    # Two documents alone have been compared as candidates.
+    rows = materialize(_members(families, links, 3).join(
+        sets.select(F.col("doc_id").alias("id"), F.col("shingles").alias("value")), "id")
+        .select("cell", "group", "id", "value"), "split_sets")
+    return materialize(links.union(_links_between_groups(rows, _overlapping(percent))),
+                       "all_links")
+
+
 def near_duplicate_groups(docs: DataFrame, width: int = 5,
                           similarity_percent: int = 80) -> DataFrame:
     """Every document with its group of near-duplicates.
@@ -190,7 +345,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5,
 
     Documents with equal sets are reduced to the least id before the search,
     so groups of exact copies cost one row each.  Each document is first
-    checked against its most similar candidate; further candidates are only
+    checked against its most similar candidate; others of its family are only
     checked where they would join different groups.
     """
     sketches = materialize(
@@ -202,13 +357,11 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5,
         .agg(F.min("doc_id").alias("first_id"),
              F.first("signature").alias("signature")), "distinct_sets")
 
-    links = materialize(
-        _candidates(distinct.withColumn("group", F.col("first_id")),
-                    similarity_percent, NEIGHBOURS, False), "candidate_links")
+    links = materialize(_candidates(distinct, similarity_percent), "candidate_links")
+    families = _families(distinct, links, similarity_percent)
 
     ends = links.select("a", "b", "equal").union(links.select("b", "a", "equal"))
-    wanted = materialize(ends.select(F.col("a").alias("doc_id")).distinct(),
-                         "linked_ids")
+    wanted = families.select(F.col("node").alias("doc_id"))
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     sets = materialize(texts.join(wanted, "doc_id", "left_semi")
                        .mapInArrow(_shingle_sets(width),
@@ -221,27 +374,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5,
                              F.greatest("a", "b").alias("b")).distinct()
     sure = materialize(_confirmed(nearest, sets, similarity_percent), "links")
 
-    def between_groups(candidates: DataFrame, confirmed: DataFrame) -> DataFrame:
-        """Untested candidates whose ends are not connected yet."""
-        group = materialize(components_of_pairs(confirmed), "groups")
-        side = lambda c: group.select(F.col("node").alias(c),
-                                      F.col("component").alias(f"group_{c}"))
-        return (candidates.join(side("a"), "a", "left").join(side("b"), "b", "left")
-                .where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b"))
-                .select("a", "b"))
-
-    open_ = between_groups(links.join(nearest, ["a", "b"], "left_anti"), sure)
-    sure = materialize(sure.union(_confirmed(open_, sets, similarity_percent)),
-                       "more_links")
-    group = materialize(components_of_pairs(sure), "groups")
-    linked = (distinct.join(wanted, F.col("first_id") == F.col("doc_id"), "left_semi")
-              .join(group, F.col("first_id") == F.col("node"), "left")
-              .withColumn("group", F.coalesce("component", "first_id")))
-    wide = (_candidates(linked, similarity_percent, WIDE, True)
-            .join(links, ["a", "b"], "left_anti"))
-    sure = materialize(sure.union(_confirmed(wide, sets, similarity_percent)),
-                       "all_links")
-    joined = components_of_pairs(sure)
+    joined = components_of_pairs(_all_links(families, sure, sets, similarity_percent))
 
     component = distinct.join(joined, F.col("first_id") == F.col("node"), "left")
     component = component.select(

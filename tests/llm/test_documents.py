@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from saldo.llm import near_duplicates
 from saldo.llm.common import ranked
 from saldo.llm.lines import drop_repeated_lines, keep_fresh_lines
 from saldo.llm.mixing import mix, repeat_to_targets
@@ -139,6 +140,24 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert {r.doc_id: r.component_id for r in got} == dict(enumerate(group))
 
 
+@pytest.mark.parametrize("crowd, block", [(1000, 1 << 25), (1 << 30, 1 << 21)])
+def test_copies_that_only_resemble_their_original_are_found(
+        spark, monkeypatch, crowd, block):
+    monkeypatch.setattr(near_duplicates, "CROWD", crowd)
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
+    rng = random.Random(11)
+    base = [f"w{i}" for i in range(100)]
+    texts = [" ".join(base)]
+    for copy in range(3000):  # 90 of 110 words shared with the original
+        words = list(base)
+        for at in rng.sample(range(100), 10):
+            words[at] = f"c{copy}x{at}"
+        texts.append(" ".join(words))
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = near_duplicate_groups(rows, width=1)
+    assert got.where("component_id = 0").count() == len(texts)
+
+
 def test_mix_meets_targets_without_repeating_too_often(spark):
     rows = [(i, "w " * (i % 40 + 1), "abc"[(i % 10) % 3]) for i in range(3000)]
     rows += [(5000, "w", "tiny"), (5001, None, None)]
