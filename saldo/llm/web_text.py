@@ -50,11 +50,12 @@ _MARKS = re.compile(r"(?:^|\s)(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([
                     re.I)
 
 
-def _is_surrounding(tag: str, attributes: str, in_article: bool) -> bool:
-    if tag in ASIDE or tag == "header" and not in_article:
-        return True
-    return any(word in SURROUNDING for m in _MARKS.finditer(attributes)
-               for word in re.split(r"[^a-z]+", (m[2] or m[3] or m[4] or "").lower()))
+def _is_marked(attributes: str) -> bool:
+    """Whether a class, id or role is made up of words for surroundings only:
+    ``cookie-notice`` is, ``has-sidebar`` describes the layout."""
+    return any(SURROUNDING.issuperset(re.findall("[a-z]+", name) or [""])
+               for m in _MARKS.finditer(attributes)
+               for name in (m[2] or m[3] or m[4] or "").lower().split())
 
 
 class Page:
@@ -63,10 +64,12 @@ class Page:
 
     def __init__(self, source: str):
         self.tag, self.parent, self.whole = ["body"], [-1], [False]
+        self.marked = [False]
         self.chars, self.link_chars = [0], [0]
         self.tags, self.link_tags = [1], [0]
         self.texts: list[tuple[int, int, str]] = []  # element, block, text
         self._read(source)
+        self._drop_marked()
 
     def _read(self, source: str) -> None:
         # Open elements: tag, block element, whether it is surroundings.
@@ -118,20 +121,50 @@ class Page:
                 self.link_tags[element] += tag == "a"
             if tag in EMPTY:
                 continue
-            hidden = hidden or _is_surrounding(tag, found[3], self.whole[element])
-            if tag not in INLINE and not hidden:
-                element = self._add(tag, element)
+            hidden = (hidden or tag in ASIDE
+                      or tag == "header" and not self.whole[element])
+            marked = not hidden and _is_marked(found[3])
+            if marked or tag not in INLINE and not hidden:
+                element = self._add(tag, element, marked)
             stack.append((tag, element, hidden))
             links += tag == "a"
 
-    def _add(self, tag: str, parent: int) -> int:
+    def _add(self, tag: str, parent: int, marked: bool) -> int:
         self.tag.append(tag)
         self.parent.append(parent)
+        self.marked.append(marked)
         self.whole.append(self.whole[parent] or tag in ("article", "main"))
         for counts in (self.chars, self.link_chars, self.tags, self.link_tags):
             counts.append(0)
         return len(self.tag) - 1
 
+    def _drop_marked(self) -> None:
+        """Empty the elements marked as surroundings, with all they hold.
+
+        One that holds an article or most of the page's text stays: its name
+        must mean something else.  An article that is marked itself, such as a
+        reader's comment, is no reason to keep what surrounds it.  Beside or
+        inside an article, an advertisement can be longer than a short text, so
+        there only an element with nearly all text stays.
+        """
+        if not any(self.marked):
+            return
+        n = len(self.tag)
+        chars = list(self.chars)
+        holds = [tag == "main" or tag == "article" and not marked
+                 for tag, marked in zip(self.tag, self.marked)]
+        for i in range(n - 1, 0, -1):
+            chars[self.parent[i]] += chars[i]
+            holds[self.parent[i]] |= holds[i]
+        most = (0.9 if holds[0] else 0.5) * chars[0]
+        gone = [False] * n
+        for i in range(1, n):
+            gone[i] = gone[self.parent[i]] or (
+                self.marked[i] and not holds[i] and chars[i] <= most)
+            if gone[i]:
+                self.chars[i] = self.link_chars[i] = self.tags[i] = self.link_tags[i] = 0
+        self.texts = [t for t in self.texts if not gone[t[0]]]
+
     @staticmethod
     def _close_implied(stack: list[tuple], tag: str) -> int:
         """End elements that the tag ends implicitly; returns links ended."""

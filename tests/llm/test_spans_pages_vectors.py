@@ -80,6 +80,17 @@ def test_page_texts(spark):
     assert Page("just <i>text</i>").main_text() == "just text"
 
 
+def test_layout_names_do_not_drop_the_article():
+    aside = '<div class="sidebar"><p>Elsewhere on this site.</p></div>'
+    text = "A long enough paragraph of the story itself."
+    for opening, closing in (('<div class="content has-sidebar">', "</div>"),
+                             ('<article class="post comments-open">', "</article>"),
+                             ('<div id="widget"><article>', "</article></div>"),
+                             ('<div class="social">', "</div>")):
+        page = f"<body>{opening}<p>{text}</p><p>{text}</p>{closing}{aside}</body>"
+        assert Page(page).main_text() == f"{text}\n{text}"
+
+
 def test_plan_fills_sequences_without_overlap():
     rng = random.Random(2)
     for capacity in (10, 64):
