@@ -3,8 +3,8 @@
 Every block element of a page gets a density: characters per tag, lowered by
 the share that stands in links.  The element whose children have the highest
 densities in sum holds the article.  An enclosing ``article`` or ``main`` is
-taken whole; otherwise, other parts join if they are as dense as the thinnest
-element between the body and the article.
+taken whole; otherwise, every part of the page that is as dense as the thinnest
+element between the body and that element adds its own densest part.
 """
 
 from __future__ import annotations
@@ -197,6 +197,22 @@ class Page:
             out.append(chars / tags * math.log(max(value, 1)) / max(math.log(base), 1))
         return out
 
+    def _take_dense(self, taken: list[bool], best: int, density: list[float],
+                    sums: list[float], threshold: float) -> None:
+        """Mark the densest part of each branch that reaches the threshold, and
+        dense neighbours of the best element as a whole."""
+        densest = list(range(len(density)))
+        for i in range(len(density) - 1, 0, -1):
+            above = self.parent[i]
+            if sums[densest[i]] > sums[densest[above]]:
+                densest[above] = densest[i]
+        reached = [density[0] >= threshold] + [False] * (len(density) - 1)
+        for i in range(1, len(density)):
+            above = self.parent[i]
+            reached[i] = reached[above] and density[i] >= threshold
+            if reached[i]:
+                taken[i if above == self.parent[best] else densest[i]] = True
+
     def main_text(self) -> str:
         """Blocks of the article, one per line."""
         density = self.densities()
@@ -212,10 +228,10 @@ class Page:
             i = self.parent[i]
         taken = [False] * len(density)
         taken[best] = True
+        if not self.whole[best] and threshold > 0:
+            self._take_dense(taken, best, density, sums, threshold)
         for i in range(1, len(density)):
-            above = self.parent[i]
-            taken[i] |= taken[above] or (not self.whole[best] and above == self.parent[best]
-                                         and density[i] >= threshold > 0)
+            taken[i] |= taken[self.parent[i]]
         blocks: dict[int, list[str]] = {}
         for element, block, text in self.texts:
             if taken[element]:

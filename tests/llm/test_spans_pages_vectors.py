@@ -91,6 +91,15 @@ def test_layout_names_do_not_drop_the_article():
         assert Page(page).main_text() == f"{text}\n{text}"
 
 
+def test_sections_in_wrappers_of_their_own_are_all_taken():
+    parts = [[f"Paragraph {i} of part {part}, with enough words to count."
+              for i in range(2 + part)] for part in range(3)]
+    page = "<ul><li><a href=/>Home</a><li><a href=/b>More</a></ul>" + "".join(
+        "<section><div class=container>" + "".join(f"<p>{p}</p>" for p in part)
+        + "</div></section>" for part in parts)
+    assert Page(page).main_text() == "\n".join(p for part in parts for p in part)
+
+
 def test_plan_fills_sequences_without_overlap():
     rng = random.Random(2)
     for capacity in (10, 64):
