@@ -11,6 +11,7 @@ Spark ranks the pieces of each length and looks their places up in the plan.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 from collections.abc import Iterator
@@ -39,8 +40,10 @@ def _encoders(ranks_path: str) -> tuple:
     with open(ranks_path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank)
                  for token, rank in map(bytes.split, lines)}
+    with open(os.path.splitext(ranks_path)[0] + ".json", encoding="utf-8") as file:
+        added = {t["content"]: t["id"] for t in json.load(file)["added_tokens"]}
     return tuple(tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=ranks,
-                                   special_tokens={})
+                                   special_tokens=added)
                  for name, pattern in (("runs", _PATTERN),
                                        ("single", _PATTERN_SINGLE_SPACES)))
 
@@ -56,7 +59,8 @@ def _cut(ranks_path: str, capacity: int):
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 text = text.as_py() or ""
                 encoder = runs if has_run(text) else single
-                ids = np.array(encoder.encode_ordinary(text) + [END_ID], "<u4")
+                ids = np.array(encoder.encode(text, allowed_special="all")
+                               + [END_ID], "<u4")
                 start, end = 0, (len(ids) - 1) % capacity + 1
                 piece = 0
                 while start < len(ids):
@@ -82,8 +86,9 @@ def token_pieces(docs: DataFrame, ranks_path: str, capacity: int = CAPACITY
     """The token ids of each document, cut where it exceeds a sequence.
 
     ``ranks_path`` names a byte-level vocabulary with one token and rank per
-    line, readable on every executor.  An end id follows each text; a null
-    text counts as empty.  All pieces but the first of a longer document are
+    line, readable on every executor; the ``.json`` file of the same name
+    beside it lists the added tokens, which are never split.  An end id follows
+    each text; a null text counts as empty.  All pieces but the first of a longer document are
     full.  Returns ``doc_id, piece, start, length, ids``, the ids as
     little-endian 32-bit numbers.
     """

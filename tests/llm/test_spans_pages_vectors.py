@@ -7,6 +7,7 @@ import re
 
 import numpy as np
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from saldo.llm.neighbours import nearest
 from saldo.llm.packing import pack_documents, plan, token_pieces
@@ -146,6 +147,17 @@ def test_packed_ids_decode_to_the_texts(spark):
     assert len(packed) == len(pieces)
 
 
+def test_added_tokens_get_their_own_id(spark):
+    folder = os.environ["TOKENIZER_DIR"]
+    full = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    texts = ["a <|endoftext|> b", "<|endoftext|><|endoftext|>", "x  <|endoftext|>\n\n y",
+             "<|endoftext |>"]
+    table = spark.createDataFrame(list(enumerate(texts)), TEXTS)
+    pieces = token_pieces(table, os.path.join(folder, "byte_bpe_50k.tiktoken")).collect()
+    got = {p.doc_id: np.frombuffer(p.ids, "<u4")[:-1].tolist() for p in pieces}
+    assert got == {i: full.encode(t).ids for i, t in enumerate(texts)}
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(4)
     v = rng.normal(size=(600, 16))
