@@ -34,7 +34,7 @@ _PATTERN = _PARTS + r"|\s+(?!\S)|\s+"
 _PATTERN_SINGLE_SPACES = _PARTS + r"|\s+"
 
 
-def _encoders(ranks_path: str) -> tuple:
+def byte_encoders(ranks_path: str) -> tuple:
     import tiktoken
 
     with open(ranks_path, "rb") as lines:
@@ -51,7 +51,7 @@ def _encoders(ranks_path: str) -> tuple:
 def _cut(ranks_path: str, capacity: int):
     """Pieces of at most ``capacity`` token ids of each text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        runs, single = _encoders(ranks_path)
+        runs, single = byte_encoders(ranks_path)
         has_run = re.compile(r"\s\s").search
         names = ["doc_id", "piece", "start", "length", "ids"]
         for batch in batches:
