@@ -154,20 +154,21 @@ def learn(docs: DataFrame, labels: DataFrame, usable: Column,
           max_sample: int = MAX_SAMPLE, max_length: int = MAX_LENGTH) -> Network:
     """Fit a network to ``text`` of documents and ``quality`` of their labels.
 
-    The driver trains on at most ``max_sample`` texts of at most
-    ``max_length`` characters, drawn by a hash of ``doc_id`` among the labelled
-    rows that ``usable`` (over ``doc_id``) admits.  Rows without a text count as
-    empty; rows without a quality are left out.
+    The driver trains on at most ``max_sample`` labelled documents, drawn by a hash
+    of ``doc_id`` among the labels that ``usable`` (over ``doc_id``) admits, less
+    those of over ``max_length`` characters.  A null text counts as empty; rows
+    without a quality are left out.  The draw is bounded, so it is broadcast.
     """
-    known = labels.where(usable & F.col("quality").isNotNull()).select(
-        F.col("doc_id").alias("__id"), (F.col("quality") == 1).alias("__good"))
+    drawn = (labels.where(usable & F.col("quality").isNotNull())
+             .select(F.col("doc_id").alias("__id"), (F.col("quality") == 1).alias("__good"))
+             .orderBy(F.xxhash64("__id"), "__id", "__good").limit(max_sample))
     text = F.coalesce(F.col("text"), F.lit(""))
     rows = (docs.select("doc_id", text.alias("text"))
+            .join(F.broadcast(drawn), F.col("doc_id") == F.col("__id"))
             .where(F.length("text") <= max_length)
-            .join(known, F.col("doc_id") == F.col("__id"))
-            .orderBy(F.xxhash64("doc_id"), "doc_id", F.xxhash64("text"), "__good")
-            .limit(max_sample).select("text", "__good").collect())
-    return fit([r[0] for r in rows], [r[1] for r in rows])
+            .select("doc_id", "text", "__good").collect())
+    rows = sorted(rows)   # the same network whatever the order of arrival
+    return fit([r[1] for r in rows], [r[2] for r in rows])
 
 
 def _scores(net: Network):
