@@ -75,6 +75,52 @@ def customer_snapshot_upsert(clientes: DataFrame,
     return upsert_by_key(target, source, "id", cols)
 
 
+def name_keys(clientes: DataFrame) -> DataFrame:
+    """``id, key``: the normalised names of every usable id, each once.
+
+    Each distinct spelling is normalised once; empty names are left out.
+    """
+    names = usable_ids(clientes).select("id", "nombre").distinct()
+    words = (names.select("nombre").distinct()
+             .withColumn("key", normalize_name("nombre"))
+             .where(F.col("key").isNotNull() & (F.col("key") != "")))
+    return names.join(words, "nombre").select("id", "key").distinct()
+
+
+def customer_name_near_matches(clientes: DataFrame) -> DataFrame:
+    """Pairs of name keys one inserted, deleted or replaced character apart.
+
+    Each name is keyed by what is left when one character is taken out.  Two
+    names that differ by a replaced character leave the same at the same place;
+    one with an inserted character leaves the other name whole.  So an equi-join
+    of hashed keys finds all pairs, and the edit distance confirms them.  Swapped
+    characters are two changes.  ``ids_a`` and ``ids_b`` count the ids that have
+    carried each name.
+    """
+    path = scratch_path(clientes.sparkSession, "name_keys")
+    (name_keys(clientes).groupBy("key").agg(F.count(F.lit(1)).alias("ids"))
+     .withColumn("name", F.xxhash64("key")).write.parquet(path))
+    names = clientes.sparkSession.read.parquet(path)
+    left_out = F.transform(
+        F.sequence(F.lit(1), F.char_length("key")), lambda i: F.struct(
+            i.alias("place"), F.xxhash64(F.concat(
+                F.left("key", i - 1), F.substr("key", i + 1))).alias("rest")))
+    cut = names.select("name", F.explode(left_out).alias("c")).select("name", "c.*")
+    replaced = cut.alias("a").join(cut.alias("b"), ["place", "rest"]).where(
+        "a.name < b.name").select(F.col("a.name").alias("n1"), F.col("b.name").alias("n2"))
+    inserted = cut.join(names.select(F.col("name").alias("n2")),
+                        F.col("rest") == F.col("n2")).select(F.col("name").alias("n1"), "n2")
+    one, two = (names.select(F.col("name").alias(n), F.col("key").alias(f"k{n}"),
+                             F.col("ids").alias(f"i{n}")) for n in ("n1", "n2"))
+    pairs = (replaced.union(inserted).distinct().join(one, "n1").join(two, "n2")
+             .where(F.levenshtein("kn1", "kn2", 1) == 1))
+    first = F.col("kn1") < F.col("kn2")
+    return pairs.select(
+        F.least("kn1", "kn2").alias("name_a"), F.greatest("kn1", "kn2").alias("name_b"),
+        F.when(first, F.col("in1")).otherwise(F.col("in2")).alias("ids_a"),
+        F.when(first, F.col("in2")).otherwise(F.col("in1")).alias("ids_b"))
+
+
 def customer_duplicate_groups(clientes: DataFrame) -> DataFrame:
     """Ids linked through a shared normalised name, grouped transitively.
 
@@ -83,14 +129,8 @@ def customer_duplicate_groups(clientes: DataFrame) -> DataFrame:
     enumerated).  Output: ``id, group_id`` (least id), ``group_size`` for
     groups of two or more ids.
     """
-    names = usable_ids(clientes).select("id", "nombre").distinct()
-    # Normalise each distinct spelling once, then join the keys back.
-    words = (names.select("nombre").distinct()
-             .withColumn("key", normalize_name("nombre"))
-             .where(F.col("key").isNotNull() & (F.col("key") != "")))
-    edges = (names.join(words, "nombre")
-             .select(F.col("id").alias("node"), F.col("key").alias("link"))
-             .distinct())
+    edges = name_keys(clientes).select(F.col("id").alias("node"),
+                                       F.col("key").alias("link"))
     comp = connected_components(edges)
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
     return (comp.join(sizes, "component")
@@ -127,6 +167,11 @@ def customer_duplicate_groups_query(spark: SparkSession, data_dir: str
     return customer_duplicate_groups(_c(spark, data_dir))
 
 
+def customer_name_near_matches_query(spark: SparkSession, data_dir: str
+                                     ) -> DataFrame:
+    return customer_name_near_matches(_c(spark, data_dir))
+
+
 # ------------------------------------------------------ SQL of the results
 
 _DISTINCT_ROWS = """(SELECT DISTINCT id, nombre, edad, actualizado FROM clientes

@@ -12,7 +12,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from saldo.functions.amounts import valid_amount
@@ -22,10 +22,11 @@ from saldo.operators.running import running
 from saldo.plans.customers import customer_latest_record
 from saldo.plans.logs import first_deliveries
 from saldo.plans.runs import run_clusters, run_outcomes
+from saldo.plans.sales import customer_revenue
 from saldo.session import scratch_path
 from saldo.tables import read_table
 
-SEGMENTS = 4
+SEGMENTS = 3
 EARLY_LOG_S = 600
 ANOMALY_Z = 3.0
 
@@ -34,7 +35,7 @@ ANOMALY_Z = 3.0
 
 def customer_features(ventas: DataFrame, clientes: DataFrame) -> DataFrame:
     """Per customer id: spend, purchases, distinct products, average ticket
-    and latest age (impossible ages treated as unknown)."""
+    and latest age (unknown if impossible or without a customer record)."""
     per_id = (ventas.where(F.col("cliente_id").isNotNull())
               .groupBy(F.col("cliente_id").alias("id")).agg(
                   F.coalesce(F.sum(valid_amount("monto")), F.lit(0.0))
@@ -43,7 +44,7 @@ def customer_features(ventas: DataFrame, clientes: DataFrame) -> DataFrame:
                   F.count_distinct(F.lower(F.trim("producto")))
                   .alias("products")))
     latest = customer_latest_record(clientes).select("id", "edad")
-    j = per_id.join(latest, "id")
+    j = per_id.join(latest, "id", "left")
     age = F.when((F.col("edad") >= 0) & (F.col("edad") <= 119),
                  F.col("edad").cast("double"))
     return j.select("id", "spend", "purchases", "products", "edad",
@@ -51,29 +52,69 @@ def customer_features(ventas: DataFrame, clientes: DataFrame) -> DataFrame:
                     (F.col("spend") / F.col("purchases")).alias("ticket"))
 
 
-def customer_spend_segments(ventas: DataFrame, clientes: DataFrame,
-                            k: int = SEGMENTS, seed: int = 11) -> DataFrame:
-    """K-means segments over standardised log spend, log purchases, product
-    mix and age (unknown ages imputed with the mean)."""
-    f = customer_features(ventas, clientes)
-    mean_age = f.agg(F.avg("age")).scalar()
-    x = f.select(
-        "*",
+# What counts when customers are compared: how much they spend, above all.
+SEGMENT_WEIGHTS = {"spend": 1.0, "purchases": 0.3, "mix": 0.1, "age": 0.1}
+
+
+def _segmented(features: DataFrame, learn: Column, k: int, seed: int) -> DataFrame:
+    """Add ``segment`` to every customer, learned from those that ``learn`` picks.
+
+    Amounts and counts are compared by their logarithms, less their median, over
+    their usual range.  The outermost twentieth on either side counts as the
+    bound, so that no few extremes form a segment.
+    """
+    names = [f"f_{name}" for name in SEGMENT_WEIGHTS]
+    x = features.select(
+        *features.columns, learn.alias("__learn"),
         F.log1p(F.greatest(F.col("spend"), F.lit(0.0))).alias("f_spend"),
         F.log1p("purchases").alias("f_purchases"),
         (F.col("products") / F.col("purchases")).alias("f_mix"),
-        F.coalesce(F.col("age"), mean_age, F.lit(0.0)).alias("f_age"))
-    pipe = Pipeline(stages=[
-        VectorAssembler(inputCols=["f_spend", "f_purchases", "f_mix", "f_age"],
-                        outputCol="raw"),
-        StandardScaler(inputCol="raw", outputCol="features", withMean=True,
-                       withStd=True),
-        KMeans(k=k, seed=seed, featuresCol="features",
-               predictionCol="segment")])
-    model = pipe.fit(x)
-    return model.transform(x).select(
-        "id", "spend", "purchases", "products", "edad",
-        F.col("segment").cast("int").alias("segment"))
+        F.col("age").alias("f_age"))
+    bounds = x.where("__learn").agg(*[
+        F.percentile_approx(c, [0.05, 0.5, 0.95], 10_000).alias(c) for c in names]).first()
+    scaled = []
+    for c, weight in zip(names, SEGMENT_WEIGHTS.values()):
+        low, middle, high = bounds[c] or (0.0, 0.0, 0.0)
+        value = F.least(F.greatest(F.coalesce(F.col(c), F.lit(middle)), F.lit(low)),
+                        F.lit(high))
+        scaled.append(((value - middle) * (weight / ((high - low) or 1.0))).alias(c))
+    points = VectorAssembler(inputCols=names, outputCol="features").transform(
+        x.select(*features.columns, "__learn", *scaled))
+    model = KMeans(k=k, seed=seed, initSteps=5, featuresCol="features",
+                   predictionCol="__c").fit(points.where("__learn"))
+    found = model.transform(points)
+    by_spend = Window.orderBy("__median", "__c")   # one row per segment
+    numbers = found.groupBy("__c").agg(F.median("spend").alias("__median")).select(
+        "__c", F.row_number().over(by_spend).alias("segment"))
+    return found.join(F.broadcast(numbers), "__c").select(*features.columns, "segment")
+
+
+def customer_spend_segments(ventas: DataFrame, clientes: DataFrame,
+                            k: int = SEGMENTS, seed: int = 11) -> DataFrame:
+    """Segments of customers who are alike in spend, purchases, product mix and
+    age, numbered from 1 by rising median spend.  Every customer id with a sale
+    has one; unknown ages count as the median."""
+    features = customer_features(ventas, clientes)
+    return _segmented(features, F.lit(True), k, seed).select(
+        "id", "spend", "purchases", "products", "edad", "segment")
+
+
+def customer_spend_segments_stability(ventas: DataFrame, clientes: DataFrame,
+                                      k: int = SEGMENTS, seed: int = 11) -> DataFrame:
+    """Each customer's segment beside the one it gets when the segments are
+    learned anew from a random half of the customers.
+
+    Returns ``cliente_id, sales, total_monto`` (null without a numeric amount),
+    ``segment, refit_segment``.
+    """
+    features = customer_features(ventas, clientes)
+    half = F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(2)) == 0
+    first, again = (_segmented(features, learn, k, seed).select(
+        F.col("id").alias("cliente_id"), F.col("segment").alias(name))
+        for learn, name in ((F.lit(True), "segment"), (half, "refit_segment")))
+    totals = customer_revenue(ventas.where(F.col("cliente_id").isNotNull()))
+    return (totals.join(first, "cliente_id").join(again, "cliente_id")
+            .select("cliente_id", "sales", "total_monto", "segment", "refit_segment"))
 
 
 # ------------------------------------------------------ run failure model
@@ -253,6 +294,12 @@ def customer_spend_segments_query(spark: SparkSession, d: str) -> DataFrame:
                                    read_table(spark, d, "clientes"))
 
 
+def customer_spend_segments_stability_query(spark: SparkSession, data_dir: str
+                                            ) -> DataFrame:
+    return customer_spend_segments_stability(
+        read_table(spark, data_dir, "ventas"), read_table(spark, data_dir, "clientes"))
+
+
 def run_failure_model_query(spark: SparkSession, d: str) -> DataFrame:
 
     return run_failure_model(read_table(spark, d, "job_runs"),

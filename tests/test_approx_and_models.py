@@ -127,7 +127,7 @@ def test_segments_cover_customers(spark, sf):
     seg = models.customer_spend_segments(v, c, k=4)
     rows = seg.collect()
     assert len({r.id for r in rows}) == len(rows)
-    assert {r.segment for r in rows} <= set(range(4))
+    assert {r.segment for r in rows} <= set(range(1, 5))
     spend = {r.cliente_id: r.total_monto or 0.0 for r in
              v.groupBy("cliente_id").agg(F.sum(F.when(~F.isnan("monto"),
                                           F.col("monto"))).alias("total_monto"))
