@@ -17,6 +17,7 @@ from saldo.operators.dedup import latest_by_key
 from saldo.operators.filters import select_by_name
 from saldo.operators.joins import restrict_to_keys
 from saldo.operators.sequence import sequential_index
+from saldo.plans.runs import RUN_OUTCOMES_SQL, run_outcomes
 from saldo.session import scratch_path
 from saldo.sources.documents import (fail_on_malformed, parse_documents,
                                      strip_bom, usable_documents)
@@ -161,6 +162,26 @@ def listing_case_conflicts(job_listing: DataFrame) -> DataFrame:
             .where(F.col("spellings") >= 2))
 
 
+def repo_job_status(job_files: DataFrame, job_listing: DataFrame,
+                    job_runs: DataFrame) -> DataFrame:
+    """Workspace jobs that the repository defines and whose names are single
+    words in any script, with how each one's latest run went.
+
+    If no name of the whole mapping is a single word, all count.  ``runs`` is 0
+    and the last run's columns are null for a job that never ran.
+    """
+    chosen = select_by_name(job_mapping_full(job_listing), "name", regex=r"^\w+$",
+                            allowed=repo_job_names(job_files), allowed_col="name")
+    last = ["run_id", "last_polled_at", "last_life_cycle_state", "last_result_state",
+            "succeeded"]
+    runs = run_outcomes(job_runs).groupBy(F.col("job_id").alias("__job")).agg(
+        F.count(F.lit(1)).alias("runs"),
+        F.max_by(F.struct(*last), F.struct("first_polled_at", "run_id")).alias("r"))
+    return (chosen.join(runs, F.col("job_id") == F.col("__job"), "left").select(
+        "name", "job_id", F.coalesce("runs", F.lit(0)).cast("long").alias("runs"),
+        F.col("r.run_id").alias("last_run_id"), *[F.col(f"r.{c}") for c in last[1:]]))
+
+
 def listed_jobs_not_in_repo(job_listing: DataFrame, job_files: DataFrame
                             ) -> DataFrame:
     """Mapping entries whose folded name names no repository job."""
@@ -422,6 +443,10 @@ def listed_jobs_not_in_repo_query(spark: SparkSession, d: str) -> DataFrame:
     return listed_jobs_not_in_repo(_l(spark, d), _f(spark, d))
 
 
+def repo_job_status_query(spark: SparkSession, d: str) -> DataFrame:
+    return repo_job_status(_f(spark, d), _l(spark, d), read_table(spark, d, "job_runs"))
+
+
 def restrict_listing_to_repo_query(spark: SparkSession, d: str) -> DataFrame:
     return restrict_listing_to_repo(_l(spark, d), _f(spark, d))
 
@@ -490,6 +515,17 @@ _REPO_NAMES = """(SELECT DISTINCT json_extract_string(content, '$.name') AS name
 
 REPO_JOB_NAMES_SQL = f"SELECT name FROM {_REPO_NAMES}"
 
+REPO_JOB_STATUS_SQL = f"""
+WITH m AS ({JOB_MAPPING_FULL_SQL}), o AS ({RUN_OUTCOMES_SQL}),
+w AS (SELECT *, regexp_full_match(name, '[\\pL\\pM\\p{{Nd}}_]+') AS word FROM m)
+SELECT name, w.job_id, coalesce(runs, 0) AS runs, r.run_id AS last_run_id,
+       r.last_polled_at, r.last_life_cycle_state, r.last_result_state, r.succeeded
+FROM w LEFT JOIN (
+  SELECT job_id, count(*) AS runs, arg_max(o, (first_polled_at, run_id)) AS r
+  FROM o GROUP BY job_id) USING (job_id)
+WHERE lower(name) IN (SELECT lower(name) FROM {_REPO_NAMES})
+  AND (word OR NOT (SELECT bool_or(word) FROM w))"""
+
 RESTRICT_LISTING_TO_REPO_SQL = f"""
 SELECT job_id, name, list_seq FROM {_MAP_ROWS} m
 WHERE name IS NOT NULL AND name <> ''

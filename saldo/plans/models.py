@@ -120,11 +120,11 @@ def customer_spend_segments_stability(ventas: DataFrame, clientes: DataFrame,
 # ------------------------------------------------------ run failure model
 
 def job_history(finished: DataFrame) -> DataFrame:
-    """``run_id, prior_runs, prior_failed, last_failed``: how many runs of the
-    same job had ended before each run began, how many of them had failed, and
-    whether the last of them had (null if none)."""
+    """``run_id, prior_runs, prior_failed, last_failed, last_cluster``: how many
+    runs of the same job had ended before each run began, how many of them had
+    failed, and whether the last of them had and on which cluster (null if none)."""
     failed = (~F.col("succeeded")).cast("int")
-    last = F.struct(F.col("last_polled_at").alias("at"), failed.alias("failed"))
+    last = F.struct(F.col("last_polled_at").alias("at"), failed.alias("failed"), "cluster_id")
     starts = finished.select(
         "job_id", F.col("first_polled_at").alias("at"), F.lit(0).alias("prior_runs"),
         F.lit(0).alias("prior_failed"), "run_id",
@@ -139,14 +139,16 @@ def job_history(finished: DataFrame) -> DataFrame:
     totals = running(events, "job_id", order, ["prior_runs", "prior_failed"])
     return running(totals, "job_id", order, ["last"], "max").where(
         ~F.col("is_end")).select("run_id", "prior_runs", "prior_failed",
-                                 F.col("last.failed").alias("last_failed"))
+                                 F.col("last.failed").alias("last_failed"),
+                                 F.col("last.cluster_id").alias("last_cluster"))
 
 
 def run_features(job_runs: DataFrame, job_listing: DataFrame,
                  lines: DataFrame, early_s: int = EARLY_LOG_S) -> DataFrame:
     """One row per finished run: label (did not succeed) and features from
     its job definition, the job's runs that ended before it began and the
-    first minutes of its cluster's log."""
+    first minutes of its cluster's log.  Its cluster is that of the job's last
+    run: its own polls would tell more than was known when it began."""
     o = run_outcomes(job_runs).join(run_clusters(job_runs), "run_id")
     fin = o.where(F.col("is_final"))
     jobs = (job_listing.where(F.col("job_id").isNotNull())
@@ -156,8 +158,8 @@ def run_features(job_runs: DataFrame, job_listing: DataFrame,
     # A short history says little: its rate leans towards a half.
     hist = fin.join(job_history(fin), "run_id").withColumn(
         "prior_fail", (F.col("prior_failed") + 0.5) / (F.col("prior_runs") + 1))
-    early = hist.where(F.col("cluster_id").isNotNull()).select(
-        "run_id", "cluster_id", F.col("first_polled_at").alias("start"),
+    early = hist.where(F.col("last_cluster").isNotNull()).select(
+        "run_id", F.col("last_cluster").alias("cluster_id"), F.col("first_polled_at").alias("start"),
         F.timestamp_add("SECOND", F.lit(early_s), F.col("first_polled_at"))
         .alias("end"))
     lv = lines.select("cluster_id", "logged_at",

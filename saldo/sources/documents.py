@@ -15,9 +15,17 @@ Parsing is done by Spark's JSON functions on the executors.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from saldo.sources.files import list_files, open_folder
+
+FILES_PER_TASK = 100
+
 BOM = "﻿"
 
 # Path rule for candidate files relative to a repository root.
@@ -126,22 +134,25 @@ def read_document_files(spark: SparkSession, path: str) -> DataFrame:
     """Top-level ``*.json`` files of a folder as ``file_path, content``.
 
     ``file_path`` is relative to the folder, as ``jobs/<name>`` for a
-    repository's ``jobs`` folder.  Spark skips files starting with ``_`` or
-    ``.``; a missing folder is an empty table.
+    repository's ``jobs`` folder.  The names are listed once; tasks read the
+    files, also those whose names start with ``_``.  Names starting with ``.``
+    are hidden; a missing folder is an empty table.
     """
-    from pyspark.sql import types as T
-
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
-        return spark.createDataFrame([], "file_path string, content string")
-    files = spark.read.text(path, wholetext=True, pathGlobFilter="*.json")
     folder = path.rstrip("/").rsplit("/", 1)[-1]
-    return files.select(
-        F.concat(F.lit(folder + "/"),
-                 F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"),
-                                        F.lit("%2B")))).alias("file_path"),
-        F.col("value").alias("content"))
+    names = [(f.base_name,) for f in list_files(path)
+             if f.base_name.endswith(".json") and not f.base_name.startswith(".")]
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, root = open_folder(path)
+        for batch in batches:
+            for name in batch.column(0).to_pylist():
+                with store.open_input_file(f"{root.rstrip('/')}/{name}") as file:
+                    text = file.read().decode("utf-8", "replace")
+                yield pa.record_batch([pa.array([f"{folder}/{name}"]), pa.array([text])],
+                                      names=["file_path", "content"])
+    listed = spark.createDataFrame(names, "name string")
+    return listed.repartition(max(1, min(len(names) // FILES_PER_TASK, 10_000))).mapInArrow(
+        read, "file_path string, content string")
 
 
 def scan_json_documents(spark: SparkSession, path: str, key: str = "name",
@@ -154,7 +165,7 @@ def scan_json_documents(spark: SparkSession, path: str, key: str = "name",
     """
     files = read_document_files(spark, path)
     folder = path.rstrip("/").rsplit("/", 1)[-1]
-    rule = "^" + folder + r"/[^/]+\.json$"
+    rule = "^" + re.escape(folder) + r"/[^/]+\.json$"
     parsed = parse_documents(files, strict=strict, path_rule=rule)
     if strict:
         fail_on_malformed(parsed)

@@ -19,8 +19,8 @@ SEGMENT_PATH = r"/([^/]+)/driver/([^/]+)-([0-9]+)$"
 
 def log_segment_lines(lines: DataFrame) -> DataFrame:
     """``source, channel, segment, line`` from a text stream or table that
-    carries ``_metadata.file_path``."""
-    path = F.col("_metadata.file_path")
+    carries ``_metadata.file_path``, an address with encoded names."""
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     return lines.select(
         F.regexp_extract(path, SEGMENT_PATH, 1).alias("source"),
         F.regexp_extract(path, SEGMENT_PATH, 2).alias("channel"),

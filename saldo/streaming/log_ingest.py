@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from saldo.functions.logs import log_level
 from saldo.plans.logs import LINE_COLS, LINE_KEY, first_deliveries
-from saldo.streaming.tables import write_batch
+from saldo.streaming.tables import read_batches, write_batch
 
 LOG_SCHEMA = ("cluster_id string, channel string, segment bigint, "
               "line_no bigint, line string, logged_at timestamp_ntz, "
@@ -68,7 +68,7 @@ def start_log_ingest(spark: SparkSession, source: str, out: str,
 def ingested_lines(spark: SparkSession, out: str) -> DataFrame:
     """The line table: one row per line, as first delivered, with the
     ``batch_id`` that brought it in."""
-    log = spark.read.parquet(f"{out.rstrip('/')}/lines")
+    log = read_batches(spark, f"{out.rstrip('/')}/lines")
     batches = log.groupBy(*LINE_KEY).agg(F.min("batch_id").alias("batch_id"))
     return first_deliveries(log).join(batches, LINE_KEY)
 
@@ -77,4 +77,4 @@ def ingested_hourly_counts(spark: SparkSession, out: str) -> DataFrame:
     """Current lines per cluster, channel, hour and level.  A segment that
     arrives days late corrects its own hours."""
     return hourly_counts(first_deliveries(
-        spark.read.parquet(f"{out.rstrip('/')}/lines")))
+        read_batches(spark, f"{out.rstrip('/')}/lines")))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from saldo.streaming.tables import write_batch
+from saldo.streaming.tables import read_batches, write_batch
 
 RUNS_SCHEMA = ("run_id bigint, job_id bigint, polled_at timestamp_ntz, "
                "received_at timestamp_ntz, life_cycle_state string, "
@@ -68,7 +68,8 @@ ROCKSDB_PROVIDER = ("org.apache.spark.sql.execution.streaming.state."
 
 def start_run_state(spark: SparkSession, source: str, table: str,
                     checkpoint: str, once: bool = False,
-                    interval: str = "10 seconds") -> StreamingQuery:
+                    interval: str = "10 seconds",
+                    max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start maintaining the run table from poll files under ``source``.
 
     State (one row per run, plus the poll keys) lives in RocksDB on the
@@ -76,8 +77,11 @@ def start_run_state(spark: SparkSession, source: str, table: str,
     """
     spark.conf.set("spark.sql.streaming.stateStore.providerClass",
                    ROCKSDB_PROVIDER)
-    polls = (spark.readStream.schema(RUNS_SCHEMA)
-             .option("recursiveFileLookup", "true").parquet(source))
+    reader = (spark.readStream.schema(RUNS_SCHEMA)
+              .option("recursiveFileLookup", "true"))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    polls = reader.parquet(source)
     writer = (run_state_updates(polls).writeStream.outputMode("update")
               .foreachBatch(RunTableMerge(table))
               .option("checkpointLocation", checkpoint))
@@ -88,7 +92,7 @@ def start_run_state(spark: SparkSession, source: str, table: str,
 
 def current_runs(spark: SparkSession, table: str) -> DataFrame:
     """One row per run: its row from the latest batch that changed it."""
-    log = spark.read.parquet(table.rstrip("/"))
+    log = read_batches(spark, table)
     latest = log.groupBy("run_id").agg(F.max_by(
         F.struct(*[c for c in OUT_COLS if c != "run_id"]), "batch_id")
         .alias("r"))

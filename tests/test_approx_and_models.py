@@ -183,16 +183,16 @@ def test_job_history_holds_only_runs_that_ended_before(spark):
     for i in range(200):
         begin = start + dt.timedelta(minutes=rnd.randint(0, 600))
         rows.append((i, i % 3, begin, begin + dt.timedelta(minutes=rnd.randint(0, 90)),
-                     rnd.random() < 0.6))
+                     rnd.random() < 0.6, f"c{i}"))
     df = spark.createDataFrame(rows, "run_id long, job_id long, first_polled_at "
                                "timestamp_ntz, last_polled_at timestamp_ntz, "
-                               "succeeded boolean")
-    got = {r.run_id: (r.prior_runs, r.prior_failed, r.last_failed)
+                               "succeeded boolean, cluster_id string")
+    got = {r.run_id: (r.prior_runs, r.prior_failed, r.last_failed, r.last_cluster)
            for r in models.job_history(df).collect()}
-    for run, job, begin, _, _ in rows:
-        ended = [(end, not ok) for _, j, _, end, ok in rows if j == job and end < begin]
-        assert got[run] == (len(ended), sum(failed for _, failed in ended),
-                            max(ended)[1] if ended else None)
+    for run, job, begin, *_ in rows:
+        ended = [(end, not ok, c) for _, j, _, end, ok, c in rows if j == job and end < begin]
+        assert got[run] == (len(ended), sum(failed for _, failed, _ in ended),
+                            *(max(ended)[1:] if ended else (None, None)))
 
 
 def test_held_out_failures_beat_the_jobs_own_rates(spark, sf):
