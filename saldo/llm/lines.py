@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saldo.llm.common import bind, materialize, ranked, words
+from saldo.llm.common import bind, materialize, passing_tables, ranked, words
 from saldo.tables import read_table
 
 # A line: its words in lower case joined by one space, as two hashes.
@@ -157,7 +157,7 @@ def _near_repeats(lines: DataFrame, docs: DataFrame) -> DataFrame:
         "wanted", lambda w: F.struct(w["nth"].alias("nth"),
                                      F.get(x, w["line_no"]).alias("line"))))
     lines = materialize(
-        docs.join(wanted, _same_document())
+        docs.join(wanted.hint("merge"), _same_document())
         .select(F.explode_outer(found_lines).alias("l"))
         .select("l.nth", words(F.lower("l.line")).alias("words"))
         .dropDuplicates(["nth"]), "suspect_words")
@@ -185,6 +185,21 @@ def _same_document() -> Column:
     return F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("version") == F.col("v"))
 
 
+def _repeats(keyed: DataFrame, min_words: int, near_words: int) -> DataFrame:
+    """Places of all lines that repeat an earlier one."""
+    lines = materialize(_lines(keyed, min_words).select(
+        _place().alias("place"), *_hashes(F.col("words")),
+        F.when(F.size("words") >= near_words, _half_keys(F.col("words")))
+        .alias("halves")), "lines")
+    repeated = materialize(
+        lines.groupBy(*_LINE)
+        .agg(F.min("place").alias("first"), F.max("place").alias("last"))
+        .where("first <> last").drop("last"), "repeated_lines")
+    exact = (lines.join(repeated, _LINE).where("place <> first")
+             .select("place.*").select(*_PLACE))
+    return exact.union(_near_repeats(lines, keyed.select("doc_id", "version", "text")))
+
+
 def drop_repeated_lines(docs: DataFrame, min_words: int = 5,
                         near_words: int = 10) -> DataFrame:
     """Documents without the lines that repeat an earlier one.
@@ -199,22 +214,12 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 5,
     version = F.xxhash64(F.coalesce(F.col("text"), F.lit(""))).alias("version")
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"])
     keyed = docs.select("doc_id", "text", version, row.alias("__row"))
-    lines = materialize(_lines(keyed, min_words).select(
-        _place().alias("place"), *_hashes(F.col("words")),
-        F.when(F.size("words") >= near_words, _half_keys(F.col("words")))
-        .alias("halves")), "lines")
-    repeated = materialize(
-        lines.groupBy(*_LINE)
-        .agg(F.min("place").alias("first"), F.max("place").alias("last"))
-        .where("first <> last").drop("last"), "repeated_lines")
-    exact = (lines.join(repeated, _LINE).where("place <> first")
-             .select("place.*").select(*_PLACE))
-    near = _near_repeats(lines, keyed.select("doc_id", "version", "text"))
-    dropped = materialize(
-        exact.union(near).groupBy("doc_id", "version")
-        .agg(F.collect_set("line_no").alias("dropped"))
-        .select(F.col("doc_id").alias("id"), F.col("version").alias("v"), "dropped"),
-        "dropped_lines")
+    with passing_tables(docs.sparkSession):
+        dropped = materialize(
+            _repeats(keyed, min_words, near_words).groupBy("doc_id", "version")
+            .agg(F.collect_set("line_no").alias("dropped"))
+            .select(F.col("doc_id").alias("id"), F.col("version").alias("v"), "dropped"),
+            "dropped_lines", keep=True)
 
     def rebuilt(all_lines: Column) -> Column:
         stay = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), "dropped")
@@ -227,7 +232,8 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 5,
             .cast("long").alias("n_dropped"))
 
     # Only documents that lose a line have a row in the table they are joined to.
-    joined = keyed.join(dropped, _same_document(), "left")
+    # It grows with the corpus, so it is never broadcast, nor are suspect lines.
+    joined = keyed.join(dropped.hint("merge"), _same_document(), "left")
     done = joined.select("__row", F.when(F.col("text").isNotNull(), bind(
         F.split("text", "\n"), rebuilt)).alias("new"))
     out = {"text": F.col("new.text")}

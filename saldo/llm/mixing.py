@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saldo.llm.common import materialize, packed, ranked, unpacked, words
+from saldo.llm.common import (materialize, packed, passing_tables, ranked, unpacked,
+                              words)
 from saldo.tables import read_table
 
 WEIGHTS = (1, 2, 3)
@@ -89,13 +90,15 @@ def repeat_to_targets(docs: DataFrame) -> DataFrame:
     """The mix itself: each document as often as it was drawn, with its own
     columns.  Rows that share an id and a source are all repeated as often as
     the one of them that was drawn most."""
-    drawn = materialize(
-        mix(docs).where("copies > 0").groupBy("doc_id", "source")
-        .agg(F.max("copies").alias("copies"))
-        .select(F.col("doc_id").alias("id"), F.col("source").alias("name"), "copies"),
-        "drawn")
+    with passing_tables(docs.sparkSession):
+        drawn = materialize(
+            mix(docs).where("copies > 0").groupBy("doc_id", "source")
+            .agg(F.max("copies").alias("copies"))
+            .select(F.col("doc_id").alias("id"), F.col("source").alias("name"), "copies"),
+            "drawn", keep=True)
+    # The drawn documents grow with the corpus, so they are never broadcast.
     rows = packed(docs, "doc_id", "source").join(
-        drawn, F.col("doc_id").eqNullSafe(F.col("id"))
+        drawn.hint("merge"), F.col("doc_id").eqNullSafe(F.col("id"))
         & F.col("source").eqNullSafe(F.col("name")))
     return unpacked(rows.withColumn("copy", F.explode(
         F.sequence(F.lit(1).cast("long"), "copies"))))

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saldo.llm.common import materialize, packed, unpacked
+from saldo.llm.common import materialize, packed, passing_tables, unpacked
 from saldo.llm.shingles import Shingler, mixed
 from saldo.operators.graph import components_of_pairs
 from saldo.tables import read_table
@@ -330,24 +330,8 @@ def _all_links(families: DataFrame, links: DataFrame, sets: DataFrame,
                        "all_links")
 
 
-def near_duplicate_groups(docs: DataFrame, width: int = 5,
-                          similarity_percent: int = 80) -> DataFrame:
-    """Every document with its group of near-duplicates.
-
-    ``docs`` has an integer ``doc_id`` and a ``text``.  Two documents are
-    linked if the Jaccard similarity of their sets of ``width``-word
-    shingles reaches ``similarity_percent``; A-Z count as a-z.  Returns
-    ``doc_id, n_shingles, component_id, kept``: the component is the least
-    id reachable over links, and that document is the one kept.  Texts
-    without a word (or null) have no shingles and stand alone.  A row
-    without an id belongs to no group and is kept.  Rows with the same id
-    count as one document if their sets are equal.
-
-    Documents with equal sets are reduced to the least id before the search,
-    so groups of exact copies cost one row each.  Each document is first
-    checked against its most similar candidate; others of its family are only
-    checked where they would join different groups.
-    """
+def _components(docs: DataFrame, width: int, similarity_percent: int) -> DataFrame:
+    """``doc_id, n_shingles, component_id`` of every document."""
     sketches = materialize(
         docs.select(F.col("doc_id").cast("long"), "text")
         .mapInArrow(_sketches(width), _SKETCH), "sketches")
@@ -385,9 +369,32 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5,
             & (F.col("n_shingles") == F.col("n")) & F.col("doc_id").isNotNull())
     return (sketches.drop("signature").join(component, same, "left")
             .select("doc_id", "n_shingles",
-                    F.coalesce("component_id", "doc_id").alias("component_id"))
-            .withColumn("kept", F.coalesce(
-                F.col("doc_id") == F.col("component_id"), F.lit(True))))
+                    F.coalesce("component_id", "doc_id").alias("component_id")))
+
+
+def near_duplicate_groups(docs: DataFrame, width: int = 5,
+                          similarity_percent: int = 80) -> DataFrame:
+    """Every document with its group of near-duplicates.
+
+    ``docs`` has an integer ``doc_id`` and a ``text``.  Two documents are
+    linked if the Jaccard similarity of their sets of ``width``-word
+    shingles reaches ``similarity_percent``; A-Z count as a-z.  Returns
+    ``doc_id, n_shingles, component_id, kept``: the component is the least
+    id reachable over links, and that document is the one kept.  Texts
+    without a word (or null) have no shingles and stand alone.  A row
+    without an id belongs to no group and is kept.  Rows with the same id
+    count as one document if their sets are equal.
+
+    Documents with equal sets are reduced to the least id before the search,
+    so groups of exact copies cost one row each.  Each document is first
+    checked against its most similar candidate; others of its family are only
+    checked where they would join different groups.
+    """
+    with passing_tables(docs.sparkSession):
+        groups = materialize(_components(docs, width, similarity_percent),
+                             "near_duplicates", keep=True)
+    return groups.withColumn("kept", F.coalesce(
+        F.col("doc_id") == F.col("component_id"), F.lit(True)))
 
 
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
@@ -400,7 +407,7 @@ def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
                           .select(F.col("doc_id").alias("gone")).distinct(),
                           "dropped_ids")
     rows = packed(docs, "doc_id").join(
-        dropped, F.col("doc_id") == F.col("gone"), "left_anti")
+        dropped.hint("merge"), F.col("doc_id") == F.col("gone"), "left_anti")
     return unpacked(rows)
 
 
