@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from saldo.llm.common import materialize
+from saldo.llm.common import bind, materialize
 from saldo.tables import read_table
 
 DEGREE = 24        # neighbours kept for each node, and reverse ones besides
@@ -49,15 +49,21 @@ def usable_vectors(table: DataFrame) -> DataFrame:
     return usable.where(F.size("vector") == (usual["n"] if usual else 0))
 
 
-def _norm(v: Column) -> Column:
-    return F.sqrt(F.aggregate(v, F.lit(0.0), lambda a, x: a + x * x))
+def _scaled(v: Column) -> Column:
+    """A vector times the power of two that brings its largest component near
+    one: exact, and squares neither vanish nor exceed all bounds."""
+    largest = F.array_max(F.transform(v, F.abs))
+    exponent = F.least(-F.floor(F.log2(largest)), F.lit(1000))
+    return bind(F.pow(F.lit(2.0), exponent), lambda f: F.transform(v, lambda x: x * f))
 
 
 def cosine(a: Column, b: Column) -> Column:
-    """Cosine of two vectors of doubles."""
-    dot = F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0),
-                      lambda s, x: s + x)
-    return dot / (_norm(a) * _norm(b))
+    """Cosine of two vectors of doubles, neither of them zero."""
+    def dot(x: Column, y: Column) -> Column:
+        return F.aggregate(F.zip_with(x, y, lambda p, q: p * q), F.lit(0.0),
+                           lambda s, p: s + p)
+    return bind(_scaled(a), lambda x: bind(_scaled(b), lambda y: dot(x, y) / (
+        F.sqrt(dot(x, x)) * F.sqrt(dot(y, y)))))
 
 
 # ---- in executors: a packed vector is a float32 scale and int8 components

@@ -132,12 +132,16 @@ def secrets(docs: DataFrame) -> DataFrame:
 def secrets_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and places of secrets in every document."""
     found = secrets(read_table(spark, data_dir, "documents"))
-    place = F.array(*map(F.lit, KINDS))
-    ordered = F.transform(F.sort_array(F.transform(F.concat(*KINDS), lambda s: F.struct(
-        s["start"].alias("start"), F.array_position(place, s["kind"]).alias("nth"),
-        s["kind"].alias("kind"), s["end"].alias("end")))), lambda s: F.struct(
-            s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
+    place = F.array(*map(F.lit, (*KINDS, "random")))
+
+    def in_order(*kinds: str) -> Column:
+        """Spans by start, then kind as listed."""
+        keyed = F.sort_array(F.transform(F.concat(*kinds), lambda s: F.struct(
+            s["start"].alias("start"), F.array_position(place, s["kind"]).alias("nth"),
+            s["kind"].alias("kind"), s["end"].alias("end"))))
+        return written(F.transform(keyed, lambda s: F.struct(
+            s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"))))
     return found.select(
         "doc_id", *[F.size(k).cast("long").alias(f"n_{k}") for k in KINDS],
-        F.sha2(written(ordered), 256).alias("base_sha256"),
-        written(F.concat(ordered, "random")).alias("spans"))
+        F.sha2(in_order(*KINDS), 256).alias("base_sha256"),
+        in_order(*KINDS, "random").alias("spans"))

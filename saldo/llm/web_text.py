@@ -119,6 +119,8 @@ class Page:
             if not hidden:
                 self.tags[element] += 1
                 self.link_tags[element] += tag == "a"
+            if tag == "br" and not hidden:   # a line break parts words
+                self.texts.append((element, block, " "))
             if tag in EMPTY:
                 continue
             hidden = (hidden or tag in ASIDE
