@@ -15,7 +15,8 @@ def test_spans_of_all_kinds_stand_by_their_start(spark, tmp):
     rng = random.Random(4)
     key = lambda: "".join(rng.choices("ABCDEFGHJKLMNPQRSTUVWXYZabcdefghkmnpqrstuvwxyz23456789", k=28))
     rows = [(i, f"take {key()} then password={key()} and {key()} ok") for i in range(60)]
-    rows.append((99, "responsibilities internationalization characteristically " * 20))
+    word = lambda: "".join(rng.choices(("re", "la", "tion", "men", "ist", "er", "al"), k=8))
+    rows.append((99, " ".join(word() for _ in range(500))))
     spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp}/documents.parquet")
     spans = [r["spans"].split(",") for r in secrets_query(spark, tmp).where("doc_id < 99").collect()]
     starts = [[int(s.split(":")[1]) for s in row] for row in spans]
@@ -32,5 +33,5 @@ def test_line_breaks_part_words(spark):
 
 @pytest.mark.parametrize("size", [1e-320, 1e-170, 1.0, 1e170, 1e308])
 def test_cosine_of_vectors_of_any_size(spark, size):
-    df = spark.createDataFrame([([3 * size / 4, size], [1.0, 0.0])], "a array<double>, b array<double>")
+    df = spark.createDataFrame([([0.75 * size, size], [1.0, 0.0])], "a array<double>, b array<double>")
     assert df.select(cosine(F.col("a"), F.col("b"))).first()[0] == pytest.approx(0.6, rel=1e-3)
