@@ -1,10 +1,10 @@
 """Secrets in texts: known formats, and strings that look random.
 
 Passwords in assignments, access keys and hex keys are found by their
-formats.  Two Markov models of neighbouring characters are then trained on the
-corpus: one on the secrets so found, one on ordinary long words.  Other long
-strings that the first explains much better than the second are secrets too
-(kind ``random``).
+formats.  Two Markov models of neighbouring characters are then trained: one on
+the secrets so found and on digests, one on identifiers made up of the corpus's own
+words.  Other strings of ten characters or more that the first explains much better
+than the second are secrets too (kind ``random``).
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saldo.llm.common import bind, materialize
-from saldo.llm.spans import SPAN, labelled, matches, overlaps, written
+from saldo.llm.spans import SPAN, crossing, labelled, matches, written
 from saldo.tables import read_table
 
 KINDS = ("assign", "access", "hex")
@@ -26,8 +26,11 @@ _ASSIGN = ("(?i:password|passwd|secret|token|api_?key)[\"']?\\x20*[:=]\\x20*[\"'
 _VALUE = "^(?i:password|passwd|secret|token|api_?key)[\"']?\\x20*[:=]\\x20*[\"']?(.+)$"
 _ACCESS = "AKIA[A-Z0-9]++"
 _HEX = "(?<![0-9a-f])[0-9a-f]{24,}+"
-# Long strings of the characters that keys are written in.
-_LONG = "(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}+"
+# Strings of the characters that keys are written in.
+_LONG = "(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{10,}+"
+# Words in lower case but for the first letter.
+_WORD = ("(?<![^\\x20\\x09-\\x0D(\"'])[A-Za-z][a-z]++"
+         "(?![^\\x20\\x09-\\x0D.,;:!?)\"'])")
 
 FIRST, SYMBOLS = 33, 94   # printable characters
 LEAN = 5                  # observations that a character's own frequency counts for
@@ -48,21 +51,49 @@ def known_formats(text: Column) -> Column:
 
 
 def scan(docs: DataFrame) -> DataFrame:
-    """``doc_id``, the spans of known formats, and ``strings``: long strings,
-    marked ``secret`` if they lie in such a span.  One pass, no shuffle."""
+    """``doc_id``, the spans of known formats, the secret ``values`` in them, and
+    ``strings``: other strings that might be keys.  One pass, no shuffle."""
     text = F.coalesce(F.col("text"), F.lit(""))
 
     def both(base: Column) -> Column:
         known = F.concat(*[base[k] for k in KINDS])
-        strings = F.transform(matches(text, _LONG), lambda s: F.struct(
-            s["start"].alias("start"), s["end"].alias("end"),
-            s["found"].alias("found"), overlaps(s, known).alias("secret")))
-        return F.struct(*[labelled(base[k], k).alias(k) for k in KINDS],
-                        strings.alias("strings"))
+        strings = F.filter(crossing(matches(text, _LONG), known), lambda s: ~s["crosses"])
+        values = F.transform(known, lambda s: F.regexp_replace(s["found"], _VALUE, "$1"))
+        return F.struct(
+            *[labelled(base[k], k).alias(k) for k in KINDS], values.alias("values"),
+            F.transform(strings, lambda s: F.struct(
+                *[s[c].alias(c) for c in ("start", "end", "found")])).alias("strings"))
     return (docs.select("doc_id", bind(known_formats(text), both).alias("s"))
             .select("doc_id", "s.*"))
 
 
+def samples(docs: DataFrame, values: DataFrame) -> DataFrame:
+    """Distinct strings ``found`` to learn from, labelled ``secret``.
+
+    Every word of the texts gives one ordinary identifier of each usual form, with
+    numbers taken from its checksum, and one random string, its digest.  Known
+    ``values`` are secrets as well; those without a digit are more often words.
+    """
+    word = (docs.select(F.explode(F.array_distinct(F.regexp_extract_all(
+        "text", F.lit(_WORD), F.lit(0)))).alias("w")).select(F.lower("w").alias("w"))
+        .distinct())
+    w, number = F.col("w"), F.crc32("w")
+    upper, title = F.upper("w"), F.initcap("w")
+    time = F.date_format(F.timestamp_seconds(number), "yyyy-MM-dd'T'HH-mm-ss'Z'")
+    ordinary = [F.concat_ws("_", w, w), F.concat_ws("-", w, w), F.concat_ws("/", w, w),
+                F.concat_ws("=", w, w), F.concat_ws("_", upper, upper),
+                F.concat_ws("-", upper, upper), F.concat(w, title, title, upper, title),
+                F.concat_ws("-", w, number, w), F.concat_ws("_", upper, number, upper),
+                F.concat(w, number % 100, w), time]
+    made = word.select(F.explode(F.concat(
+        F.array(*[F.struct(o.alias("found"), F.lit(False).alias("secret"))
+                  for o in ordinary]),
+        F.array(F.struct(F.base64(F.unhex(F.sha2("w", 256))).alias("found"),
+                         F.lit(True).alias("secret"))))).alias("s")).select("s.*")
+    return made.unionByName(values.where(F.col("found").rlike("[0-9]")).distinct()
+                            .withColumn("secret", F.lit(True)))
+
+
 def _pairs(string: Column) -> Column:
     """Neighbouring characters as numbers below SYMBOLS squared."""
     codes = F.transform(F.filter(F.split(string, ""), lambda c: c != ""),
@@ -75,8 +106,8 @@ def _pairs(string: Column) -> Column:
 def pair_ratios(samples: DataFrame) -> list[float]:
     """Log-likelihood ratio of each character following each other.
 
-    ``samples`` holds distinct strings ``found`` labelled ``secret``.  Counts
-    are made on all samples; at most 2 * 94 * 94 of them reach the driver.
+    ``samples`` holds strings ``found`` labelled ``secret``.  Counts are
+    made on all samples; at most 2 * 94 * 94 of them reach the driver.
     Where a character has rarely been seen, the chance of the next one leans
     on how common that is by itself.
     """
@@ -109,24 +140,15 @@ def secrets(docs: DataFrame) -> DataFrame:
     """``doc_id``, the spans of each known kind, and ``random``: further strings
     that look like secrets.
 
-    Ordinary samples are long strings of letters only, in lower case but for
-    the first.  Strings without a letter are numbers, not secrets.  Without samples of both sorts nothing more is found.  A null
-    text counts as empty.
+    Strings without a letter are numbers, not secrets.  A null text counts as
+    empty.  Rows with the same id or text are each scanned by themselves.
     """
     scanned = materialize(scan(docs), "secrets")
-    ordinary = F.col("found").rlike("^[A-Za-z][a-z]+$")
-    samples = materialize(
-        scanned.select(F.explode("strings").alias("s")).select("s.found", "s.secret")
-        .where(F.col("secret") | ordinary).distinct(), "samples")
-    sorts = {r["secret"] for r in samples.select("secret").distinct().collect()}
-    none = F.array().cast("array<struct<kind:string,start:bigint,end:bigint>>")
-    more = none
-    if len(sorts) == 2:
-        ratios = pair_ratios(samples)
-        more = labelled(F.filter("strings", lambda s: F.when(
-            ~s["secret"] & s["found"].rlike("[A-Za-z]"), likelihood_ratio(s["found"], ratios) >= MIN_RATIO)
-            .otherwise(False)), "random")
-    return scanned.select("doc_id", *KINDS, more.alias("random"))
+    ratios = pair_ratios(samples(docs, scanned.select(F.explode("values").alias("found"))))
+    more = F.filter("strings", lambda s: F.when(
+        s["found"].rlike("[A-Za-z]"), likelihood_ratio(s["found"], ratios) >= MIN_RATIO)
+        .otherwise(False))
+    return scanned.select("doc_id", *KINDS, labelled(more, "random").alias("random"))
 
 
 def secrets_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Scans, page texts, packing and neighbour search on rows made up here."""
 
 import base64
+import hashlib
 import os
 import random
 import re
@@ -11,9 +12,9 @@ from tokenizers import Tokenizer
 
 from saldo.llm.neighbours import nearest
 from saldo.llm.packing import pack_documents, plan, token_pieces
-from saldo.llm.personal_data import personal_data
-from saldo.llm.secrets import secrets
-from saldo.llm.spans import matches
+from saldo.llm.personal_data import personal_data, personal_data_query
+from saldo.llm.secrets import secrets, secrets_query
+from saldo.llm.spans import SPAN, crossing, matches
 from saldo.llm.web_text import Page, main_texts
 
 TEXTS = "doc_id long, text string"
@@ -42,6 +43,117 @@ def test_personal_data_formats_and_context(spark):
     assert [(s.start, s.end) for s in got[33].ip] == [(14, 22)] and not got[33].card
 
 
+def test_crossing_spans(spark):
+    rng = random.Random(5)
+    rows = []
+    for _ in range(60):
+        cuts = sorted(rng.sample(range(60), 2 * rng.randrange(12)))
+        own = [(a, b, "x", "") for a, b in zip(cuts[::2], cuts[1::2])]
+        others = [(a, a + rng.randrange(1, 9), "y", "")
+                  for a in rng.choices(range(60), k=rng.randrange(6))]
+        rows.append((own, others))
+    got = spark.createDataFrame(rows, f"own {SPAN}, others {SPAN}").select(
+        "own", "others", crossing(F.col("own"), F.col("others")).alias("c")).collect()
+    for r in got:
+        assert [(s.start, s.end, s.crosses) for s in r.c] == [
+            (s.start, s.end, any(o.start < s.end and s.start < o.end for o in r.others))
+            for s in r.own]
+
+
+def test_identifiers_found_in_one_round_lead_to_the_next(spark):
+    # Names and numbers are made up for the test.
+    rows = [(i, f"my member number +1 (234) 555-{1000 + i} ok") for i in range(4)]
+    ids = [f"QX-77812{i}" for i in range(10, 15)]
+    rows += [(10 + i, f"my member number {x} ok") for i, x in enumerate(ids)]
+    rows += [(20 + i, f"as badge holder {x} said") for i, x in enumerate(ids)]
+    rows += [(30, "as badge holder ZK-9900112 said"), (31, "room number 7781234")]
+    # Five trusted numbers stand after "sold for", but more ordinary ones do.
+    rows += [(40 + i, f"it sold for {x} then") for i, x in enumerate(ids)]
+    rows += [(50 + i, f"it sold for {i + 1},500.00 then") for i in range(9)]
+    rows += [(60, "it sold for 1234567 then")]
+    # The third number stands after the second.
+    rows += [(70, "id: +1 234 555 7000, id: +1 234 555 7001, id: +1 234 555 7002, "
+                  "id: +1 234 555 7003, id: 7712345 id: 7712346 id: 7712347")]
+    got = {r.doc_id: [(s.start, s.end) for s in r.id] for r in
+           personal_data(spark.createDataFrame(rows, TEXTS)).collect()}
+    assert got[10] == [(17, 27)] and got[20] == [(16, 26)] and got[30] == [(16, 26)]
+    assert not got[31] and not got[60]
+    assert len(got[70]) == 3
+
+
+def plain_spans(text: str, kinds: dict) -> list:
+    """``(kind, start, end)`` by kind, from patterns with a check of the match."""
+    return [(kind, m.start(), m.end()) for kind, (pattern, valid) in kinds.items()
+            for m in re.finditer(pattern, text) if valid(m)]
+
+
+def luhn(digits: str) -> bool:
+    doubled = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(digits))]
+    return sum(d - 9 * (d > 9) for d in doubled) % 10 == 0
+
+
+def only_digits(m: re.Match) -> str:
+    return re.sub("[^0-9]", "", m[0])
+
+
+PERSONAL = {
+    "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+    "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+           lambda m: all(int(part) <= 255 for part in m[0].split("."))),
+    "card": (r"[0-9]([\x20-]?[0-9])+",
+             lambda m: 16 <= len(only_digits(m)) <= 19 and luhn(only_digits(m))),
+    "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 8 <= len(only_digits(m)) <= 15)}
+SECRET = {
+    "assign": (r"(?i:(password|passwd|secret|token|api_?key))[\"']?\x20*[:=]\x20*[\"']?"
+               r"([A-Za-z0-9+/_.=-]+)", lambda m: len(m[2]) >= 6),
+    "access": (r"AKIA[A-Z0-9]+", lambda m: len(m[0]) >= 20),
+    "hex": (r"[0-9a-f]+", lambda m: len(m[0]) >= 24)}
+
+
+def test_written_spans_equal_plain_patterns(spark, tmp):
+    # Texts are random pieces of made-up addresses, numbers and keys.
+    rng = random.Random(6)
+    parts = ["a.b@c-d.org", "@", ".", " ", "é", "10.0.0.1", "300.1.1.1", "+1 234 555-7000",
+             "4111111111111111", "4111 1111 1111 1112", "-", "+", "7", "token", "=", ": ",
+             "'", "Api_Key=", "abcdef", "0123456789abcdef", "AKIA", "Q7" * 8, "\n"]
+    rows = [(i, "".join(rng.choices(parts, k=rng.randrange(25)))) for i in range(400)]
+    spark.createDataFrame(rows + [(400, None)], TEXTS).write.parquet(
+        os.path.join(tmp, "documents.parquet"))
+    texts = dict(rows) | {400: ""}
+    for query, kinds in ((personal_data_query, PERSONAL), (secrets_query, SECRET)):
+        got = query(spark, tmp).collect()
+        assert len(got) == len(texts)
+        for r in got:
+            want = plain_spans(texts[r.doc_id], kinds)
+            if kinds is SECRET:
+                want.sort(key=lambda s: (s[1], list(kinds).index(s[0])))
+            joined = [":".join(map(str, s)) for s in want]
+            assert r.base_sha256 == hashlib.sha256(",".join(joined).encode()).hexdigest()
+            assert [s for s in r.spans.split(",") if s.split(":")[0] in kinds] == joined
+            assert [r[f"n_{k}"] for k in kinds] == [
+                sum(s[0] == k for s in want) for k in kinds]
+
+
+def test_identifiers_of_usual_forms_are_no_secrets(spark):
+    # Words as in ordinary texts; keys are random strings made up for the test.
+    text = ("The maximum number of connections in the international order is counted "
+            "for every request and its response, until the next session has started "
+            "and an account with a valid address can open it again from any region. "
+            "Requests are named after their customers, numbers and dates of creation.")
+    plain = ["MAX_CONNECTION_COUNT", "INTERNATIONALIZATION", "order-12345-2024-eu",
+             "2024-01-15T10-30-00Z", "maxConnectionCount", "customer_address_region",
+             "creation/dates/2024", "1234567890123456"]
+    rng = random.Random(7)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    keys = ["".join(rng.choices(letters, k=k)) for k in (12, 14, 20, 32, 40)]
+    rows = [(0, text)] + [(1 + i, f"see {x} here") for i, x in enumerate(plain + keys)]
+    got = {r.doc_id: r.random for r in secrets(spark.createDataFrame(rows, TEXTS)).collect()}
+    assert [x for i, x in enumerate(plain) if got[1 + i]] == []
+    assert [x for i, x in enumerate(keys) if not got[1 + len(plain) + i]] == []
+    assert secrets(spark.createDataFrame([], TEXTS)).count() == 0
+    assert personal_data(spark.createDataFrame([], TEXTS)).count() == 0
+
+
 def test_secret_formats_and_random_strings(spark):
     # Keys and passwords are random strings made up for the test.
     rng = random.Random(1)
