@@ -2,9 +2,10 @@
 
 Every block element of a page gets a density: characters per tag, lowered by
 the share that stands in links.  The element whose children have the highest
-densities in sum holds the article.  An enclosing ``article`` or ``main`` is
-taken whole; otherwise, every part of the page that is as dense as the thinnest
-element between the body and that element adds its own densest part.
+densities in sum holds the article.  The thinnest element between the body and
+that element sets a threshold.  Every part of the page that reaches it adds its own
+densest part.  Inside an ``article`` or ``main``, thin text is kept too, such as
+short paragraphs, but lists of links below the threshold are left out.
 """
 
 from __future__ import annotations
@@ -215,6 +216,29 @@ class Page:
             if reached[i]:
                 taken[i if above == self.parent[best] else densest[i]] = True
 
+    def _take_articles(self, taken: list[bool], density: list[float],
+                       threshold: float) -> None:
+        """Mark further articles that reach the threshold."""
+        for i in range(1, len(density)):
+            if (self.whole[i] and not self.whole[self.parent[i]]
+                    and density[i] >= threshold):
+                taken[i] = True
+
+    def _link_lists(self, density: list[float], threshold: float) -> set[int]:
+        """Elements below the threshold that hold several links and little else,
+        and the headings right before them."""
+        lists: set[int] = set()
+        before: dict[int, int] = {}   # parent -> its previous child
+        for i in range(1, len(density)):
+            above = self.parent[i]
+            if (density[i] < threshold and self.link_tags[i] > 1
+                    and self.link_chars[i] > 0.5 * self.chars[i]):
+                lists.add(i)
+                if re.fullmatch("h[1-6]", self.tag[before.get(above, 0)]):
+                    lists.add(before[above])
+            before[above] = i
+        return lists
+
     def main_text(self) -> str:
         """Blocks of the article, one per line."""
         density = self.densities()
@@ -230,10 +254,14 @@ class Page:
             i = self.parent[i]
         taken = [False] * len(density)
         taken[best] = True
-        if not self.whole[best] and threshold > 0:
+        lists: set[int] = set()
+        if self.whole[best]:
+            self._take_articles(taken, density, threshold)
+            lists = self._link_lists(density, threshold)
+        elif threshold > 0:
             self._take_dense(taken, best, density, sums, threshold)
         for i in range(1, len(density)):
-            taken[i] |= taken[self.parent[i]]
+            taken[i] = (taken[i] or taken[self.parent[i]]) and i not in lists
         blocks: dict[int, list[str]] = {}
         for element, block, text in self.texts:
             if taken[element]:
@@ -255,7 +283,8 @@ def main_texts(pages: DataFrame) -> DataFrame:
     """``page_id, url, text`` of every page (``html``), in one pass.
 
     Character references are decoded and white space inside a block becomes
-    one space.  A page without text, or null, has an empty text.
+    one space.  A page without text, or null, has an empty text.  Repeated rows
+    each give a row.
     """
     return pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"),
                         F.col("html").cast("string")).mapInArrow(

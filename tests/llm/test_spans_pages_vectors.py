@@ -213,6 +213,21 @@ def test_sections_in_wrappers_of_their_own_are_all_taken():
     assert Page(page).main_text() == "\n".join(p for part in parts for p in part)
 
 
+def test_density_decides_inside_main():
+    story = "".join(f"<p>Sentence {i} of the story, long enough to count.</p>"
+                    for i in range(6))
+    want = [f"Sentence {i} of the story, long enough to count." for i in range(6)]
+    links = "<ul>" + "".join(f"<li><a href=/{i}>Another story {i}</a></li>"
+                             for i in range(5)) + "</ul>"
+    short = "<p>Yes.</p><p>See <a href=/x>this</a>.</p>"
+    for page in (f"<main><article>{story}{short}</article><h3>More from us</h3>{links}</main>",
+                 f"<main>{story}{short}<div><h3>More from us</h3>{links}</div></main>"):
+        assert Page(page).main_text().split("\n") == want + ["Yes.", "See this."]
+    two = f"<article>{story}</article><article>{story}</article><article>{links}</article>"
+    assert Page(two).main_text().split("\n") == want * 2
+    assert Page("<main>one<br>two</main>").main_text() == "one two"
+
+
 def test_plan_fills_sequences_without_overlap():
     rng = random.Random(2)
     for capacity in (10, 64):
