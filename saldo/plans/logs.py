@@ -226,13 +226,16 @@ SELECT cluster_id, channel, segment, line_no, logged_at,
 FROM {_FIRST}
 WHERE regexp_matches(line, {_STAMP[:-1]}INFO report\\.Writer - wrote ([0-9]+) rows to (\\S+)')"""
 
-LOG_MESSAGE_TEMPLATES_SQL = f"""
-SELECT upper(split_part(line, ' ', 3)) AS level, split_part(line, ' ', 4) AS logger,
+# Columns of a line's template, and the condition for having one.
+LINE_TEMPLATE_SQL = ("""
+       upper(split_part(line, ' ', 3)) AS level, split_part(line, ' ', 4) AS logger,
        regexp_replace(regexp_replace(substr(line, strpos(line, ' - ') + 3),
-                      '\\r$', ''), '[0-9]+', '#', 'g') AS template,
-       count(*) AS lines
-FROM {_FIRST}
-WHERE regexp_matches(line, {_STAMP[:-1]}[^ ]* [^ ]* - ')
+                      '\\r$', ''), '[0-9]+', '#', 'g') AS template""",
+                     f"regexp_matches(line, {_STAMP[:-1]}[^ ]* [^ ]* - ')")
+
+LOG_MESSAGE_TEMPLATES_SQL = f"""
+SELECT {LINE_TEMPLATE_SQL[0]}, count(*) AS lines
+FROM {_FIRST} WHERE {LINE_TEMPLATE_SQL[1]}
 GROUP BY ALL"""
 
 LOG_TRACEBACK_BLOCKS_SQL = f"""

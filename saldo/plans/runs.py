@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from saldo.functions.logs import has_message
 from saldo.operators.intervals import overlapping_pairs, interval_join
 from saldo.operators.running import running
-from saldo.plans.logs import first_deliveries, log_error_lines
+from saldo.plans.logs import (LINE_TEMPLATE_SQL, first_deliveries, log_error_lines,
+                              with_template)
 from saldo.tables import read_table
 
 FINAL_STATES = ("TERMINATED", "INTERNAL_ERROR")
@@ -141,6 +143,47 @@ def late_run_polls(job_runs: DataFrame, late_s: int = LATE_POLL_S
                     delay.alias("delay_s")))
 
 
+def job_outages(job_runs: DataFrame) -> DataFrame:
+    """Unbroken series of runs of a job that failed, each with the messages given
+    and the end of the run that succeeded next (null if none yet)."""
+    messages = job_runs.where("state_message <> ''").groupBy(F.col("run_id").alias("id")).agg(
+        F.collect_set("state_message").alias("messages"))
+    ended = run_outcomes(job_runs).where("is_final").select(
+        "job_id", "run_id", "first_polled_at", "last_polled_at", "succeeded",
+        F.col("succeeded").cast("long").alias("successes"))
+    order = ["first_polled_at", "run_id"]
+    # A series and the success after it share the number of earlier successes.
+    series = running(ended, "job_id", order, ["successes"]).withColumn(
+        "earlier", F.col("successes") - F.col("succeeded").cast("long"))
+    failed = ~F.col("succeeded")
+    return (series.join(messages, failed & (F.col("run_id") == F.col("id")), "left")
+            .groupBy("job_id", "earlier").agg(
+                F.min(F.when(failed, F.struct(*order))).alias("first"),
+                F.count_if(failed).alias("failed_runs"),
+                F.max(F.when(F.col("succeeded"), F.col("last_polled_at")))
+                .alias("recovered_at"),
+                F.array_sort(F.array_distinct(F.flatten(F.collect_list("messages"))))
+                .alias("messages"))
+            .where("failed_runs > 0")
+            .select("job_id", F.col("first.run_id").alias("first_run_id"), "failed_runs",
+                    F.col("first.first_polled_at").alias("failed_from"), "recovered_at",
+                    "messages"))
+
+
+def failure_log_signals(job_runs: DataFrame, lines: DataFrame) -> DataFrame:
+    """Kinds of log messages by how much more often runs failed whose cluster
+    logged one (``lift``; null if no run failed)."""
+    ended = run_outcomes(job_runs).where("is_final").select(
+        F.col("run_id").alias("id"), (~F.col("succeeded")).alias("failed"))
+    share = ended.agg(F.avg(F.col("failed").cast("int")).alias("share")).scalar()
+    kind = ["level", "logger", "template"]
+    seen = with_template(run_log_lines(job_runs, lines.where(has_message("line")))).select(
+        "run_id", *kind).distinct()
+    return seen.join(ended, F.col("run_id") == F.col("id")).groupBy(*kind).agg(
+        F.count(F.lit(1)).alias("runs"), F.count_if("failed").alias("failed_runs")
+    ).withColumn("lift", F.try_divide(F.col("failed_runs") / F.col("runs"), share))
+
+
 def runs_of_unknown_jobs(job_runs: DataFrame, job_listing: DataFrame
                          ) -> DataFrame:
     """Runs whose job id is not a listed job id."""
@@ -291,6 +334,15 @@ def run_log_lines_query(spark: SparkSession, d: str) -> DataFrame:
     return run_log_lines(_r(spark, d), lines)
 
 
+def job_outages_query(spark: SparkSession, d: str) -> DataFrame:
+    return job_outages(read_table(spark, d, "scheduled_runs"))
+
+
+def failure_log_signals_query(spark: SparkSession, d: str) -> DataFrame:
+    return failure_log_signals(read_table(spark, d, "scheduled_runs"),
+                               first_deliveries(read_table(spark, d, "driver_logs")))
+
+
 # ------------------------------------------------------ SQL of the results
 
 RUN_OUTCOMES_SQL = """
@@ -388,3 +440,35 @@ FROM r JOIN l ON l.cluster_id = r.cluster_id
  AND l.logged_at BETWEEN r.first_polled_at AND r.last_polled_at"""
 
 RUN_OUTCOMES_STREAM_SQL = RUN_OUTCOMES_SQL
+
+_SCHEDULED_OUTCOMES = RUN_OUTCOMES_SQL.replace("job_runs", "scheduled_runs")
+
+JOB_OUTAGES_SQL = f"""
+WITH o AS (
+  SELECT *, sum(succeeded::INT) OVER (PARTITION BY job_id
+           ORDER BY first_polled_at, run_id) - succeeded::INT AS earlier
+  FROM ({_SCHEDULED_OUTCOMES}) WHERE is_final),
+g AS (
+  SELECT job_id, earlier, count(*) FILTER (WHERE NOT succeeded) AS failed_runs,
+         min((first_polled_at, run_id)) FILTER (WHERE NOT succeeded) AS f,
+         max(last_polled_at) FILTER (WHERE succeeded) AS recovered_at
+  FROM o GROUP BY ALL),
+m AS (
+  SELECT job_id, earlier, list_sort(list(DISTINCT state_message)) AS messages
+  FROM o JOIN (SELECT run_id, state_message FROM scheduled_runs) USING (run_id)
+  WHERE NOT succeeded AND state_message <> '' GROUP BY ALL)
+SELECT job_id, f[2] AS first_run_id, failed_runs, f[1] AS failed_from, recovered_at,
+       coalesce(messages, []) AS messages
+FROM g LEFT JOIN m USING (job_id, earlier) WHERE failed_runs > 0"""
+
+FAILURE_LOG_SIGNALS_SQL = f"""
+WITH o AS (SELECT * FROM ({_SCHEDULED_OUTCOMES}) WHERE is_final),
+s AS (
+  SELECT DISTINCT run_id, {LINE_TEMPLATE_SQL[0]}
+  FROM ({RUN_LOG_LINES_SQL.replace("job_runs", "scheduled_runs")})
+  WHERE {LINE_TEMPLATE_SQL[1]})
+SELECT level, logger, template, count(*) AS runs,
+       count(*) FILTER (WHERE NOT succeeded) AS failed_runs,
+       count(*) FILTER (WHERE NOT succeeded) / count(*)
+       / nullif((SELECT avg((NOT succeeded)::INT) FROM o), 0) AS lift
+FROM s JOIN o USING (run_id) GROUP BY ALL"""

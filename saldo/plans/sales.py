@@ -45,6 +45,9 @@ def resolve_params(params: Mapping | None) -> tuple[float, str]:
 
 # --------------------------------------------------------------- the report
 
+RENEWED_FROM = "2026-04-01 00:00:00"   # customer exports that renew the report
+
+
 def sales_report(ventas: DataFrame, clientes: DataFrame,
                  threshold: float = DEFAULT_THRESHOLD,
                  left_on: str = "cliente_id", right_on: str = "id",
@@ -74,6 +77,18 @@ def sales_report_audit(ventas: DataFrame, clientes: DataFrame,
         .cast("long").alias("rows_kept"))
 
 
+def report_changes(ventas: DataFrame, earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Report rows ``added`` or ``removed`` (``change, copies``) when the customer
+    table ``earlier`` is replaced by ``later``.
+
+    Only customers whose record changed are paired with sales.
+    """
+    changed = (later.exceptAll(earlier).withColumn("change", F.lit("added"))
+               .union(earlier.exceptAll(later).withColumn("change", F.lit("removed"))))
+    report = sales_report(ventas, changed)
+    return report.groupBy(*report.columns).agg(F.count(F.lit(1)).alias("copies"))
+
+
 def run_report_job(ventas: DataFrame, clientes: DataFrame, out_dir: str,
                    params: Mapping | None = None,
                    single_file: bool = False) -> tuple[DataFrame, DataFrame]:
@@ -496,6 +511,18 @@ def sales_report_csv_roundtrip_query(spark: SparkSession, data_dir: str
         ventas, clientes, scratch_path(spark, "report_roundtrip"))
 
 
+def sales_report_changes_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Renew the report with the customer exports since April 2026."""
+    ventas, clientes = _vc(spark, data_dir)
+    before = clientes.where(F.col("actualizado") < F.lit(RENEWED_FROM).cast("timestamp_ntz"))
+    earlier, later = (customer_latest_record(c).drop("versions")
+                      for c in (before, clientes))
+    path = scratch_path(spark, "renewed_report")
+    for state in (earlier, later):   # the later report replaces the earlier one
+        write_csv_report(sales_report(ventas, state), path)
+    return report_changes(ventas, earlier, later)
+
+
 # ------------------------------------------------------ SQL of the results
 # DuckDB statements over the tables as views, stating what each query
 # returns; the tests compare the Spark plans with them.
@@ -628,3 +655,22 @@ SELECT v.cliente_id, nullif(v.producto, '') AS producto, v.monto, c.id,
        nullif(c.nombre, '') AS nombre, c.edad,
        strftime(c.actualizado, '%Y-%m-%d %H:%M:%S.%f') AS actualizado
 FROM {_PAIRS} WHERE {_KEPT.format(t=50)}"""
+
+_REPORT_OF = """
+  SELECT cliente_id, producto, monto, id, nombre, edad, actualizado, count(*) AS n
+  FROM ventas JOIN (
+    SELECT id, nombre, edad, actualizado FROM clientes
+    WHERE id IS NOT NULL AND id <> 0 AND actualizado < '{until}'
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY actualizado DESC,
+      nombre DESC NULLS LAST, edad DESC NULLS LAST) = 1) ON cliente_id = id
+  WHERE monto >= 50 AND NOT isnan(monto) GROUP BY ALL"""
+
+SALES_REPORT_CHANGES_SQL = f"""
+WITH b AS ({_REPORT_OF.format(until=RENEWED_FROM)}),
+a AS ({_REPORT_OF.format(until="infinity")}),
+d AS (
+  SELECT * EXCLUDE n, sum(n) AS n FROM (
+    SELECT * FROM a UNION ALL SELECT * REPLACE (-n AS n) FROM b) GROUP BY ALL)
+SELECT * EXCLUDE n, CASE WHEN n > 0 THEN 'added' ELSE 'removed' END AS change,
+       abs(n)::BIGINT AS copies
+FROM d WHERE n <> 0"""

@@ -8,7 +8,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["clientes", "ventas", "report_params", "job_files", "job_listing",
-          "job_runs", "driver_logs"]
+          "job_runs", "scheduled_runs", "driver_logs"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
