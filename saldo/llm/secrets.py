@@ -68,30 +68,41 @@ def scan(docs: DataFrame) -> DataFrame:
 
 
 def samples(docs: DataFrame, values: DataFrame) -> DataFrame:
-    """Distinct strings ``found`` to learn from, labelled ``secret``.
+    """Strings ``found`` to learn from, labelled ``secret``, with their weight ``n``.
 
-    Every word of the texts gives one ordinary identifier of each usual form, with
-    numbers taken from its checksum, and one random string, its digest.  Known
-    ``values`` are secrets as well; those without a digit are more often words.
+    All distinct words of the texts are first reduced to counts of neighbouring
+    letters, inside words and from a word's end to its start.  These give pieces of
+    ordinary identifiers of every usual form, with numbers taken from checksums, and
+    their digests give random strings.  Known ``values`` are secrets as well; those
+    without a digit are more often words.
     """
     word = (docs.select(F.explode(F.array_distinct(F.regexp_extract_all(
         "text", F.lit(_WORD), F.lit(0)))).alias("w")).select(F.lower("w").alias("w"))
         .distinct())
-    w, number = F.col("w"), F.crc32("w")
-    upper, title = F.upper("w"), F.initcap("w")
+    letters = word.select(F.posexplode(F.concat(
+        F.array(F.concat(F.right("w", F.lit(1)), F.left("w", F.lit(1)))),
+        F.transform(F.sequence(F.lit(1), F.length("w") - 1),
+                    lambda i: F.substring("w", i, F.lit(2))))).alias("at", "f")
+        ).groupBy((F.col("at") == 0).alias("ends"), "f").agg(F.count(F.lit(1)).alias("n"))
+    number = F.crc32("f")
+    low = F.left("f", F.lit(1)), F.right("f", F.lit(1))
+    high = [F.upper(c) for c in low]
     time = F.date_format(F.timestamp_seconds(number), "yyyy-MM-dd'T'HH-mm-ss'Z'")
-    ordinary = [F.concat_ws("_", w, w), F.concat_ws("-", w, w), F.concat_ws("/", w, w),
-                F.concat_ws("=", w, w), F.concat_ws("_", upper, upper),
-                F.concat_ws("-", upper, upper), F.concat(w, title, title, upper, title),
-                F.concat_ws("-", w, number, w), F.concat_ws("_", upper, number, upper),
-                F.concat(w, number % 100, w), time]
-    made = word.select(F.explode(F.concat(
-        F.array(*[F.struct(o.alias("found"), F.lit(False).alias("secret"))
-                  for o in ordinary]),
-        F.array(F.struct(F.base64(F.unhex(F.sha2("w", 256))).alias("found"),
-                         F.lit(True).alias("secret"))))).alias("s")).select("s.*")
-    return made.unionByName(values.where(F.col("found").rlike("[0-9]")).distinct()
-                            .withColumn("secret", F.lit(True)))
+    across = F.array(
+        *[F.concat_ws(sign, *low) for sign in "_-/="],
+        *[F.concat_ws(sign, *high) for sign in "_-"], F.concat(low[0], high[1]),
+        F.concat_ws("-", low[0], number, low[1]), F.concat_ws("_", high[0], number, high[1]),
+        F.concat(low[0], number % 100, low[1]), time)
+    # As often as the forms would hold them, most having two words.
+    inside = F.concat(F.array_repeat("f", 12), F.array_repeat(F.upper("f"), 7),
+                      F.array_repeat(F.initcap("f"), 2))
+    made = letters.select(F.explode(F.when(F.col("ends"), across).otherwise(inside))
+                          .alias("found"), F.lit(False).alias("secret"), "n")
+    digests = letters.select(F.base64(F.unhex(F.sha2("f", 256))).alias("found"),
+                             F.lit(True).alias("secret"), F.lit(1).cast("long").alias("n"))
+    known = values.where(F.col("found").rlike("[0-9]")).distinct().select(
+        "found", F.lit(True).alias("secret"), F.lit(1).cast("long").alias("n"))
+    return made.unionByName(digests).unionByName(known)
 
 
 def _pairs(string: Column) -> Column:
@@ -106,7 +117,7 @@ def _pairs(string: Column) -> Column:
 def pair_ratios(samples: DataFrame) -> list[float]:
     """Log-likelihood ratio of each character following each other.
 
-    ``samples`` holds strings ``found`` labelled ``secret``.  Counts are
+    ``samples`` holds strings ``found`` labelled ``secret``, of weight ``n``.  Counts are
     made on all samples; at most 2 * 94 * 94 of them reach the driver.
     Where a character has rarely been seen, the chance of the next one leans
     on how common that is by itself.
@@ -114,8 +125,8 @@ def pair_ratios(samples: DataFrame) -> list[float]:
     pairs: Counter = Counter()
     before: Counter = Counter()
     after: Counter = Counter()
-    for row in (samples.select("secret", F.explode(_pairs(F.col("found"))).alias("pair"))
-                .groupBy("secret", "pair").agg(F.count(F.lit(1)).alias("n")).collect()):
+    for row in (samples.select("secret", "n", F.explode(_pairs(F.col("found"))).alias("pair"))
+                .groupBy("secret", "pair").agg(F.sum("n").alias("n")).collect()):
         secret, pair, n = row["secret"], row["pair"], row["n"]
         pairs[secret, pair] = n
         before[secret, pair // SYMBOLS] += n
