@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from saldo.session import scratch_path
+from saldo.session import materialize, passing_tables
+
+__all__ = ["bind", "materialize", "packed", "passing_tables", "ranked", "unpacked", "words"]
 
 # Words are runs of anything but space, tab, line feed, vertical tab, form
 # feed and carriage return.
@@ -38,44 +39,6 @@ def unpacked(df: DataFrame) -> DataFrame:
     return df.select("__row.*")
 
 
-# Removes a query's shuffle files once it has ended.
-_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
-# Folders of the tables that the innermost block of passing_tables() stored.
-_passing: list[list[str]] = []
-
-
-def materialize(df: DataFrame, name: str, keep: bool = False) -> DataFrame:
-    """Write ``df`` to the session's shared scratch folder and read it back.
-
-    Cuts the lineage, survives lost executors, and gives the planner the
-    real size, so that a join broadcasts the table only if it is small.
-    ``keep`` lets the table outlive a block of :func:`passing_tables`.
-    """
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    if _passing and not keep:
-        _passing[-1].append(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-@contextmanager
-def passing_tables(spark: SparkSession) -> Iterator[None]:
-    """Tables stored in this block are removed at its end, and shuffle files as
-    soon as a query has ended.  What leaves the block must be stored with
-    ``keep``, or not depend on those tables."""
-    before = spark.conf.get(_CLEAN_UP, "false")
-    spark.conf.set(_CLEAN_UP, "true")
-    _passing.append([])
-    try:
-        yield
-    finally:
-        spark.conf.set(_CLEAN_UP, before)
-        for path in _passing.pop():
-            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
-
-
 def ranked(df: DataFrame, group: list[str], order: list[str],
            name: str = "rank") -> DataFrame:
     """Add each row's rank (from 0) within its group, in the given order.

@@ -1,6 +1,7 @@
 """Product sets, recommendations, near names and segments, on made-up sales and
 against plain versions."""
 
+import math
 import os
 import random
 import unicodedata
@@ -9,7 +10,7 @@ from itertools import combinations
 
 import pytest
 
-from saldo.plans.baskets import (customer_product_recommendations,
+from saldo.plans.baskets import (competing_products, customer_product_recommendations,
                                  frequent_product_sets, hide_one_product)
 from saldo.plans.customers import customer_name_near_matches
 from saldo.plans.models import customer_spend_segments_stability
@@ -102,6 +103,21 @@ def test_recommendations_learn_what_goes_together(spark):
     assert sum(r["producto_norm"] in "abcd" for r in sure) > 0.9 * len(sure)
 
 
+def test_only_products_that_can_win_compete(spark):
+    """Unrelated to the ten best, or too rarely bought to outdo them."""
+    popularity = spark.createDataFrame(
+        [(f"p{i:02}", 1000 // i, i) for i in range(1, 31)],
+        "producto_norm string, buyers long, place long")
+    baskets = spark.createDataFrame([(1, [1, 2]), (2, [3])], "cliente_id long, places array<long>")
+    reach = {20: math.log(50) + 1.0, 30: math.log(33) + 0.1}   # to beat: log(1000 / 12 or 11)
+    related = spark.createDataFrame(
+        [(1, 20, 1.0, reach[20]), (1, 30, 0.1, reach[30]), (1, 2, 9.0, 99.0), (3, 30, 0.1, reach[30])],
+        "place long, other long, affinity double, reach double")
+    got = sorted(map(tuple, competing_products(baskets, popularity, related).collect()))
+    assert got == sorted([(1, i, 0.0) for i in range(3, 13)] + [(1, 20, 0.5)]
+                         + [(2, i, 0.0) for i in (1, 2, *range(4, 12))])
+
+
 def _one_change(a, b):
     if len(a) > len(b):
         a, b = b, a
