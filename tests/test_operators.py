@@ -225,6 +225,7 @@ def test_upsert_by_key(spark):
 
 def test_report_per_param_set_outputs(spark, data_root, tmp):
     from saldo.plans.sales import run_report_per_param_set
+    from saldo.session import checkpoint_root
     from saldo.tables import read_table
 
     d = os.path.join(data_root, "sf0.001")
@@ -243,6 +244,11 @@ def test_report_per_param_set_outputs(spark, data_root, tmp):
             f"{tmp}/out/{s}/reports/{name}")
         counted.append(back.count())
     assert sorted(counted) == kept
+    parts = [f for s in set_dirs for _, _, files in os.walk(f"{tmp}/out/{s}") for f in files
+             if f.startswith("part-")]
+    assert parts and all(f.endswith(".csv.gz") for f in parts)
+    assert not [f for f in os.listdir(f"{checkpoint_root(spark)}/saldo")
+                if f.startswith("report_pairs")]
     logs = spark.read.text(f"{tmp}/out/logs").collect()
     assert len(logs) == 3 * len(audits)
 
