@@ -3,7 +3,7 @@ sort-merge join is split by adaptive skew handling."""
 
 from pyspark.sql import functions as F
 
-from saldo.plans.sales import sales_report, sales_report_audit
+from saldo.plans.sales import sales_orphans, sales_report, sales_report_audit
 
 
 def test_hot_customer_join_is_split(spark):
@@ -40,3 +40,17 @@ def test_hot_customer_join_is_split(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_unknown_customers_are_found_without_sorting_sales(spark):
+    """A customer with most of the sales must not fill one task's memory."""
+    ventas = spark.createDataFrame([(1, "a", 1.0), (2, "b", 1.0), (None, "c", 1.0)],
+                                   "cliente_id long, producto string, monto double")
+    clientes = spark.createDataFrame([(1,), (1,), (None,)], "id long")
+    found = sales_orphans(ventas, clientes)
+    assert "Sort" not in _plan(found)
+    assert [tuple(r) for r in found.collect()] == [(2, "b", 1.0)]
