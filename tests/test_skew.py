@@ -3,7 +3,8 @@ sort-merge join is split by adaptive skew handling."""
 
 from pyspark.sql import functions as F
 
-from saldo.plans.sales import sales_orphans, sales_report, sales_report_audit
+from saldo.plans.sales import (sales_orphans, sales_report, sales_report_audit,
+                               validate_sales, write_validated)
 
 
 def test_hot_customer_join_is_split(spark):
@@ -54,3 +55,25 @@ def test_unknown_customers_are_found_without_sorting_sales(spark):
     found = sales_orphans(ventas, clientes)
     assert "Sort" not in _plan(found)
     assert [tuple(r) for r in found.collect()] == [(2, "b", 1.0)]
+
+
+def test_validated_sales_are_written_without_sorting(spark, tmp):
+    ventas = spark.createDataFrame([(1, "a", 1.0), (2, "b", 1.0), (None, "c", 1.0)],
+                                   "cliente_id long, producto string, monto double")
+    validated = validate_sales(ventas, spark.createDataFrame([(1,)], "id long"))
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before, seen = spark.conf.get(setting), []
+
+    class Writer:   # notes the setting that holds while the rows are written
+        sparkSession, schema = spark, validated.schema
+
+        @property
+        def write(self):
+            seen.append(int(spark.conf.get(setting)))
+            return validated.write
+
+    stored = write_validated(Writer(), f"{tmp}/validated")
+    assert seen[0] >= 5 and spark.conf.get(setting) == before
+    assert {(r["producto"], r["motivo"]) for r in stored.collect()} == {
+        ("a", None), ("b", "cliente_desconocido"), ("c", "cliente_nulo")}
+    assert "Sort" not in _plan(validated)
