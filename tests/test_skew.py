@@ -3,8 +3,8 @@ sort-merge join is split by adaptive skew handling."""
 
 from pyspark.sql import functions as F
 
-from saldo.plans.sales import (sales_orphans, sales_report, sales_report_audit,
-                               validate_sales, write_validated)
+from saldo.plans.sales import (enrich_join_sql_nulls_query, sales_orphans, sales_report,
+                               sales_report_audit, validate_sales, write_validated)
 
 
 def test_hot_customer_join_is_split(spark):
@@ -77,3 +77,8 @@ def test_validated_sales_are_written_without_sorting(spark, tmp):
     assert {(r["producto"], r["motivo"]) for r in stored.collect()} == {
         ("a", None), ("b", "cliente_desconocido"), ("c", "cliente_nulo")}
     assert "Sort" not in _plan(validated)
+
+
+def test_joined_sales_are_not_sorted(spark, data_root):
+    joined = enrich_join_sql_nulls_query(spark, f"{data_root}/sf0.001")
+    assert "ShuffledHashJoin" in _plan(joined) and "Sort " not in _plan(joined)
