@@ -23,7 +23,7 @@ from saldo.plans.customers import customer_latest_record
 from saldo.plans.logs import first_deliveries
 from saldo.plans.runs import run_clusters, run_outcomes
 from saldo.plans.sales import customer_revenue
-from saldo.session import scratch_path
+from saldo.session import materialize, scratch_path
 from saldo.tables import read_table
 
 SEGMENTS = 3
@@ -94,7 +94,7 @@ def customer_spend_segments(ventas: DataFrame, clientes: DataFrame,
     """Segments of customers who are alike in spend, purchases, product mix and
     age, numbered from 1 by rising median spend.  Every customer id with a sale
     has one; unknown ages count as the median."""
-    features = customer_features(ventas, clientes)
+    features = materialize(customer_features(ventas, clientes), "customer_features")
     return _segmented(features, F.lit(True), k, seed).select(
         "id", "spend", "purchases", "products", "edad", "segment")
 
