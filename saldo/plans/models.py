@@ -225,7 +225,8 @@ def run_failure_model(job_runs: DataFrame, job_listing: DataFrame,
     """Per job: finished runs, observed failure share and the model's
     chance that the job's next run fails (scored on its latest run's
     features with the history updated to include it)."""
-    f = run_features(job_runs, job_listing, lines).cache()
+    # Read back in few parts: each sends its results to the driver in every step.
+    f = materialize(run_features(job_runs, job_listing, lines), "run_features")
     model = fit_failure_model(f)
     latest = f.groupBy("job_id").agg(
         F.count(F.lit(1)).alias("finished_runs"),

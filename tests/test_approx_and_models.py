@@ -201,3 +201,14 @@ def test_held_out_failures_beat_the_jobs_own_rates(spark, sf):
     error = lambda of: sum((of(r) - r.failed) ** 2 for r in rows) / len(rows)
     assert error(lambda r: r.p_fail) <= error(lambda r: r.job_rate)
 
+
+
+def test_learning_reads_its_features_once(spark, data_root):
+    """Models go over their features many times, not over the sales or the logs."""
+    t = {n: spark.read.parquet(f"{data_root}/sf0.001/{n}.parquet")
+         for n in ("ventas", "clientes", "job_runs", "job_listing", "driver_logs")}
+    segments = models.customer_spend_segments(t["ventas"], t["clientes"])
+    chances = models.run_failure_model(t["job_runs"], t["job_listing"], t["driver_logs"])
+    for df, column in ((segments, "monto"), (chances, "life_cycle_state")):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert column not in plan and "InMemoryTableScan" not in plan
