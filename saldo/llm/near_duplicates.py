@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from saldo.llm.common import materialize, packed, passing_tables, unpacked
 from saldo.llm.shingles import Shingler, mixed
-from saldo.operators.graph import components_of_pairs
+from saldo.operators.graph import components_of_pairs, merged_components
 from saldo.tables import read_table
 
 HASHES = 96       # signature length; one byte of each minimum is kept
@@ -155,7 +155,8 @@ def _shingle_sets(width: int):
 
 
 def _similar(threshold_percent: int):
-    """The pairs whose full sets reach the threshold."""
+    """The first two columns of the rows whose sets, in the next two, reach the
+    threshold."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = np.zeros(len(batch), bool)
@@ -204,33 +205,34 @@ def _overlapping(percent: int):
 
 
 def _joining_links(prepared):
-    """Links that join the groups of a block; at most one less than groups.
+    """Groups of a block that links join, each with the least one it is joined to.
 
     Every row outside the largest group is compared with all rows, unless
     links found before have joined it to that group.
     """
     def run(block: pa.Table) -> pa.Table:
         block = block.sort_by("id")
-        ids = block["id"].to_numpy()
-        _, group = np.unique(block["group"].to_numpy(), return_inverse=True)
+        names, own = np.unique(block["group"].to_numpy(), return_inverse=True)
+        group = own.copy()
         similar = prepared(block["value"].to_pylist())
         main = int(np.argmax(group == np.bincount(group).argmax()))
-        links = []
         for x in np.flatnonzero(group != group[main]):
             if group[x] == group[main]:
                 continue
-            found = np.flatnonzero(similar(x) & (group != group[x]))
-            joined, first = np.unique(group[found], return_index=True)
-            links += [(ids[x], ids[y]) for y in found[first]]
+            joined = np.unique(group[similar(x) & (group != group[x])])
             if len(joined):
                 group[np.isin(group, joined)] = group[x]
-        a, b = np.array(links, np.int64).reshape(-1, 2).T
-        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+        least = np.full(len(names), len(names))
+        np.minimum.at(least, group, own)
+        to = np.arange(len(names))
+        to[own] = least[group]
+        moved = np.flatnonzero(to != np.arange(len(names)))
+        return pa.table({"a": names[to[moved]], "b": names[moved]})
     return run
 
 
 def _links_between_groups(rows: DataFrame, prepared) -> DataFrame:
-    """Links ``a, b`` that join groups of the same cell, from a full comparison.
+    """Pairs ``a, b`` of groups of a cell that links join, from a full comparison.
 
     ``rows`` (a stored table) holds ``cell, group, id, value``.  Rows of a
     cell's largest group are not compared with each other.  A large cell is
@@ -280,54 +282,66 @@ def _families(distinct: DataFrame, links: DataFrame, percent: int) -> DataFrame:
     rows = materialize(rows.join(mixed_cells, "cell", "left_semi").select(
         "cell", "group", "id", F.col("signature").alias("value")), "mixed_regions")
     more = _links_between_groups(rows, _alike(_least_equal(percent)))
-    return materialize(components_of_pairs(
-        near.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
-        .withColumnRenamed("component", "family"), "families")
+    return materialize(merged_components(near, more)
+                       .withColumnRenamed("component", "family"), "families")
 
 
-def _members(families: DataFrame, links: DataFrame, least: int) -> DataFrame:
-    """``cell, group, id`` of the families with at least ``least`` documents
-    that confirmed links leave in several groups."""
-    group = components_of_pairs(links)
-    members = materialize(families.join(group, "node", "left").select(
-        F.col("family").alias("cell"), F.coalesce("component", "node").alias("group"),
-        F.col("node").alias("id")), "members")
-    split = (members.groupBy("cell").agg(
-        F.count(F.lit(1)).alias("n"), F.min("group").alias("g"), F.max("group").alias("h"))
-        .where((F.col("n") >= least) & (F.col("g") < F.col("h"))).select("cell"))
-    return materialize(members.join(split, "cell", "left_semi"), "split_families")
+def _split_families(members: DataFrame, least: int) -> DataFrame:
+    """The members of the families with at least ``least`` documents that are
+    still in several groups."""
+    split = (members.groupBy("family").agg(
+        F.count(F.lit(1)).alias("n"), F.min("component").alias("g"),
+        F.max("component").alias("h"))
+        .where((F.col("n") >= least) & (F.col("g") < F.col("h"))).select("family"))
+    return materialize(members.join(split, "family", "left_semi"), "split_families")
 
 
-def _all_links(families: DataFrame, links: DataFrame, sets: DataFrame,
-               percent: int) -> DataFrame:
-    """Confirmed links that connect all similar documents of each family.
+def _groups(families: DataFrame, links: DataFrame, sets: DataFrame,
+            percent: int) -> DataFrame:
+    """``node, component`` of the documents of all families, from the confirmed
+    ``links`` and those that are left to find.
 
     In a crowd, many copies resemble one document but not each other.  That
     document has the most links, so all others are compared with it first,
-    then with the next, as long as this finds links.  What is left in
+    then with the next, as long as this joins groups.  What is left in
     different groups is compared in full.
     """
-    tried = links.select(F.col("a").alias("id")).limit(0)
-    while not (crowds := _members(families, links, CROWD)).isEmpty():
-        degree = (links.select(F.explode(F.array("a", "b")).alias("id"))
-                  .groupBy("id").agg(F.count(F.lit(1)).alias("degree")))
+    degree = (links.select(F.explode(F.array("a", "b")).alias("node"))
+              .groupBy("node").agg(F.count(F.lit(1)).alias("degree")))
+    members = materialize(
+        families.join(components_of_pairs(links), "node", "left").join(degree, "node", "left")
+        .select("family", F.coalesce("component", "node").alias("component"), "node",
+                "degree"), "members")
+    sets = sets.withColumnRenamed("doc_id", "node")
+    while not (crowds := _split_families(members, CROWD)).isEmpty():
         hubs = materialize(
-            crowds.join(degree, "id").join(tried, "id", "left_anti").groupBy("cell")
-            .agg(F.max(F.struct("degree", "id", "group")).alias("hub"))
-            .select("cell", "hub.id", F.col("hub.group").alias("own")), "hubs")
-        pairs = (crowds.join(hubs.withColumnRenamed("id", "hub"), "cell")
-                 .where("group <> own")
-                 .select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")))
-        found = materialize(_confirmed(pairs, sets, percent), "hub_links")
+            crowds.where("degree is not null").groupBy("family")
+            .agg(F.max(F.struct("degree", "node", "component")).alias("hub"))
+            .select("family", "hub.node", F.col("hub.component").alias("own")), "hubs")
+        hub_sets = materialize(hubs.join(sets, "node").select(
+            "family", F.col("shingles").alias("y")), "hub_sets")
+        found = materialize(
+            crowds.join(hubs.select("family", "own"), "family").where("component <> own")
+            .join(sets, "node").join(hub_sets, "family")
+            .select("component", "own", "shingles", "y")
+            .mapInArrow(_similar(percent), "a long, b long"), "hub_links")
         if found.isEmpty():
             break
-        links, tried = links.union(found), tried.union(hubs.select("id"))
+        # Every group found is joined to that of its family's hub.
+        least = found.groupBy("b").agg(F.least(F.min("a"), "b").alias("to"))
+        to = (found.join(least, "b").select(F.col("a").alias("component"), "to")
+              .union(least.select("b", "to")).distinct())
+        tried = hubs.select(F.col("node").alias("hub"))
+        members = materialize(
+            members.join(to, "component", "left").join(tried, F.col("node") == F.col("hub"), "left")
+            .select("family", F.coalesce("to", "component").alias("component"), "node",
+                    F.when(F.col("hub").isNull(), F.col("degree")).alias("degree")), "members")
     # Two documents alone have been compared as candidates.
-    rows = materialize(_members(families, links, 3).join(
-        sets.select(F.col("doc_id").alias("id"), F.col("shingles").alias("value")), "id")
-        .select("cell", "group", "id", "value"), "split_sets")
-    return materialize(links.union(_links_between_groups(rows, _overlapping(percent))),
-                       "all_links")
+    rows = materialize(_split_families(members, 3).join(sets, "node").select(
+        F.col("family").alias("cell"), F.col("component").alias("group"),
+        F.col("node").alias("id"), F.col("shingles").alias("value")), "split_sets")
+    return merged_components(members.select("node", "component"),
+                             _links_between_groups(rows, _overlapping(percent)))
 
 
 def _components(docs: DataFrame, width: int, similarity_percent: int) -> DataFrame:
@@ -358,7 +372,7 @@ def _components(docs: DataFrame, width: int, similarity_percent: int) -> DataFra
                              F.greatest("a", "b").alias("b")).distinct()
     sure = materialize(_confirmed(nearest, sets, similarity_percent), "links")
 
-    joined = components_of_pairs(_all_links(families, sure, sets, similarity_percent))
+    joined = _groups(families, sure, sets, similarity_percent)
 
     component = distinct.join(joined, F.col("first_id") == F.col("node"), "left")
     component = component.select(
