@@ -7,7 +7,7 @@ delivered twice; the first delivery counts.  Text is kept byte for byte.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from saldo.functions.logs import (REPORT_WRITE, has_message, is_frame_line,
@@ -20,18 +20,20 @@ LINE_KEY = SEGMENT + ["line_no"]
 LINE_COLS = LINE_KEY + ["line", "logged_at", "arrived_at"]
 
 
-def first_deliveries(driver_logs: DataFrame) -> DataFrame:
+def first_deliveries(driver_logs: DataFrame, *more: Column) -> DataFrame:
     """One row per line, as first delivered, however often it came.
 
     A line that only a later delivery of its segment holds is kept too;
     ``arrived_at`` is the first arrival of the segment.  Rows are spread by
-    segment once, which serves both the grouping and the window.
+    segment once, which serves both the grouping and the window.  ``more`` are
+    further aggregates over a line's deliveries.
     """
     text = F.struct("arrived_at", "logged_at", "line")
     once = (driver_logs.repartition(*SEGMENT).groupBy(*LINE_KEY)
-            .agg(F.min(text).alias("r")).select(*LINE_KEY, "r.*"))
+            .agg(F.min(text).alias("r"), *more).select("*", "r.*").drop("r"))
     arrived = F.min("arrived_at").over(Window.partitionBy(*SEGMENT))
-    return once.withColumn("arrived_at", arrived).select(*LINE_COLS)
+    extra = [c for c in once.columns if c not in LINE_COLS]
+    return once.withColumn("arrived_at", arrived).select(*LINE_COLS, *extra)
 
 
 def log_error_lines(lines: DataFrame) -> DataFrame:

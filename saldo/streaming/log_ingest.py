@@ -69,8 +69,7 @@ def ingested_lines(spark: SparkSession, out: str) -> DataFrame:
     """The line table: one row per line, as first delivered, with the
     ``batch_id`` that brought it in."""
     log = read_batches(spark, f"{out.rstrip('/')}/lines")
-    batches = log.groupBy(*LINE_KEY).agg(F.min("batch_id").alias("batch_id"))
-    return first_deliveries(log).join(batches, LINE_KEY)
+    return first_deliveries(log, F.min("batch_id").alias("batch_id")).dropna(subset=LINE_KEY)
 
 
 def ingested_hourly_counts(spark: SparkSession, out: str) -> DataFrame:

@@ -62,6 +62,9 @@ class RunTableMerge:
         write_batch(_finish(updates).select(*OUT_COLS), self.table, batch_id)
 
 
+# Every trigger opens and commits each part of the state, however few polls came.
+STATE_PARTS = 24
+
 ROCKSDB_PROVIDER = ("org.apache.spark.sql.execution.streaming.state."
                     "RocksDBStateStoreProvider")
 
@@ -69,11 +72,14 @@ ROCKSDB_PROVIDER = ("org.apache.spark.sql.execution.streaming.state."
 def start_run_state(spark: SparkSession, source: str, table: str,
                     checkpoint: str, once: bool = False,
                     interval: str = "10 seconds",
-                    max_files_per_trigger: int | None = None) -> StreamingQuery:
+                    max_files_per_trigger: int | None = None,
+                    state_parts: int = STATE_PARTS) -> StreamingQuery:
     """Start maintaining the run table from poll files under ``source``.
 
     State (one row per run, plus the poll keys) lives in RocksDB on the
-    executors' disks and in the checkpoint, so it may outgrow memory.
+    executors' disks and in the checkpoint, so it may outgrow memory.  It is
+    dealt over ``state_parts`` at most, a number that a checkpoint keeps, and
+    a trigger stores only what it changed.
     """
     spark.conf.set("spark.sql.streaming.stateStore.providerClass",
                    ROCKSDB_PROVIDER)
@@ -87,7 +93,17 @@ def start_run_state(spark: SparkSession, source: str, table: str,
               .option("checkpointLocation", checkpoint))
     writer = (writer.trigger(availableNow=True) if once
               else writer.trigger(processingTime=interval))
-    return writer.start()
+    # A stream keeps the settings that it was started with.
+    parts = "spark.sql.shuffle.partitions"
+    changes = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+    before = {parts: spark.conf.get(parts), changes: spark.conf.get(changes, "false")}
+    spark.conf.set(parts, min(int(before[parts]), state_parts))
+    spark.conf.set(changes, "true")
+    try:
+        return writer.start()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def current_runs(spark: SparkSession, table: str) -> DataFrame:

@@ -2,11 +2,13 @@
 repeat rows."""
 
 import datetime as dt
+import os
 
 
 from saldo.streaming.log_ingest import (LOG_SCHEMA, ingested_hourly_counts,
                                         ingested_lines, start_log_ingest)
-from saldo.streaming.run_state import RUNS_SCHEMA, current_runs, start_run_state
+from saldo.streaming.run_state import (RUNS_SCHEMA, STATE_PARTS, current_runs,
+                                       start_run_state)
 
 
 def _t(h, m=0):
@@ -84,3 +86,19 @@ def test_polls_count_however_late_they_arrive(spark, tmp):
     got = {r.run_id: (r.polls, r.last_life_cycle_state, r.first_polled_at)
            for r in current_runs(spark, table).collect()}
     assert got == {1: (2, "RUNNING", at(1)), 2: (1, "PENDING", at(3))}
+
+
+def test_a_trigger_opens_few_parts_of_the_run_state(spark, tmp):
+    shuffled = spark.conf.get("spark.sql.shuffle.partitions")
+    src, cp = f"{tmp}/polls", f"{tmp}/cp"
+    rows = [(i, 1, _t(1), _t(1), "RUNNING", None, "k", None) for i in range(100)]
+    spark.createDataFrame(rows, RUNS_SCHEMA).write.parquet(src)
+    spark.conf.set("spark.sql.shuffle.partitions", "60")
+    try:
+        start_run_state(spark, src, f"{tmp}/runs", cp, once=True).awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "60"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", shuffled)
+    parts = [n for n in os.listdir(f"{cp}/state/0") if n.isdigit()]
+    assert len(parts) == STATE_PARTS
+    assert current_runs(spark, f"{tmp}/runs").count() == 100
