@@ -274,3 +274,12 @@ def test_scan_json_array_split_over_files(spark, tmp):
     many = Counter(tuple(r) for r in scan_json_array(spark, f"{tmp}/many", VENTAS)
                    .collect())
     assert one == many and sum(one.values()) == 30
+
+
+def test_a_large_report_comes_in_several_files(spark, tmp):
+    rows = spark.range(10).coalesce(1)
+    path = write_csv_report(rows, f"{tmp}/large", rows_per_file=4)
+    assert len([n for n in os.listdir(path) if n.endswith(".csv")]) == 3
+    assert sorted(r.id for r in scan_csv(spark, path, multi_line=True).collect()) == list(range(10))
+    write_csv_report(rows, path, single_file=True, rows_per_file=4)
+    assert len([n for n in os.listdir(path) if n.endswith(".csv")]) == 1
